@@ -73,7 +73,7 @@ def holdout_sides(df: DataFrame, key: str, runs: int = 10, seed_step: int = 42,
 
 # ---- moments -----------------------------------------------------------------------
 
-def _moment_aggs(features: Sequence[str], labels: Sequence[str]) -> list[Column]:
+def moment_aggs(features: Sequence[str], labels: Sequence[str]) -> list[Column]:
     x = [F.col(f).cast("double") for f in features]
     aggs = [F.count(F.lit(1)).alias("n")]
     aggs += [F.sum(xi).alias(f"sx{i}") for i, xi in enumerate(x)]
@@ -113,7 +113,7 @@ class Moments:
 def moments_by(df: DataFrame, group: Sequence[str], features: Sequence[str],
                labels: Sequence[str]) -> list:
     """Collect the moment rows of each group (one row per group; groups are runs and sides)."""
-    return df.groupBy(*group).agg(*_moment_aggs(features, labels)).collect()
+    return df.groupBy(*group).agg(*moment_aggs(features, labels)).collect()
 
 
 # ---- fit and evaluate ---------------------------------------------------------------
@@ -163,8 +163,8 @@ def evaluate_linear(m: Moments, weights: Sequence[float], intercept: float) -> M
     a = float(intercept)
     sum_yp = a * m.sy + w @ m.sxy
     sum_pp = m.n * a * a + 2.0 * a * (w @ m.sx) + w @ m.sxx @ w
-    sse = max(m.syy - 2.0 * sum_yp + sum_pp, 0.0)
-    sst = m.syy - m.sy * m.sy / m.n
+    sse = max(float(m.syy - 2.0 * sum_yp + sum_pp), 0.0)
+    sst = float(m.syy - m.sy * m.sy / m.n)
     rmse = math.sqrt(sse / m.n)
     r2 = None if sst <= 1e-12 * max(1.0, m.syy) else 1.0 - sse / sst
     return Metrics(m.n, rmse, r2)
@@ -203,7 +203,7 @@ def repeated_holdout(df: DataFrame, key: str, label: str, features: Sequence[str
 def fit_ridge(df: DataFrame, label: str, features: Sequence[str], reg: float = 0.01
               ) -> RidgeFit | None:
     """One L2 fit over all rows of ``df``."""
-    row = df.agg(*_moment_aggs(features, [label])).first()
+    row = df.agg(*moment_aggs(features, [label])).first()
     return solve_ridge(Moments.from_row(row, len(features)), reg)
 
 

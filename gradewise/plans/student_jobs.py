@@ -272,3 +272,42 @@ def export_clean_csv(spark: SparkSession, data_dir: str, output: str | None = No
     path = output or stable_path(spark, "student_clean_csv")
     csv_io.write_csv(t, path)
     return csv_io.read_csv(spark, path, t.schema)
+
+
+def prepare_student_data(spark: SparkSession, data_dir: str, output: str | None = None
+                         ) -> DataFrame:
+    """The whole preparation workflow: reports, the trimmed table and the z-scored table.
+
+    Writes under ``output`` (default: a folder of the session's shared
+    directory, replaced on each run):
+    ``reports/<name>`` single-file CSV reports (missing values, duplicates,
+    label orientation, outlier steps, removal summary, grade distribution and
+    imbalance, correlation ranking, descriptive statistics), and the CSV
+    folders ``student_clean`` (T) and ``student_clean_zscore`` (Z). Returns Z
+    read back from its CSV folder.
+    """
+    out = output or stable_path(spark, "student_preparation")
+    prep = prepare(spark, data_dir)
+    raw = prep.raw
+    o = prep.orientation
+    dist = profiling.class_distribution(prep.trimmed_measures(), LABEL)
+    reports = {
+        "missing_values": (profiling.missing_report(raw), ["position"]),
+        "duplicates": (profiling.duplicate_report(raw, STUDENT_KEY), None),
+        "label_orientation": (spark.createDataFrame(
+            [(o.n, o.corr_before, o.flipped, prep.orientation_after())],
+            "n bigint, corr_before double, flipped boolean, corr_after double"), None),
+        "outliers": (profiling.outlier_report(spark, prep.steps, prep.n_trimmed), ["step"]),
+        "outlier_removal": (profiling.removal_summary(spark, o.n, prep.n_trimmed), None),
+        "grade_distribution": (dist, [LABEL]),
+        "grade_imbalance": (profiling.class_imbalance(dist), None),
+        "grade_correlations": (profiling.rank_features(_grade_corrs(prep)), ["rank"]),
+        "describe": (profiling.describe(prep.trimmed_measures(), prep.numeric_after), None),
+    }
+    for name, (df, order) in reports.items():
+        csv_io.write_report(df, f"{out}/reports/{name}", order)
+    t = prep.trimmed()
+    csv_io.write_csv(t, f"{out}/student_clean")
+    z = prep.zscored()
+    csv_io.write_csv(z, f"{out}/student_clean_zscore")
+    return csv_io.read_csv(spark, f"{out}/student_clean_zscore", z.schema)

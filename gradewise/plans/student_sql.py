@@ -230,3 +230,7 @@ PREVIEW_SQL = (
     f"{ZSCORED_PREFIX}\nSELECT RecordId, SubmittedAt, "
     + ", ".join(f"{c}_z" for c in TRIMMED_NUMERIC)
     + " FROM z ORDER BY RecordId, SubmittedAt LIMIT 5")
+
+STORED_GRADE_COUNTS_SQL = (
+    "SELECT FinalGrade, CAST(count(*) AS BIGINT) AS count "
+    "FROM (SELECT DISTINCT * FROM student_performance) GROUP BY FinalGrade")
