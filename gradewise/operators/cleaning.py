@@ -34,41 +34,47 @@ def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
             if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in skip]
 
 
-def complete_predicate(df: DataFrame) -> Column:
-    """True for rows with no null anywhere and no NaN in a floating column."""
+def complete_predicate(df: DataFrame, never_null: Iterable[str] = ()) -> Column:
+    """True for rows with no null anywhere and no NaN in a floating column.
+
+    Columns in ``never_null`` (promised by the table) are not tested, so a
+    job that does not output them need not read them.
+    """
+    skip = set(never_null)
     cond = F.lit(True)
     for f in df.schema.fields:
         c = F.col(f.name)
-        cond = cond & c.isNotNull()
+        if f.name not in skip:
+            cond = cond & c.isNotNull()
         if isinstance(f.dataType, (DoubleType, FloatType)):
             cond = cond & ~F.isnan(c)
     return cond
 
 
-def drop_duplicates(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
-    """One copy of each distinct row.
+def drop_duplicates(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One copy of each distinct row, comparing all columns (null equals null,
+    NaN equals NaN), optionally after projecting to ``columns``.
 
-    With ``key`` (columns that the table promises identify copies) only the
-    key is compared, which lets Spark prune unused columns from the shuffle.
-    Without it, all columns are compared; null equals null and NaN equals NaN.
-    Copies collapse in the map-side partial aggregate, so a heavily repeated
-    row costs one shuffled record per task.
+    Projecting first is exact when the projection keeps a key that the table
+    promises identifies copies; the shuffle then carries only those columns.
+    Copies collapse in the map-side partial aggregate, so a row repeated many
+    times costs one shuffled record per task.
     """
-    return df.dropDuplicates(list(key)) if key else df.dropDuplicates()
+    return (df.select(*columns) if columns else df).distinct()
 
 
-def drop_missing(df: DataFrame) -> DataFrame:
+def drop_missing(df: DataFrame, never_null: Iterable[str] = ()) -> DataFrame:
     """Rows with no null and no NaN in any column."""
-    return df.where(complete_predicate(df))
+    return df.where(complete_predicate(df, never_null))
 
 
-def clean(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+def clean(df: DataFrame, never_null: Iterable[str] = ()) -> DataFrame:
     """Distinct complete rows.
 
     Completeness is a property of a row, so filtering before the shuffle gives
     the same rows as filtering after it, and lets the filter reach the scan.
     """
-    return drop_duplicates(drop_missing(df), key)
+    return drop_duplicates(drop_missing(df, never_null))
 
 
 def keep_original(df: DataFrame, label: str, suffix: str = "_Goc") -> DataFrame:
@@ -160,25 +166,40 @@ def quartile_exprs(column: str, relative_error: float) -> tuple[Column, Column]:
 
 
 def fit_sequential_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5,
-                          relative_error: float = 0.0, skip_zero_iqr: bool = False
-                          ) -> list[FenceStep]:
+                          relative_error: float = 0.0, skip_zero_iqr: bool = False,
+                          first_pass: Sequence[Column] = ()) -> list[FenceStep]:
     """Tukey fences for each column in turn, each on the rows that survived the previous ones.
 
     Step j aggregates the input filtered by the literal fences of steps
     1..j-1, so the plan stays one scan and one filter however many steps
     there are. Callers should pass a persisted or checkpointed input: there
     is one pass per column. A column whose Q1 equals Q3 keeps only that value
-    unless ``skip_zero_iqr`` is set.
+    unless ``skip_zero_iqr`` is set. Aggregates in ``first_pass`` (over the
+    unfiltered input) ride along with the first step; see ``fit_with``.
     """
+    return fit_with(df, columns, k, relative_error, skip_zero_iqr, first_pass)[0]
+
+
+def fit_with(df: DataFrame, columns: Sequence[str], k: float = 1.5,
+             relative_error: float = 0.0, skip_zero_iqr: bool = False,
+             first_pass: Sequence[Column] = ()):
+    """``fit_sequential_fences`` that also returns the row of ``first_pass`` aggregates."""
     steps: list[FenceStep] = []
+    extra = None
+    if not columns and first_pass:
+        extra = df.agg(*first_pass).first()
     for j, c in enumerate(columns, start=1):
         q1, q3 = quartile_exprs(c, relative_error)
-        row = df.where(fence_predicate(steps)).agg(
-            F.count(F.lit(1)).alias("n"), q1.alias("q1"), q3.alias("q3")).first()
-        lo, hi = row["q1"], row["q3"]
+        aggs = [F.count(F.lit(1)).alias("__n"), q1.alias("__q1"), q3.alias("__q3")]
+        if j == 1:
+            aggs += list(first_pass)
+        row = df.where(fence_predicate(steps)).agg(*aggs).first()
+        if j == 1:
+            extra = row
+        lo, hi = row["__q1"], row["__q3"]
         applied = not (skip_zero_iqr and lo is not None and lo == hi)
-        steps.append(FenceStep(j, c, lo, hi, int(row["n"]), k, applied))
-    return steps
+        steps.append(FenceStep(j, c, lo, hi, int(row["__n"]), k, applied))
+    return steps, extra
 
 
 def remove_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5,

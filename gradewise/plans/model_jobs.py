@@ -161,7 +161,7 @@ def scoring_model(spark: SparkSession, data_dir: str, version: str = SCORING_VER
 def apply_stored_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete rows standardised with a stored model's scaling statistics."""
     model = scoring_model(spark, data_dir)
-    c = prepare(spark, data_dir).complete()
+    c = prepare(spark, data_dir).complete(model.inputs)
     return standardise_inputs(c, model, keep=list(STUDENT_KEY))
 
 

@@ -6,13 +6,15 @@ Plan shape, chosen for very large inputs:
 
 * Row-wise filters (completeness, fences) commute with deduplication, so they
   are applied before the shuffle, where Parquet can push them into the scan.
-* Distinct rows are found on the table's key, which the table promises
-  identifies copies, so the shuffle carries only the columns a job reads.
+* Rows equal in the table's key are copies (a table promise), so a projection
+  that keeps the key can be deduplicated instead of the full rows: the
+  shuffle then carries only the columns a job reads. Columns the table
+  promises are never null are not tested, so they need not be read either.
 * The fitting work (orientation, ten sequential fences, scaler) runs on one
   narrow, checkpointed projection: key plus measures. Each fitting pass reads
-  a few numeric columns instead of the raw rows with their long notes, and
-  the checkpoint cuts the lineage so a lost executor recomputes nothing
-  upstream of it.
+  a few numeric columns instead of raw rows with long notes, and the
+  checkpoint cuts the lineage, so a lost executor recomputes nothing upstream.
+  The orientation is decided in the same pass as the first fence.
 * The fitted values are literals, so the full-width trimmed table is one scan,
   one filter and one shuffle, however many steps the trimming had.
 """
@@ -25,17 +27,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradewise.functions.stats import pearson
 from gradewise.operators.cleaning import (
     FenceStep,
     Orientation,
     ScalerColumn,
     apply_scaler,
     complete_predicate,
-    decide_orientation,
     drop_duplicates,
     fence_predicate,
     fit_scaler,
-    fit_sequential_fences,
+    fit_with,
     numeric_columns,
     orient,
 )
@@ -46,6 +48,7 @@ from gradewise.sources.tables import (
     LABEL,
     ORIGINAL_SUFFIX,
     STUDENT_KEY,
+    STUDENT_NEVER_NULL,
 )
 
 
@@ -53,16 +56,20 @@ class Preparation:
     """Lazily fitted preparation of one raw student table.
 
     Nothing runs until a fitted value or a frame is asked for; each fitted
-    value is computed once per instance.
+    value is computed once per instance. ``key`` names columns whose equal
+    values mark copies, ``never_null`` columns that are never null; both are
+    table promises and may be empty for a table without them.
     """
 
-    def __init__(self, raw: DataFrame, key: Sequence[str] | None = STUDENT_KEY,
+    def __init__(self, raw: DataFrame, key: Sequence[str] = STUDENT_KEY,
+                 never_null: Sequence[str] = STUDENT_NEVER_NULL,
                  label: str = LABEL, anchor: str = ANCHOR, low: int = GRADE_LOW,
                  high: int = GRADE_HIGH, threshold: float = -0.5, k: float = 1.5,
                  relative_error: float = 0.0, trim_columns: Sequence[str] | None = None,
                  skip_zero_iqr: bool = False, suffix: str = ORIGINAL_SUFFIX):
         self.raw = raw
-        self.key = list(key) if key else None
+        self.key = list(key)
+        self.never_null = list(never_null)
         self.label = label
         self.anchor = anchor
         self.low, self.high = low, high
@@ -76,24 +83,37 @@ class Preparation:
         self.trim_columns = (list(trim_columns) if trim_columns is not None
                              else [c for c in self.measures if c != label])
 
-    # ---- frames of the raw columns -------------------------------------------------
+    # ---- frames ---------------------------------------------------------------------
 
-    def distinct(self) -> DataFrame:
-        """D: one copy of each distinct raw row."""
-        return drop_duplicates(self.raw, self.key)
+    def _complete(self) -> DataFrame:
+        return self.raw.where(complete_predicate(self.raw, self.never_null))
 
-    def complete(self) -> DataFrame:
-        """C: distinct rows with no null and no NaN."""
-        return drop_duplicates(self.raw.where(complete_predicate(self.raw)), self.key)
+    def _projection(self, columns: Sequence[str] | None) -> list[str] | None:
+        """Columns to deduplicate: the requested ones plus key and label, or all."""
+        if columns is None or not self.key:
+            return None
+        wanted = [*self.key, *[c for c in columns if c != self.original], self.label]
+        return [c for c in self.raw.columns if c in set(wanted)]
 
-    def oriented(self) -> DataFrame:
+    def distinct(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """D: one copy of each distinct raw row (optionally only some columns)."""
+        return drop_duplicates(self.raw, self._projection(columns))
+
+    def complete(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """C: distinct rows with no null and no NaN (optionally only some columns)."""
+        return drop_duplicates(self._complete(), self._projection(columns))
+
+    def oriented(self, columns: Sequence[str] | None = None) -> DataFrame:
         """O: C with the table-wide label decision applied and the original label kept last."""
-        return self._orient(self.complete())
+        return self._orient(self.complete(columns))
 
-    def trimmed(self) -> DataFrame:
-        """T: O restricted to the rows that survive every fence (full width)."""
-        keep = complete_predicate(self.raw) & fence_predicate(self.steps)
-        return self._orient(drop_duplicates(self.raw.where(keep), self.key))
+    def trimmed(self, columns: Sequence[str] | None = None) -> DataFrame:
+        """T: O restricted to the rows that survive every fence.
+
+        With ``columns`` only those (plus key and labels) are read and shuffled.
+        """
+        rows = self._complete().where(fence_predicate(self.steps))
+        return self._orient(drop_duplicates(rows, self._projection(columns)))
 
     def trimmed_measures(self) -> DataFrame:
         """T restricted to the key and the numeric columns, read from the checkpoint."""
@@ -115,26 +135,28 @@ class Preparation:
     @cached_property
     def work(self) -> DataFrame:
         """Checkpointed narrow projection of C: key and numeric columns."""
-        keep = (self.key or []) + [c for c in self.measures if c not in (self.key or [])]
-        if self.key:
-            narrow = drop_duplicates(
-                self.raw.where(complete_predicate(self.raw)).select(*keep), self.key)
-        else:
-            narrow = self.complete().select(*keep)
-        return narrow.checkpoint(eager=True)
+        return self.complete(self.measures).checkpoint(eager=True)
 
     @cached_property
+    def _fit(self) -> tuple[Orientation, list[FenceStep]]:
+        first = [F.count(F.lit(1)).alias("__rows"),
+                 pearson(self.anchor, self.label).alias("__r")]
+        steps, extra = fit_with(self.work, self.trim_columns, self.k, self.relative_error,
+                                self.skip_zero_iqr, first)
+        r = extra["__r"]
+        return Orientation(int(extra["__rows"]), r, r is not None and r < self.threshold), steps
+
+    @property
     def orientation(self) -> Orientation:
-        return decide_orientation(self.work, self.label, self.anchor, self.threshold)
+        return self._fit[0]
 
     @property
     def flipped(self) -> bool:
         return self.orientation.flipped
 
-    @cached_property
+    @property
     def steps(self) -> list[FenceStep]:
-        return fit_sequential_fences(self.work, self.trim_columns, self.k,
-                                     self.relative_error, self.skip_zero_iqr)
+        return self._fit[1]
 
     @cached_property
     def n_trimmed(self) -> int:
@@ -151,7 +173,6 @@ class Preparation:
 
     def orientation_after(self) -> float | None:
         """The anchor-label correlation over O, recomputed after the decision."""
-        from gradewise.functions.stats import pearson
         return self._orient(self.work).agg(pearson(self.anchor, self.label)).first()[0]
 
     def stage_counts(self) -> list[tuple[str, int]]:
@@ -160,14 +181,10 @@ class Preparation:
         Raw, distinct and complete counts come from one shuffle of the key and
         a completeness flag.
         """
-        if self.key:
-            per_key = self.raw.groupBy(*self.key).agg(
-                F.count(F.lit(1)).alias("copies"),
-                F.max(complete_predicate(self.raw).cast("int")).alias("complete"))
-        else:
-            per_key = self.raw.groupBy(*self.raw.columns).agg(
-                F.count(F.lit(1)).alias("copies")).withColumn(
-                "complete", complete_predicate(self.raw).cast("int"))
+        flag = complete_predicate(self.raw, self.never_null).cast("int").alias("__complete")
+        group = self.key or self.raw.columns
+        per_key = self.raw.select(*group, flag).groupBy(*group).agg(
+            F.count(F.lit(1)).alias("copies"), F.max("__complete").alias("complete"))
         row = per_key.agg(F.sum("copies").alias("raw"), F.count(F.lit(1)).alias("distinct"),
                           F.sum("complete").alias("complete")).first()
         n_raw, n_distinct, n_complete = (int(row["raw"] or 0), int(row["distinct"]),

@@ -8,7 +8,7 @@ projection and applies them as literal filters and projections.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.operators import cleaning, profiling
@@ -67,7 +67,7 @@ def numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def exam_grade_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation of exam score and stored grade over distinct rows with both present."""
     prep = prepare(spark, data_dir)
-    return profiling.correlation(prep.distinct().select(ANCHOR, LABEL), ANCHOR, LABEL)
+    return profiling.correlation(prep.distinct([ANCHOR, LABEL]), ANCHOR, LABEL)
 
 
 # ---- cleaning stages -----------------------------------------------------------------
@@ -179,12 +179,11 @@ def grade_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def grade_distribution_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band counts and shares per academic term."""
-    t = prepare(spark, data_dir).trimmed().select("Term", LABEL)
+    t = prepare(spark, data_dir).trimmed(["Term"])
     counts = t.groupBy("Term", LABEL).agg(F.count(F.lit(1)).cast("bigint").alias("count"))
-    totals = counts.groupBy("Term").agg(F.sum("count").alias("term_rows"))
-    return (counts.join(totals, "Term")
-            .select("Term", LABEL, "count",
-                    (F.col("count") / F.col("term_rows")).alias("share")))
+    # One row per term and band: the window holds a term's few bands.
+    term_rows = F.sum("count").over(Window.partitionBy("Term"))
+    return counts.select("Term", LABEL, "count", (F.col("count") / term_rows).alias("share"))
 
 
 def grade_balance_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,7 +192,7 @@ def grade_balance_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     Counting (school, band) first bounds the second aggregate by schools x bands,
     so a school that sends a third of all rows is combined map-side, not in one task.
     """
-    t = prepare(spark, data_dir).trimmed().select("SchoolId", LABEL)
+    t = prepare(spark, data_dir).trimmed(["SchoolId"])
     counts = t.groupBy("SchoolId", LABEL).agg(F.count(F.lit(1)).alias("count"))
     balance = profiling.class_imbalance(counts, by=["SchoolId"], with_total=True)
     return balance.select("SchoolId", "n", "n_classes", "max_count", "min_count", "ratio",
@@ -238,7 +237,7 @@ def grade_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_correlations_by_school(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per school, correlation of each measure with the table-wide oriented grade."""
     prep = prepare(spark, data_dir)
-    t = prep.trimmed().select("SchoolId", LABEL, *prep.trim_columns)
+    t = prep.trimmed(["SchoolId", *prep.trim_columns])
     return profiling.target_correlations(t, LABEL, prep.trim_columns, by=["SchoolId"]).select(
         "SchoolId", "feature", "n", "corr")
 
