@@ -6,6 +6,8 @@ forms below return null instead, so one degenerate column never fails a job.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,8 +62,13 @@ def exact_quantile(name: str, p: float) -> Column:
 
 def approx_quantiles(c: str | Column, probs: list[float],
                      relative_error: float = 1e-4) -> Column:
-    """Quantile sketch values that occur in the data, rank error <= relative_error * n."""
-    accuracy = max(1, int(round(1.0 / relative_error)))
+    """Quantile sketch values that occur in the data, rank error <= relative_error * n.
+
+    The sketch runs at twice the requested accuracy: summaries merged across
+    partitions can drift slightly past their nominal error, and the requested
+    bound must hold as a guarantee.
+    """
+    accuracy = max(1, int(math.ceil(2.0 / relative_error)))
     return F.percentile_approx(_col(c), list(probs), accuracy)
 
 
