@@ -60,6 +60,15 @@ def exact_quantile(name: str, p: float) -> Column:
     ).cast("double")
 
 
+def conditional_exact_quantile(name: str, p: float, where: str = "true") -> Column:
+    """``exact_quantile`` over the rows where the SQL condition ``where`` holds."""
+    if where == "true":
+        return exact_quantile(name, p)
+    return F.expr(
+        f"percentile_disc({float(p)!r}) WITHIN GROUP "
+        f"(ORDER BY CASE WHEN {where} THEN {quote(name)} END)").cast("double")
+
+
 def approx_quantiles(c: str | Column, probs: list[float],
                      relative_error: float = 1e-4) -> Column:
     """Quantile sketch values that occur in the data, rank error <= relative_error * n.

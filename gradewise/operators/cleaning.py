@@ -18,8 +18,9 @@ from pyspark.sql.types import DoubleType, FloatType, IntegerType
 
 from gradewise.functions.stats import (
     approx_quantiles,
-    exact_quantile,
+    conditional_exact_quantile,
     pearson,
+    quote,
     safe_std,
 )
 
@@ -148,6 +149,18 @@ class FenceStep:
             return F.lit(False)
         return F.col(self.column).between(F.lit(self.lower), F.lit(self.upper))
 
+    def sql(self) -> str:
+        """The predicate as SQL text, with double literals."""
+        if not self.applied:
+            return "true"
+        if self.q1 is None:
+            return "false"
+        return f"({quote(self.column)} BETWEEN {self.lower!r}D AND {self.upper!r}D)"
+
+    def same_fence(self, other: FenceStep | None) -> bool:
+        return (other is not None and self.q1 == other.q1 and self.q3 == other.q3
+                and self.applied == other.applied)
+
 
 def fence_predicate(steps: Sequence[FenceStep]) -> Column:
     """The conjunction of all fences: the rows that survive every step."""
@@ -157,49 +170,84 @@ def fence_predicate(steps: Sequence[FenceStep]) -> Column:
     return cond
 
 
-def quartile_exprs(column: str, relative_error: float) -> tuple[Column, Column]:
-    """Q1 and Q3 that are data values: exact ranks, or a sketch within the rank error."""
+def quartile_exprs(column: str, relative_error: float, where: str = "true"
+                   ) -> tuple[Column, Column]:
+    """Q1 and Q3 that are data values, over the rows where the SQL condition holds:
+    exact ranks, or a sketch within the rank error."""
     if relative_error <= 0:
-        return exact_quantile(column, 0.25), exact_quantile(column, 0.75)
-    q = approx_quantiles(F.col(column), [0.25, 0.75], relative_error)
+        return (conditional_exact_quantile(column, 0.25, where),
+                conditional_exact_quantile(column, 0.75, where))
+    values = F.when(F.expr(where), F.col(column))
+    q = approx_quantiles(values, [0.25, 0.75], relative_error)
     return q.getItem(0).cast("double"), q.getItem(1).cast("double")
 
 
 def fit_sequential_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5,
-                          relative_error: float = 0.0, skip_zero_iqr: bool = False,
-                          first_pass: Sequence[Column] = ()) -> list[FenceStep]:
+                          relative_error: float = 0.0, skip_zero_iqr: bool = False
+                          ) -> list[FenceStep]:
     """Tukey fences for each column in turn, each on the rows that survived the previous ones.
 
-    Step j aggregates the input filtered by the literal fences of steps
-    1..j-1, so the plan stays one scan and one filter however many steps
-    there are. Callers should pass a persisted or checkpointed input: there
-    is one pass per column. A column whose Q1 equals Q3 keeps only that value
-    unless ``skip_zero_iqr`` is set. Aggregates in ``first_pass`` (over the
-    unfiltered input) ride along with the first step; see ``fit_with``.
+    A column whose Q1 equals Q3 keeps only that value unless ``skip_zero_iqr``
+    is set. Pass a persisted or checkpointed input: the fit reads it a few
+    times (see ``fit_with``).
     """
-    return fit_with(df, columns, k, relative_error, skip_zero_iqr, first_pass)[0]
+    return fit_with(df, columns, k, relative_error, skip_zero_iqr)[0]
 
 
 def fit_with(df: DataFrame, columns: Sequence[str], k: float = 1.5,
              relative_error: float = 0.0, skip_zero_iqr: bool = False,
              first_pass: Sequence[Column] = ()):
-    """``fit_sequential_fences`` that also returns the row of ``first_pass`` aggregates."""
-    steps: list[FenceStep] = []
+    """Sequential fences by fixed-point passes: (steps, first-pass row, surviving rows).
+
+    Step j's fences depend on the rows left by steps 1..j-1, which would take
+    one pass per column. Instead each pass computes every step's quartiles
+    over the rows inside the previous pass's fences of the earlier steps (one
+    aggregate with a conditional quantile per column). After pass i the first
+    i steps are exact; a pass that reproduces its input fences is exact for
+    all steps, and its counts give the rows entering each step. Data whose
+    quartiles barely move under trimming converge in two or three passes;
+    the worst case is one pass per column plus one. Aggregates in
+    ``first_pass`` (over the unfiltered input) ride along with the first pass.
+    """
+    guesses: list[FenceStep | None] = [None] * len(columns)
     extra = None
-    if not columns and first_pass:
-        extra = df.agg(*first_pass).first()
-    for j, c in enumerate(columns, start=1):
-        q1, q3 = quartile_exprs(c, relative_error)
-        aggs = [F.count(F.lit(1)).alias("__n"), q1.alias("__q1"), q3.alias("__q3")]
-        if j == 1:
+    while True:
+        aggs, prefix = [], "true"
+        for j, c in enumerate(columns):
+            q1, q3 = quartile_exprs(c, relative_error, prefix)
+            aggs += [F.count_if(F.expr(prefix)).alias(f"__n{j}"), q1.alias(f"__a{j}"),
+                     q3.alias(f"__b{j}")]
+            if guesses[j] is not None:
+                prefix = f"{prefix} AND {guesses[j].sql()}"
+        aggs.append(F.count_if(F.expr(prefix)).alias("__after"))
+        if extra is None:
             aggs += list(first_pass)
-        row = df.where(fence_predicate(steps)).agg(*aggs).first()
-        if j == 1:
+        row = df.agg(*aggs).first()
+        if extra is None:
             extra = row
-        lo, hi = row["__q1"], row["__q3"]
+        steps = []
+        for j, c in enumerate(columns):
+            lo, hi = row[f"__a{j}"], row[f"__b{j}"]
+            applied = not (skip_zero_iqr and lo is not None and lo == hi)
+            steps.append(FenceStep(j + 1, c, lo, hi, int(row[f"__n{j}"]), k, applied))
+        if all(s.same_fence(g) for s, g in zip(steps, guesses)):
+            return steps, extra, int(row["__after"])
+        guesses = steps
+
+
+def fit_stepwise(df: DataFrame, columns: Sequence[str], k: float = 1.5,
+                 relative_error: float = 0.0, skip_zero_iqr: bool = False
+                 ) -> list[FenceStep]:
+    """The same fences as ``fit_sequential_fences``, one pass per column in order."""
+    steps: list[FenceStep] = []
+    for j, c in enumerate(columns, start=1):
+        q1, q3 = quartile_exprs(c, relative_error)
+        row = df.where(fence_predicate(steps)).agg(
+            F.count(F.lit(1)).alias("n"), q1.alias("q1"), q3.alias("q3")).first()
+        lo, hi = row["q1"], row["q3"]
         applied = not (skip_zero_iqr and lo is not None and lo == hi)
-        steps.append(FenceStep(j, c, lo, hi, int(row["__n"]), k, applied))
-    return steps, extra
+        steps.append(FenceStep(j, c, lo, hi, int(row["n"]), k, applied))
+    return steps
 
 
 def remove_outliers(df: DataFrame, columns: Sequence[str], k: float = 1.5,

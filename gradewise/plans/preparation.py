@@ -138,13 +138,14 @@ class Preparation:
         return self.complete(self.measures).checkpoint(eager=True)
 
     @cached_property
-    def _fit(self) -> tuple[Orientation, list[FenceStep]]:
+    def _fit(self) -> tuple[Orientation, list[FenceStep], int]:
         first = [F.count(F.lit(1)).alias("__rows"),
                  pearson(self.anchor, self.label).alias("__r")]
-        steps, extra = fit_with(self.work, self.trim_columns, self.k, self.relative_error,
-                                self.skip_zero_iqr, first)
+        steps, extra, n_after = fit_with(self.work, self.trim_columns, self.k,
+                                         self.relative_error, self.skip_zero_iqr, first)
         r = extra["__r"]
-        return Orientation(int(extra["__rows"]), r, r is not None and r < self.threshold), steps
+        orientation = Orientation(int(extra["__rows"]), r, r is not None and r < self.threshold)
+        return orientation, steps, n_after
 
     @property
     def orientation(self) -> Orientation:
@@ -158,9 +159,9 @@ class Preparation:
     def steps(self) -> list[FenceStep]:
         return self._fit[1]
 
-    @cached_property
+    @property
     def n_trimmed(self) -> int:
-        return self.work.where(fence_predicate(self.steps)).count()
+        return self._fit[2]
 
     @property
     def numeric_after(self) -> list[str]:

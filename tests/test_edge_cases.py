@@ -154,3 +154,24 @@ def test_preparation_on_tiny_table(spark):
     counts = dict(prep.stage_counts())
     assert counts["raw"] == 9 and counts["distinct"] == 8 and counts["trimmed"] == t.count()
     assert not math.isnan(sum(s.std for s in prep.scaler))
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize("relative_error", [0.0, 0.01])
+def test_fixed_point_fences_equal_stepwise(spark, seed, relative_error):
+    import numpy as np
+    rng = np.random.default_rng(seed)
+    n = 400
+    cols = {
+        "a": rng.integers(0, 50, n) + (rng.random(n) < 0.05) * 200,
+        "b": np.round(rng.normal(70, 12, n), 1),
+        "c": (rng.random(n) < 0.9).astype(int),
+        "d": rng.poisson(3, n) * (1 + (rng.random(n) < 0.03) * 20),
+    }
+    data = [tuple(float(cols[k][i]) if k == "b" else int(cols[k][i]) for k in "abcd")
+            for i in range(n)]
+    df = spark.createDataFrame(data, "a int, b double, c int, d int").checkpoint()
+    fixed = cleaning.fit_sequential_fences(df, list("abcd"), relative_error=relative_error)
+    stepwise = cleaning.fit_stepwise(df, list("abcd"), relative_error=relative_error)
+    assert [(s.q1, s.q3, s.n_before) for s in fixed] == \
+        [(s.q1, s.q3, s.n_before) for s in stepwise]
