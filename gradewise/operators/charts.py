@@ -36,6 +36,37 @@ def value_counts(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ())
 
 # ---- histograms ---------------------------------------------------------------------
 
+@dataclass(frozen=True)
+class ColumnProfile:
+    """n, range, interpolated quartiles and sample std of one column."""
+    column: str
+    n: int
+    lo: float | None
+    hi: float | None
+    q1: float | None
+    q3: float | None
+    std: float | None
+
+
+def column_profiles(df: DataFrame, columns: Sequence[str]) -> list[ColumnProfile]:
+    """Profiles of all columns from one aggregate."""
+    if not columns:
+        return []
+    aggs = []
+    for i, c in enumerate(columns):
+        x = F.col(c).cast("double")
+        aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
+                 interpolated_quantiles(x, [0.25, 0.75]).alias(f"q{i}"),
+                 F.stddev_samp(x).alias(f"s{i}")]
+    row = df.agg(*aggs).first()
+    out = []
+    for i, c in enumerate(columns):
+        q = row[f"q{i}"] or [None, None]
+        out.append(ColumnProfile(c, int(row[f"n{i}"]), row[f"lo{i}"], row[f"hi{i}"], q[0], q[1],
+                                 row[f"s{i}"]))
+    return out
+
+
 @dataclass(frozen=True)
 class BinSpec:
     """Equal-width bins of one column: k bins from ``lo`` to ``hi``."""
@@ -67,26 +98,17 @@ def auto_bin_count(n: int, value_range: float, iqr: float) -> int:
     return int(math.ceil(value_range / width)) if width > 0 else 1
 
 
+def bin_spec(p: ColumnProfile) -> BinSpec:
+    if p.n == 0:
+        return BinSpec(p.column, 0, None, None, 0)
+    if p.hi == p.lo:
+        return BinSpec(p.column, p.n, p.lo - 0.5, p.hi + 0.5, 1)
+    return BinSpec(p.column, p.n, p.lo, p.hi, auto_bin_count(p.n, p.hi - p.lo, p.q3 - p.q1))
+
+
 def bin_specs(df: DataFrame, columns: Sequence[str]) -> list[BinSpec]:
     """Bin layout of each column from one aggregate (count, min, max, interpolated IQR)."""
-    if not columns:
-        return []
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 interpolated_quantiles(x, [0.25, 0.75]).alias(f"q{i}")]
-    row = df.agg(*aggs).first()
-    specs = []
-    for i, c in enumerate(columns):
-        n, lo, hi, q = int(row[f"n{i}"]), row[f"lo{i}"], row[f"hi{i}"], row[f"q{i}"]
-        if n == 0:
-            specs.append(BinSpec(c, 0, None, None, 0))
-        elif hi == lo:
-            specs.append(BinSpec(c, n, lo - 0.5, hi + 0.5, 1))
-        else:
-            specs.append(BinSpec(c, n, lo, hi, auto_bin_count(n, hi - lo, q[1] - q[0])))
-    return specs
+    return [bin_spec(p) for p in column_profiles(df, columns)]
 
 
 def bin_index(value: Column, spec: BinSpec) -> Column:
@@ -111,24 +133,31 @@ def bin_index(value: Column, spec: BinSpec) -> Column:
 
 
 def histogram(df: DataFrame, columns: Sequence[str],
-              specs: Sequence[BinSpec] | None = None) -> DataFrame:
-    """(column, bin, lower, upper, count) with empty bins included; counts sum to n."""
+              specs: Sequence[BinSpec] | None = None,
+              counts: DataFrame | None = None) -> DataFrame:
+    """(column, bin, lower, upper, count) with empty bins included; counts sum to n.
+
+    Binning runs on value counts (``counts``: column, value, count), so each
+    distinct value is placed once.
+    """
     specs = list(specs) if specs is not None else bin_specs(df, columns)
     spark = df.sparkSession
     live = [s for s in specs if s.k > 0]
     schema = "column string, bin int, lower double, upper double, count bigint"
     if not live:
         return spark.createDataFrame([], schema)
-    # The skeleton of all bins: sum of k over columns, a few thousand rows at most.
+    counts = counts if counts is not None else value_counts(df, [s.column for s in live])
+    # The skeleton of all bins: the sum of k over columns, at most 2 sqrt(n) each.
     skeleton = spark.createDataFrame(
         [(s.column, j, s.edge(j - 1), s.edge(j)) for s in live for j in range(1, s.k + 1)],
         "column string, bin int, lower double, upper double")
-    binned = df.select(*[bin_index(F.col(s.column).cast("double"), s).alias(s.column)
-                         for s in live])
-    counts = (binned.unpivot([], [s.column for s in live], "column", "bin")
-              .where(F.col("bin").isNotNull())
-              .groupBy("column", "bin").agg(F.count(F.lit(1)).alias("count")))
-    return (skeleton.join(counts, ["column", "bin"], "left")
+    which = F.lit(None).cast("int")
+    for s in live:
+        which = F.when(F.col("column") == s.column, bin_index(F.col("value"), s)).otherwise(which)
+    binned = (counts.where(F.col("column").isin([s.column for s in live]))
+              .select("column", which.alias("bin"), "count")
+              .groupBy("column", "bin").agg(F.sum("count").alias("count")))
+    return (skeleton.join(binned, ["column", "bin"], "left")
             .select("column", "bin", "lower", "upper",
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
 
@@ -136,7 +165,9 @@ def histogram(df: DataFrame, columns: Sequence[str],
 # ---- density curves -----------------------------------------------------------------
 
 def kde(df: DataFrame, columns: Sequence[str], points: int = 200,
-        specs: Sequence[BinSpec] | None = None) -> DataFrame:
+        specs: Sequence[BinSpec] | None = None,
+        profiles: Sequence[ColumnProfile] | None = None,
+        counts: DataFrame | None = None) -> DataFrame:
     """Gaussian density on a grid from min to max, with Scott's bandwidth.
 
     (column, point, x, density, scaled_count); scaled_count multiplies by n
@@ -144,32 +175,27 @@ def kde(df: DataFrame, columns: Sequence[str], points: int = 200,
     repeated value costs one term.
     """
     spark = df.sparkSession
-    specs = list(specs) if specs is not None else bin_specs(df, columns)
+    profiles = list(profiles) if profiles is not None else column_profiles(df, columns)
+    specs = list(specs) if specs is not None else [bin_spec(p) for p in profiles]
     width = {s.column: s.width for s in specs}
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 F.stddev_samp(x).alias(f"s{i}")]
-    row = df.agg(*aggs).first()
     grid = []
-    for i, c in enumerate(columns):
-        n, lo, hi, s = int(row[f"n{i}"]), row[f"lo{i}"], row[f"hi{i}"], row[f"s{i}"]
-        if n < 2 or s is None or s == 0 or hi == lo:
+    for p in profiles:
+        if p.n < 2 or p.std is None or p.std == 0 or p.hi == p.lo:
             continue
-        h = s * n ** (-0.2)
+        h = p.std * p.n ** (-0.2)
         for j in range(1, points + 1):
-            gx = lo + (j - 1) * (hi - lo) / (points - 1)
-            grid.append((c, j, gx, h, n, width.get(c)))
+            gx = p.lo + (j - 1) * (p.hi - p.lo) / (points - 1)
+            grid.append((p.column, j, gx, h, p.n, width.get(p.column)))
     schema = "column string, point int, x double, density double, scaled_count double"
     if not grid:
         return spark.createDataFrame([], schema)
     # points x columns rows: a fixed, small table, safe to broadcast.
     grid_df = F.broadcast(spark.createDataFrame(
         grid, "column string, point int, x double, h double, n bigint, w double"))
-    vc = value_counts(df, [g for g in columns if any(r[0] == g for r in grid)])
+    drawn = sorted({g[0] for g in grid})
+    vc = counts if counts is not None else value_counts(df, drawn)
     u = (F.col("x") - F.col("value")) / F.col("h")
-    sums = (vc.join(grid_df, "column")
+    sums = (vc.where(F.col("column").isin(drawn)).join(grid_df, "column")
             .groupBy("column", "point", "x", "h", "n", "w")
             .agg(F.sum(F.col("count") * F.exp(-0.5 * u * u)).alias("kernel_sum")))
     density = F.col("kernel_sum") / (F.col("n") * F.col("h") * F.lit(SQRT_2PI))

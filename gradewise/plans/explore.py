@@ -71,8 +71,14 @@ def explore_grade_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     counts; 9 the box statistics and fliers; 10 the heatmap.
     """
     t = _trimmed(spark, data_dir)
-    specs = charts.bin_specs(t, HISTOGRAM_COLUMNS)
+    profiles = charts.column_profiles(t, HISTOGRAM_COLUMNS)
+    specs = [charts.bin_spec(p) for p in profiles]
     figure_of = {c: i for i, c in enumerate(HISTOGRAM_COLUMNS, start=1)}
+    # One shuffle of value counts per (grade, column) feeds histograms, densities,
+    # grade bars and box plots; Spark reuses it across the branches of the union.
+    drawn = list(dict.fromkeys([*HISTOGRAM_COLUMNS, *BOX_COLUMNS]))
+    by_grade = charts.value_counts(t, drawn, by=[LABEL])
+    counts = by_grade.groupBy("column", "value").agg(F.sum("count").alias("count"))
 
     def fig(col: str, mapping: dict) -> F.Column:
         out = F.lit(None).cast("int")
@@ -80,16 +86,17 @@ def explore_grade_charts(spark: SparkSession, data_dir: str) -> DataFrame:
             out = F.when(F.col(col) == k, F.lit(v)).otherwise(out)
         return out
 
-    hist = charts.histogram(t, HISTOGRAM_COLUMNS, specs).select(
+    hist = charts.histogram(t, HISTOGRAM_COLUMNS, specs, counts).select(
         fig("column", figure_of).alias("figure"), F.lit("histogram").alias("chart"),
         F.col("column").alias("series"), F.col("bin").cast("string").alias("item"),
         F.col("lower").alias("x"), F.col("upper").alias("y"),
         F.col("count").cast("double").alias("value"))
-    dens = charts.kde(t, HISTOGRAM_COLUMNS, specs=specs).select(
+    dens = charts.kde(t, HISTOGRAM_COLUMNS, specs=specs, profiles=profiles, counts=counts).select(
         fig("column", figure_of).alias("figure"), F.lit("density").alias("chart"),
         F.col("column").alias("series"), F.col("point").cast("string").alias("item"),
         "x", F.col("density").alias("y"), F.col("scaled_count").alias("value"))
-    bars = profiling.class_distribution(t, LABEL).select(
+    bars = (by_grade.where(F.col("column") == drawn[0]).groupBy(LABEL)
+            .agg(F.sum("count").alias("count"))).select(
         F.lit(4).alias("figure"), F.lit("bar").alias("chart"), F.lit(LABEL).alias("series"),
         F.col(LABEL).cast("string").alias("item"), F.col(LABEL).cast("double").alias("x"),
         F.lit(None).cast("double").alias("y"), F.col("count").cast("double").alias("value"))
@@ -99,8 +106,8 @@ def explore_grade_charts(spark: SparkSession, data_dir: str) -> DataFrame:
         fig("series", pair_fig).alias("figure"), F.lit("scatter").alias("chart"), "series",
         F.lit(None).cast("string").alias("item"), "x", "y",
         F.col("count").cast("double").alias("value"))
-    counts = charts.box_value_counts(t, LABEL, BOX_COLUMNS)
-    stats = charts.box_stats(counts, LABEL)
+    box_counts = by_grade.where(F.col("column").isin(*BOX_COLUMNS))
+    stats = charts.box_stats(box_counts, LABEL)
     stat_names = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_fliers"]
     box = stats.select("column", LABEL, F.inline(F.array(*[
         F.struct(F.lit(s).alias("stat"), F.col(s).cast("double").alias("v"))
@@ -108,7 +115,7 @@ def explore_grade_charts(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(9).alias("figure"), F.lit("box").alias("chart"), F.col("column").alias("series"),
         F.col("stat").alias("item"), F.col(LABEL).cast("double").alias("x"),
         F.lit(None).cast("double").alias("y"), F.col("v").alias("value"))
-    fliers = charts.box_fliers(counts, stats, LABEL).select(
+    fliers = charts.box_fliers(box_counts, stats, LABEL).select(
         F.lit(9).alias("figure"), F.lit("flier").alias("chart"), F.col("column").alias("series"),
         F.lit(None).cast("string").alias("item"), F.col(LABEL).cast("double").alias("x"),
         F.col("value").alias("y"), F.col("count").cast("double").alias("value"))

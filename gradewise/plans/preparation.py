@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradewise.functions.stats import pearson
+from gradewise.session import shared_dir
 from gradewise.operators.cleaning import (
     FenceStep,
     Orientation,
@@ -134,7 +135,11 @@ class Preparation:
 
     @cached_property
     def work(self) -> DataFrame:
-        """Checkpointed narrow projection of C: key and numeric columns."""
+        """Checkpointed narrow projection of C: key and numeric columns.
+
+        The checkpoint goes to the session's shared checkpoint folder.
+        """
+        shared_dir(self.raw.sparkSession)
         return self.complete(self.measures).checkpoint(eager=True)
 
     @cached_property

@@ -8,6 +8,8 @@ projection and applies them as literal filters and projections.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -273,40 +275,50 @@ def export_clean_csv(spark: SparkSession, data_dir: str, output: str | None = No
     return csv_io.read_csv(spark, path, t.schema)
 
 
-def prepare_student_data(spark: SparkSession, data_dir: str, output: str | None = None
-                         ) -> DataFrame:
+def prepare_student_data(spark: SparkSession, data_dir: str, output: str | None = None,
+                         parallel_writes: int = 4) -> DataFrame:
     """The whole preparation workflow: reports, the trimmed table and the z-scored table.
 
     Writes under ``output`` (default: a folder of the session's shared
-    directory, replaced on each run):
-    ``reports/<name>`` single-file CSV reports (missing values, duplicates,
-    label orientation, outlier steps, removal summary, grade distribution and
-    imbalance, correlation ranking, descriptive statistics), and the CSV
-    folders ``student_clean`` (T) and ``student_clean_zscore`` (Z). Returns Z
-    read back from its CSV folder.
+    directory, replaced on each run): ``reports/<name>`` single-file CSV
+    reports (missing values, duplicates, label orientation, outlier steps,
+    removal summary, grade distribution and imbalance, correlation ranking,
+    descriptive statistics), and the CSV folders ``student_clean`` (T) and
+    ``student_clean_zscore`` (Z). The fitted values are computed first; the
+    independent writes then run as concurrent Spark jobs. Returns Z read back
+    from its CSV folder.
     """
     out = output or stable_path(spark, "student_preparation")
     prep = prepare(spark, data_dir)
     raw = prep.raw
     o = prep.orientation
+    corr_after = prep.orientation_after()
     dist = profiling.class_distribution(prep.trimmed_measures(), LABEL)
-    reports = {
-        "missing_values": (profiling.missing_report(raw), ["position"]),
-        "duplicates": (profiling.duplicate_report(raw, STUDENT_KEY), None),
-        "label_orientation": (spark.createDataFrame(
-            [(o.n, o.corr_before, o.flipped, prep.orientation_after())],
-            "n bigint, corr_before double, flipped boolean, corr_after double"), None),
-        "outliers": (profiling.outlier_report(spark, prep.steps, prep.n_trimmed), ["step"]),
-        "outlier_removal": (profiling.removal_summary(spark, o.n, prep.n_trimmed), None),
-        "grade_distribution": (dist, [LABEL]),
-        "grade_imbalance": (profiling.class_imbalance(dist), None),
-        "grade_correlations": (profiling.rank_features(_grade_corrs(prep)), ["rank"]),
-        "describe": (profiling.describe(prep.trimmed_measures(), prep.numeric_after), None),
-    }
-    for name, (df, order) in reports.items():
-        csv_io.write_report(df, f"{out}/reports/{name}", order)
-    t = prep.trimmed()
-    csv_io.write_csv(t, f"{out}/student_clean")
     z = prep.zscored()
-    csv_io.write_csv(z, f"{out}/student_clean_zscore")
+    writes = [
+        (profiling.missing_report(raw), "reports/missing_values", ["position"]),
+        (profiling.duplicate_report(raw, STUDENT_KEY), "reports/duplicates", None),
+        (spark.createDataFrame([(o.n, o.corr_before, o.flipped, corr_after)],
+                               "n bigint, corr_before double, flipped boolean, corr_after double"),
+         "reports/label_orientation", None),
+        (profiling.outlier_report(spark, prep.steps, prep.n_trimmed), "reports/outliers",
+         ["step"]),
+        (profiling.removal_summary(spark, o.n, prep.n_trimmed), "reports/outlier_removal", None),
+        (dist, "reports/grade_distribution", [LABEL]),
+        (profiling.class_imbalance(dist), "reports/grade_imbalance", None),
+        (profiling.rank_features(_grade_corrs(prep)), "reports/grade_correlations", ["rank"]),
+        (profiling.describe(prep.trimmed_measures(), prep.numeric_after), "reports/describe",
+         None),
+    ]
+
+    def write(item) -> None:
+        df, name, order = item
+        csv_io.write_report(df, f"{out}/{name}", order)
+
+    tables = [(prep.trimmed(), f"{out}/student_clean"), (z, f"{out}/student_clean_zscore")]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
+        jobs = [pool.submit(csv_io.write_csv, df, path) for df, path in tables]
+        jobs += [pool.submit(write, item) for item in writes]
+        for job in jobs:
+            job.result()
     return csv_io.read_csv(spark, f"{out}/student_clean_zscore", z.schema)
