@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.operators import regression as reg
-from gradewise.operators.scoring import score_records, standardise_inputs
+from gradewise.operators.scoring import raw_score, score_records, standardise_inputs
 from gradewise.plans.preparation import Preparation
 from gradewise.plans.student_jobs import prepare
 from gradewise.session import stable_path
@@ -202,3 +202,22 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
         out.append((r["ModelVersion"], r["Run"], metrics.n, metrics.rmse, metrics.r2))
     return spark.createDataFrame(
         out, "ModelVersion string, Run int, n bigint, rmse double, r2 double")
+
+
+def model_drift_by_term(spark: SparkSession, data_dir: str, version: str = SCORING_VERSION,
+                        run: int = SCORING_RUN) -> DataFrame:
+    """Per academic term: rows, RMSE and R2 of the scoring model's unclipped predictions.
+
+    Shows whether the stored model still fits recent terms. The label is the
+    oriented grade when the model was trained on reversed labels, otherwise
+    the grade as stored. One aggregate grouped by term.
+    """
+    model = scoring_model(spark, data_dir, version, run)
+    prep = prepare(spark, data_dir)
+    t = prep.trimmed(["Term", *model.inputs])
+    y = F.col(LABEL if model.label_reversed else prep.original).cast("double")
+    err = y - raw_score(model)
+    mse = F.avg(err * err)
+    return t.groupBy("Term").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.sqrt(mse).alias("rmse"),
+        F.when(F.var_pop(y) > 0, F.lit(1.0) - mse / F.var_pop(y)).alias("r2"))

@@ -84,3 +84,11 @@ EVALUATE_STORED_MODELS_SQL = (
     "SELECT ModelVersion, CAST(Run AS INTEGER) AS Run, CAST(count(*) AS BIGINT) AS n, "
     "sqrt(avg((y - p) * (y - p))) AS rmse, CASE WHEN var_pop(y) > 0 THEN 1 - avg((y - p) * (y - p)) / var_pop(y) END "
     "AS r2 FROM e GROUP BY ModelVersion, Run")
+
+MODEL_DRIFT_BY_TERM_SQL = (
+    f"{TRIMMED_PREFIX},\n{SCORING_MODEL_CTE},\n"
+    "e AS (SELECT t.Term, CASE WHEN m.LabelReversed THEN t.FinalGrade ELSE t.FinalGrade_Goc END "
+    f"AS y, {linear_raw('t')} AS p FROM t, m)\n"
+    "SELECT Term, CAST(count(*) AS BIGINT) AS n, sqrt(avg((y - p) * (y - p))) AS rmse, "
+    "CASE WHEN var_pop(y) > 0 THEN 1 - avg((y - p) * (y - p)) / var_pop(y) END AS r2 "
+    "FROM e GROUP BY Term")

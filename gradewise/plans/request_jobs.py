@@ -3,8 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from gradewise.operators.scoring import field_quality, score_requests, validate_inputs
+from pyspark.sql import functions as F
+
+from gradewise.operators.scoring import (
+    field_quality,
+    form_score,
+    raw_score,
+    score_requests,
+    validate_inputs,
+)
 from gradewise.plans.model_jobs import scoring_model
 from gradewise.sources.tables import (
     MODEL_INPUTS,
@@ -52,3 +59,25 @@ def upload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return upload_quality(_upload_lines(spark, data_dir)).select(
         "UploadId", "SchoolId", "UploadedAt", "n_lines", "has_bom", "n_blank",
         "n_header_repeats", "n_data", "n_malformed")
+
+
+def request_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel: requests, valid ones and their share, and the scores they got.
+
+    n_clipped_low and n_clipped_high count valid requests whose raw score fell
+    below 0 or above 3 before clipping: many of them point to inputs outside
+    the range the model was fitted on.
+    """
+    model = scoring_model(spark, data_dir)
+    checked = validate_inputs(distinct_requests(spark, data_dir), MODEL_INPUTS,
+                              keep=["Channel"])
+    raw = F.when(F.col("is_valid"), raw_score(model, [F.col(c) for c in model.inputs]))
+    score = form_score(raw)
+    return checked.groupBy("Channel").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.count_if("is_valid").cast("bigint").alias("n_valid"),
+        (F.count_if("is_valid") / F.count(F.lit(1))).alias("valid_share"),
+        F.avg(score).alias("mean_score"), F.min(score).alias("min_score"),
+        F.max(score).alias("max_score"),
+        F.count_if(raw < 0).cast("bigint").alias("n_clipped_low"),
+        F.count_if(raw > 3).cast("bigint").alias("n_clipped_high"))

@@ -90,3 +90,15 @@ UPLOAD_QUALITY_SQL = (
     "CAST(count_if(kind = 'header_repeat') AS BIGINT) AS n_header_repeats, "
     "CAST(count_if(kind = 'data') AS BIGINT) AS n_data, "
     "CAST(count_if(coalesce(malformed, false)) AS BIGINT) AS n_malformed FROM g GROUP BY UploadId")
+
+REQUEST_SCORE_SUMMARY_SQL = (
+    f"WITH {REQUESTS_CTE},\n{SCORING_MODEL_CTE},\n"
+    f"s AS (SELECT Channel, ({_N_INVALID}) = 0 AS is_valid, CASE WHEN ({_N_INVALID}) = 0 THEN "
+    f"{linear_raw('p', {c: f'p.v_{c}' for c in INPUTS})} END AS raw FROM p, m),\n"
+    "c AS (SELECT *, CASE WHEN raw IS NOT NULL THEN round(greatest(0.0, least(3.0, raw)), 2) END "
+    "AS score FROM s)\n"
+    "SELECT Channel, CAST(count(*) AS BIGINT) AS n, CAST(count_if(is_valid) AS BIGINT) AS n_valid, "
+    "count_if(is_valid) / count(*) AS valid_share, avg(score) AS mean_score, "
+    "min(score) AS min_score, max(score) AS max_score, "
+    "CAST(count_if(raw < 0) AS BIGINT) AS n_clipped_low, CAST(count_if(raw > 3) AS BIGINT) AS n_clipped_high "
+    "FROM c GROUP BY Channel")

@@ -322,3 +322,27 @@ def prepare_student_data(spark: SparkSession, data_dir: str, output: str | None
         for job in jobs:
             job.result()
     return csv_io.read_csv(spark, f"{out}/student_clean_zscore", z.schema)
+
+
+def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest submitted version of every course result.
+
+    A school corrects a result by sending its RecordId again later with
+    changed values; analyses that count each result once should use the
+    latest version. Copies collapse first; then one ``max_by`` per RecordId,
+    combined map-side, so a record corrected many times is never gathered
+    into one task.
+    """
+    d = prepare(spark, data_dir).distinct()
+    latest = d.groupBy("RecordId").agg(
+        F.max_by(F.struct(*[F.col(c) for c in d.columns]), F.col("SubmittedAt")).alias("r"))
+    return latest.select("r.*")
+
+
+def grade_correlations_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per academic term, correlation of each measure with the table-wide oriented grade,
+    to follow how the grade's drivers move over time."""
+    prep = prepare(spark, data_dir)
+    t = prep.trimmed(["Term", *prep.trim_columns])
+    return profiling.target_correlations(t, LABEL, prep.trim_columns, by=["Term"]).select(
+        "Term", "feature", "n", "corr")

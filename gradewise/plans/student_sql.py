@@ -234,3 +234,11 @@ PREVIEW_SQL = (
 STORED_GRADE_COUNTS_SQL = (
     "SELECT FinalGrade, CAST(count(*) AS BIGINT) AS count "
     "FROM (SELECT DISTINCT * FROM student_performance) GROUP BY FinalGrade")
+
+CURRENT_RECORDS_SQL = (
+    "SELECT * FROM (SELECT DISTINCT * FROM student_performance) "
+    "QUALIFY row_number() OVER (PARTITION BY RecordId ORDER BY SubmittedAt DESC) = 1")
+
+GRADE_CORRELATIONS_BY_TERM_SQL = (
+    f"{TRIMMED_PREFIX},\nq AS ({_target_corr_rows('t', 'Term')})\n"
+    "SELECT Term, feature, n, corr FROM q WHERE corr IS NOT NULL")

@@ -48,6 +48,10 @@ CASES = [
     (student_jobs.grade_correlations_by_school, student_sql.GRADE_CORRELATIONS_BY_SCHOOL_SQL),
     (student_jobs.feature_correlation_matrix, student_sql.CORRELATION_MATRIX_SQL),
     (student_jobs.preview_records, student_sql.PREVIEW_SQL),
+    (student_jobs.current_records, student_sql.CURRENT_RECORDS_SQL),
+    (student_jobs.grade_correlations_by_term, student_sql.GRADE_CORRELATIONS_BY_TERM_SQL),
+    (model_jobs.model_drift_by_term, model_sql.MODEL_DRIFT_BY_TERM_SQL),
+    (request_jobs.request_score_summary, request_sql.REQUEST_SCORE_SUMMARY_SQL),
     (explore.feature_histograms, explore_sql.HISTOGRAM_SQL),
     (explore.feature_density_curves, explore_sql.DENSITY_SQL),
     (explore.scatter_counts, explore_sql.SCATTER_COUNTS_SQL),
