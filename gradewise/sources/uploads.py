@@ -42,14 +42,21 @@ def header_fields(line: Column) -> Column:
                        lambda f: F.btrim(f, F.lit(FIELD_SPACE)))
 
 
+def header_columns(header: Column) -> dict[str, Column]:
+    """Per-file header facts, computed once per file: names, clean text, BOM flag."""
+    return {"HeaderNames": header_fields(header), "HeaderText": clean_header(header),
+            "HasBom": header.startswith(BOM)}
+
+
 def attach_headers(lines: DataFrame, file_col: str = "UploadId", line_col: str = "LineNo",
                    text_col: str = "Line") -> DataFrame:
-    """Add each file's first line as ``Header`` to all of its lines.
+    """Add each file's parsed header (HeaderNames, HeaderText, HasBom) to all of its lines.
 
-    A join on the file id; a very large file is split by adaptive skew handling.
+    The header is parsed once per file, then joined on the file id; a very
+    large file is split by adaptive skew handling.
     """
-    headers = lines.where(F.col(line_col) == 1).select(
-        file_col, F.col(text_col).alias("Header"))
+    first = lines.where(F.col(line_col) == 1).select(file_col, F.col(text_col).alias("Header"))
+    headers = first.withColumns(header_columns(F.col("Header"))).drop("Header")
     return lines.join(headers, file_col, "left")
 
 
@@ -63,12 +70,12 @@ def _field_value(field: Column) -> tuple[Column, Column]:
     return value, is_null | is_number
 
 
-def line_kind(line: Column, header: Column) -> Column:
+def line_kind(line: Column, header_text: Column) -> Column:
     """'header', 'blank', 'header_repeat' or 'data', for a line at its position."""
     trimmed = F.btrim(line, F.lit(LINE_SPACE))
     return (F.when(F.col("LineNo") == 1, F.lit("header"))
             .when(trimmed == "", F.lit("blank"))
-            .when(trimmed == clean_header(header), F.lit("header_repeat"))
+            .when(trimmed == header_text, F.lit("header_repeat"))
             .otherwise(F.lit("data")))
 
 
@@ -78,23 +85,24 @@ def classify_lines(lines_with_header: DataFrame, columns: Sequence[str] = UPLOAD
 
     Values and ``malformed`` are set on data lines only.
     """
-    line, header = F.col("Line"), F.col("Header")
-    fields = F.split(line, ",", -1)
-    names = header_fields(header)
+    split = lines_with_header.select(
+        "UploadId", "LineNo", *keep, "HeaderNames",
+        line_kind(F.col("Line"), F.col("HeaderText")).alias("kind"),
+        F.split(F.col("Line"), ",", -1).alias("__fields"))
+    fields, names = F.col("__fields"), F.col("HeaderNames")
     parsed, ok = [], []
     for c in columns:
         pos = F.array_position(names, F.lit(c)).cast("int")
-        raw = F.when(pos > 0, F.try_element_at(fields, pos))
-        value, good = _field_value(raw)
+        value, good = _field_value(F.when(pos > 0, F.try_element_at(fields, pos)))
         parsed.append((c, value))
         ok.append(F.coalesce(good, F.lit(False)))
     all_ok = F.lit(True)
     for g in ok:
         all_ok = all_ok & g
-    kind = line_kind(line, header)
+    kind = F.col("kind")
     malformed = F.when(kind == "data", (F.size(fields) != F.lit(len(columns))) | ~all_ok)
-    out = lines_with_header.select("UploadId", "LineNo", *keep, kind.alias("kind"),
-                                   *[v.alias(c) for c, v in parsed], malformed.alias("malformed"))
+    out = split.select("UploadId", "LineNo", *keep, "kind",
+                       *[v.alias(c) for c, v in parsed], malformed.alias("malformed"))
     return out.withColumns({c: F.when(~F.col("malformed"), F.col(c)) for c in columns})
 
 
@@ -109,14 +117,13 @@ def upload_quality(lines_with_header: DataFrame, columns: Sequence[str] = UPLOAD
                    ) -> DataFrame:
     """Per file: SchoolId, UploadedAt, n_lines, has_bom, n_blank, n_header_repeats,
     n_data, n_malformed. One aggregate per file id, combined map-side."""
-    kinds = classify_lines(lines_with_header, columns, keep=["SchoolId", "UploadedAt", "Line"])
+    kinds = classify_lines(lines_with_header, columns, keep=["SchoolId", "UploadedAt", "HasBom"])
     k = F.col("kind")
     return kinds.groupBy("UploadId").agg(
         F.first("SchoolId", ignorenulls=True).alias("SchoolId"),
         F.first("UploadedAt", ignorenulls=True).alias("UploadedAt"),
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
-        F.coalesce(F.max(F.when(k == "header", F.col("Line").startswith(BOM))),
-                   F.lit(False)).alias("has_bom"),
+        F.coalesce(F.max("HasBom"), F.lit(False)).alias("has_bom"),
         F.count_if(k == "blank").cast("bigint").alias("n_blank"),
         F.count_if(k == "header_repeat").cast("bigint").alias("n_header_repeats"),
         F.count_if(k == "data").cast("bigint").alias("n_data"),
@@ -125,7 +132,7 @@ def upload_quality(lines_with_header: DataFrame, columns: Sequence[str] = UPLOAD
 
 def file_lines(files: DataFrame, path_col: str = "path", text_col: str = "value",
                id_pattern: str = r"([0-9]+)\.csv$") -> DataFrame:
-    """Split whole files into (UploadId, LineNo, Line, Header) rows.
+    """Split whole files into (UploadId, LineNo, Line, header facts) rows.
 
     The file id is the number in the file name. Lines end with LF; a CR before
     it stays part of the line, as the file holds it. A final line end does
@@ -135,6 +142,8 @@ def file_lines(files: DataFrame, path_col: str = "path", text_col: str = "value"
     upload_id = F.regexp_extract(F.col(path_col), id_pattern, 1).cast("bigint")
     body = F.regexp_replace(F.col(text_col), r"\n\z", "")
     parts = files.select(upload_id.alias("UploadId"), F.split(body, "\n", -1).alias("lines"))
-    return parts.select("UploadId", F.element_at("lines", 1).alias("Header"),
-                        F.posexplode("lines").alias("pos", "Line")).select(
-        "UploadId", (F.col("pos") + 1).cast("int").alias("LineNo"), "Line", "Header")
+    parsed = parts.withColumns(header_columns(F.element_at("lines", 1)))
+    return parsed.select("UploadId", "HeaderNames", "HeaderText", "HasBom",
+                         F.posexplode("lines").alias("pos", "Line")).select(
+        "UploadId", (F.col("pos") + 1).cast("int").alias("LineNo"), "Line", "HeaderNames",
+        "HeaderText", "HasBom")
