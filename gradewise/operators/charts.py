@@ -205,10 +205,26 @@ def kde(df: DataFrame, columns: Sequence[str], points: int = 200,
 
 # ---- scatter counts -----------------------------------------------------------------
 
-def scatter_counts(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """(x_column, y_column, x, y, count) for each pair and distinct value combination."""
+def scatter_counts(df: DataFrame, pairs: Sequence[tuple[str, str]],
+                   bins: int | None = None) -> DataFrame:
+    """(x_column, y_column, x, y, count) for each pair and distinct value combination.
+
+    With ``bins``, continuous axes are first cut into that many equal-width
+    bins and x, y are the bins' lower edges, so the count table stays small.
+    """
+    axis = {c: F.col(c).cast("double") for pair in pairs for c in pair}
+    if bins:
+        names = list(axis)
+        row = df.agg(*[F.min(axis[c]).alias(f"lo{i}") for i, c in enumerate(names)],
+                     *[F.max(axis[c]).alias(f"hi{i}") for i, c in enumerate(names)]).first()
+        for i, c in enumerate(names):
+            lo, hi = row[f"lo{i}"], row[f"hi{i}"]
+            if lo is not None and hi > lo:
+                width = (hi - lo) / bins
+                k = F.least(F.floor((axis[c] - F.lit(lo)) / F.lit(width)), F.lit(bins - 1))
+                axis[c] = F.lit(lo) + k * F.lit(width)
     structs = [F.struct(F.lit(a).alias("x_column"), F.lit(b).alias("y_column"),
-                        F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                        axis[a].alias("x"), axis[b].alias("y"))
                for a, b in pairs]
     points = df.select(F.inline(F.array(*structs)))
     return points.groupBy("x_column", "y_column", "x", "y").agg(

@@ -35,6 +35,11 @@ def numeric_columns(df: DataFrame, exclude: Iterable[str] = ()) -> list[str]:
             if isinstance(f.dataType, NUMERIC_TYPES) and f.name not in skip]
 
 
+def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Project a named, ordered list of columns (pruned down to the scan)."""
+    return df.select(*columns)
+
+
 def complete_predicate(df: DataFrame, never_null: Iterable[str] = ()) -> Column:
     """True for rows with no null anywhere and no NaN in a floating column.
 
@@ -114,6 +119,15 @@ def decide_orientation(df: DataFrame, label: str, anchor: str,
     return Orientation(int(row["n"]), r, r is not None and r < threshold)
 
 
+def orient_label(df: DataFrame, label: str, anchor: str, threshold: float = -0.5,
+                 low: int = 0, high: int = 3, suffix: str = "_Goc"
+                 ) -> tuple[DataFrame, Orientation]:
+    """Reverse the label table-wide when its correlation with ``anchor`` is below
+    ``threshold``; always keep the original label as the last column."""
+    decision = decide_orientation(df, label, anchor, threshold)
+    return orient(df, label, decision.flipped, low, high, suffix), decision
+
+
 def filter_range(df: DataFrame, column: str, low: float, high: float) -> DataFrame:
     """Rows whose value lies in [low, high], both ends included."""
     return df.where(F.col(column).between(F.lit(low), F.lit(high)))

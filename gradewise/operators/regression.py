@@ -56,6 +56,21 @@ def is_train(seed: Column | int, key: str | Column, train: float = 0.8) -> Colum
     return split_hash(seed, key) < F.lit(train * TWO_32)
 
 
+def train_test_split(df: DataFrame, train: float = 0.8, seed: int = 42,
+                     key: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Seeded per-row split into (train, test).
+
+    With ``key`` the side depends only on the key's hash, so it is the same on
+    any partitioning; without one Spark's ``randomSplit`` is used, whose rows
+    depend on the input's partitioning.
+    """
+    if key is None:
+        parts = df.randomSplit([train, 1.0 - train], seed=seed)
+        return parts[0], parts[1]
+    side = is_train(seed, key, train)
+    return df.where(side), df.where(~side)
+
+
 def seeds(runs: int = 10, seed_step: int = 42) -> list[tuple[int, int]]:
     """(run, seed) pairs: run r uses seed r * seed_step."""
     return [(r, r * seed_step) for r in range(1, runs + 1)]

@@ -21,7 +21,7 @@ from gradewise.plans.model_jobs import scoring_model
 from gradewise.session import scratch_path
 from gradewise.sources.models import StoredModel
 from gradewise.sources.tables import REQUEST_TABLE, table_path
-from gradewise.streaming.student_streams import parquet_stream
+from gradewise.streaming.student_streams import MAX_FILES_PER_BATCH, parquet_stream
 
 # How far behind the newest receipt time a request may still arrive.
 LATENESS = "7 days"
@@ -29,7 +29,8 @@ LATENESS = "7 days"
 
 def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = spark.read.parquet(table_path(data_dir, REQUEST_TABLE)).schema
-    return parquet_stream(spark, data_dir, schema, f"{REQUEST_TABLE}.parquet")
+    return parquet_stream(spark, data_dir, schema, f"{REQUEST_TABLE}.parquet",
+                          MAX_FILES_PER_BATCH)
 
 
 def start_request_scoring(requests: DataFrame, model: StoredModel, output: str,

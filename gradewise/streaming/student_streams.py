@@ -38,10 +38,15 @@ def parquet_stream(spark: SparkSession, folder: str, schema: StructType,
     return reader.parquet(folder)
 
 
+# Files per micro-batch: a backlog is worked off in bounded batches.
+MAX_FILES_PER_BATCH = 1000
+
+
 def student_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The student table's file(s) under ``data_dir`` read as a stream."""
     schema = spark.read.parquet(table_path(data_dir, STUDENT_TABLE)).schema
-    return parquet_stream(spark, data_dir, schema, f"{STUDENT_TABLE}.parquet")
+    return parquet_stream(spark, data_dir, schema, f"{STUDENT_TABLE}.parquet",
+                          MAX_FILES_PER_BATCH)
 
 
 def _trigger(writer, available_now: bool, interval: str):

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gradewise.sources.uploads import file_lines, parse_upload_lines
+from gradewise.streaming.student_streams import MAX_FILES_PER_BATCH
 
 # The upload id is the number in the file name, e.g. ``2000000000005.csv``.
 FILE_ID_PATTERN = r"([0-9]+)\.csv$"
@@ -24,7 +25,8 @@ def upload_file_stream(spark: SparkSession, landing: str, file_glob: str | None
                        ) -> DataFrame:
     """(path, value): every new file under ``landing``, read whole, subfolders included."""
     reader = (spark.readStream.format("text").option("wholetext", "true")
-              .option("recursiveFileLookup", "true"))
+              .option("recursiveFileLookup", "true")
+              .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH))
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.load(landing).select(F.col("_metadata.file_path").alias("path"), "value")

@@ -98,3 +98,11 @@ def test_sketch_quantiles_stay_within_rank_error(sample):
         target = math.ceil(r["prob"] * n)
         ranks = [i + 1 for i, v in enumerate(values) if v == r["value"]]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n
+
+
+def test_binned_scatter_counts_keep_all_rows(sample):
+    df, data = sample
+    out = charts.scatter_counts(df, [("attendance", "hours")], bins=10)
+    rows = out.collect()
+    assert sum(r["count"] for r in rows) == len(data)
+    assert len({r["x"] for r in rows}) <= 10

@@ -88,3 +88,11 @@ def test_summaries_use_population_std(spark):
     assert coef["b"]["coefficient_mean"] == 3.0 and coef["b"]["n_runs"] == 2
     inter = reg.intercept_summary(models, by=["version"]).first()
     assert (inter["intercept_mean"], inter["intercept_std"]) == (1.0, 0.5)
+
+
+def test_train_test_split_with_and_without_key(table):
+    tr, te = reg.train_test_split(table, 0.8, 42, key="id")
+    assert tr.count() + te.count() == table.count()
+    assert tr.join(te, "id").count() == 0
+    rtr, rte = reg.train_test_split(table, 0.8, 42)
+    assert rtr.count() + rte.count() == table.count()
