@@ -7,15 +7,15 @@ fields to columns by position. A data line becomes one typed row; a line
 that does not parse is kept with its file and line number, flagged
 ``malformed`` and with all values null, instead of failing the load.
 
-Lines arrive either as rows (file id, line number, text), or as whole files
-read from a folder (batch or stream), which are split into such rows here.
+Lines arrive either as rows (file id, line number, text), or as text files
+read from a folder (batch or stream), which are numbered into such rows here.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.text import NUMBER_PATTERN
@@ -130,20 +130,54 @@ def upload_quality(lines_with_header: DataFrame, columns: Sequence[str] = UPLOAD
         F.count_if(F.col("malformed")).cast("bigint").alias("n_malformed"))
 
 
-def file_lines(files: DataFrame, path_col: str = "path", text_col: str = "value",
-               id_pattern: str = r"([0-9]+)\.csv$") -> DataFrame:
-    """Split whole files into (UploadId, LineNo, Line, header facts) rows.
+def number_lines(lines: DataFrame, path_col: str = "path", block_col: str = "block",
+                 text_col: str = "value") -> DataFrame:
+    """(path, LineNo, Line) for rows read line by line from text files.
 
-    The file id is the number in the file name. Lines end with LF; a CR before
-    it stays part of the line, as the file holds it. A final line end does
-    not start another line. Each file is one row here, so a file must fit in
-    a task's memory, which bounds upload files, not the folder.
+    ``lines`` must come straight from a text scan, with each row's file path
+    and the start of the file block it was read from. Lines of one block are
+    consecutive in their scan partition, so a row's position in its block is
+    its scan id minus the block's first id; adding the lines of the file's
+    earlier blocks (a window over the small per-block table) gives the line
+    number. Files are split into blocks like any other input, so a very large
+    file is read by many tasks.
     """
-    upload_id = F.regexp_extract(F.col(path_col), id_pattern, 1).cast("bigint")
-    body = F.regexp_replace(F.col(text_col), r"\n\z", "")
-    parts = files.select(upload_id.alias("UploadId"), F.split(body, "\n", -1).alias("lines"))
-    parsed = parts.withColumns(header_columns(F.element_at("lines", 1)))
-    return parsed.select("UploadId", "HeaderNames", "HeaderText", "HasBom",
-                         F.posexplode("lines").alias("pos", "Line")).select(
-        "UploadId", (F.col("pos") + 1).cast("int").alias("LineNo"), "Line", "HeaderNames",
-        "HeaderText", "HasBom")
+    with_id = lines.select(path_col, block_col, text_col,
+                           F.monotonically_increasing_id().alias("__id"))
+    blocks = with_id.groupBy(path_col, block_col).agg(
+        F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    earlier = Window.partitionBy(path_col).orderBy(block_col).rowsBetween(
+        Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("__before", F.coalesce(F.sum("__n").over(earlier), F.lit(0)))
+    numbered = with_id.join(blocks, [path_col, block_col])
+    line_no = F.col("__before") + F.col("__id") - F.col("__first") + 1
+    return numbered.select(path_col, line_no.cast("int").alias("LineNo"),
+                           F.col(text_col).alias("Line"))
+
+
+def text_lines(reader, folder: str, file_glob: str | None = None) -> DataFrame:
+    """(path, block, value) rows of every text file under ``folder``.
+
+    Lines end at LF only; a CR before it stays part of the line, as the file
+    holds it. The line reader drops a UTF-8 byte-order mark at the start of a
+    file, which header parsing would drop anyway.
+    """
+    reader = (reader.format("text").option("lineSep", "\n")
+              .option("recursiveFileLookup", "true"))
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    return reader.load(folder).select(F.col("_metadata.file_path").alias("path"),
+                                      F.col("_metadata.file_block_start").alias("block"),
+                                      "value")
+
+
+def upload_lines(numbered: DataFrame, id_pattern: str = r"([0-9]+)\.csv$") -> DataFrame:
+    """(UploadId, LineNo, Line) with the upload id taken from the file name."""
+    upload_id = F.regexp_extract(F.col("path"), id_pattern, 1).cast("bigint")
+    return numbered.select(upload_id.alias("UploadId"), "LineNo", "Line")
+
+
+def read_upload_folder(spark: SparkSession, folder: str,
+                       id_pattern: str = r"([0-9]+)\.csv$") -> DataFrame:
+    """Every uploaded file under ``folder`` as (UploadId, LineNo, Line) rows, in parallel."""
+    return upload_lines(number_lines(text_lines(spark.read, folder)), id_pattern)

@@ -2,19 +2,27 @@
 
 The file source remembers in its checkpoint which files it has read, so each
 file is read once however often the job is stopped and restarted, and a
-re-uploaded file (a new file) is read again under its own id. Each file is
-read whole and split into numbered lines, so its header travels with its
-lines and no join is needed. Typed rows, malformed ones flagged with their
-file and line number, are appended through the exactly-once file sink.
+re-uploaded file (a new file) is read again under its own id. A micro-batch
+always holds whole files; its lines are read in parallel, numbered per file
+(see ``sources.uploads.number_lines``) and parsed with their file's header.
+Each batch's typed rows, malformed ones flagged with their file and line
+number, are written to their own folder ``batch=<id>`` of the output table,
+replacing it if a restart replays the batch, so the table never holds a row
+twice.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradewise.sources.uploads import file_lines, parse_upload_lines
+from gradewise.sources.uploads import (
+    attach_headers,
+    number_lines,
+    parse_upload_lines,
+    text_lines,
+    upload_lines,
+)
 from gradewise.streaming.student_streams import MAX_FILES_PER_BATCH
 
 # The upload id is the number in the file name, e.g. ``2000000000005.csv``.
@@ -23,22 +31,26 @@ FILE_ID_PATTERN = r"([0-9]+)\.csv$"
 
 def upload_file_stream(spark: SparkSession, landing: str, file_glob: str | None = None
                        ) -> DataFrame:
-    """(path, value): every new file under ``landing``, read whole, subfolders included."""
-    reader = (spark.readStream.format("text").option("wholetext", "true")
-              .option("recursiveFileLookup", "true")
-              .option("maxFilesPerTrigger", MAX_FILES_PER_BATCH))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.load(landing).select(F.col("_metadata.file_path").alias("path"), "value")
+    """(path, block, value): the lines of every new file under ``landing``."""
+    reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    return text_lines(reader, landing, file_glob)
 
 
 def start_upload_ingest(files: DataFrame, output: str, checkpoint: str,
                         id_pattern: str = FILE_ID_PATTERN, available_now: bool = True,
                         interval: str = "1 minute") -> StreamingQuery:
-    """Parse every new file into typed rows and append them to the table at ``output``."""
-    rows = parse_upload_lines(file_lines(files, id_pattern=id_pattern))
-    writer = (rows.writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint))
+    """Parse every new file into typed rows and add them to the table at ``output``."""
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
+        lines = attach_headers(upload_lines(number_lines(batch), id_pattern))
+        parse_upload_lines(lines).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+
+    writer = files.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval)
-    return writer.start(output)
+    return writer.start()
+
+
+def read_ingested(spark: SparkSession, output: str) -> DataFrame:
+    """The ingested table: all batches' rows, without the batch folder column."""
+    return spark.read.parquet(output).drop("batch")

@@ -13,8 +13,8 @@ from gradewise.sources import csv as csv_io
 from gradewise.sources.models import StoredModel
 from gradewise.sources.uploads import (
     attach_headers,
-    file_lines,
     parse_upload_lines,
+    read_upload_folder,
     upload_quality,
 )
 
@@ -98,12 +98,22 @@ def test_upload_quality_counts(spark):
     assert (b["n_lines"], b["has_bom"], b["n_blank"], b["n_data"]) == (3, False, 1, 1)
 
 
-def test_whole_files_split_into_the_same_lines(spark):
-    body = "\n".join(FILE_A) + "\n"
-    files = spark.createDataFrame([("/landing/1.csv", body)], "path string, value string")
-    lines = file_lines(files).orderBy("LineNo").collect()
-    assert [r["Line"] for r in lines] == FILE_A
-    assert {r["UploadId"] for r in lines} == {1}
+def test_upload_folder_lines_are_numbered_per_file(spark, scratch):
+    files = {1: FILE_A, 2: FILE_B, 3: [f"{i},{i}" for i in range(5000)]}
+    for upload_id, lines in files.items():
+        with open(f"{scratch}/{upload_id}.csv", "w", encoding="utf-8", newline="") as fh:
+            fh.write("\n".join(lines) + "\n")
+    # Small blocks, so the long file is read in many pieces.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        got = read_upload_folder(spark, scratch).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    # The line reader drops a byte-order mark at the start of a file.
+    expected = {(u, i + 1, line.removeprefix("\ufeff")) for u, ls in files.items()
+                for i, line in enumerate(ls)}
+    assert {(r["UploadId"], r["LineNo"], r["Line"]) for r in got} == expected
+    assert len(got) == len(expected)
 
 
 def test_csv_round_trip_keeps_every_value(spark, scratch):

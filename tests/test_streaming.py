@@ -18,7 +18,11 @@ from gradewise.streaming.student_streams import (
     start_grade_distribution,
     start_missing_report,
 )
-from gradewise.streaming.upload_stream import start_upload_ingest, upload_file_stream
+from gradewise.streaming.upload_stream import (
+    read_ingested,
+    start_upload_ingest,
+    upload_file_stream,
+)
 from tests.helpers import bag
 
 SCHEMA = "RecordId bigint, SubmittedAt timestamp, FinalGrade int, Note string"
@@ -130,7 +134,7 @@ def test_upload_ingest_reads_each_file_once(spark, scratch):
             fh.write("\n".join(FILES[upload_id]) + "\n")
         start_upload_ingest(upload_file_stream(spark, landing), out, ckpt).awaitTermination()
     start_upload_ingest(upload_file_stream(spark, landing), out, ckpt).awaitTermination()
-    got = spark.read.parquet(out)
+    got = read_ingested(spark, out)
     lines = spark.createDataFrame(
         [(u, i + 1, line) for u, ls in FILES.items() for i, line in enumerate(ls)],
         "UploadId bigint, LineNo int, Line string")
