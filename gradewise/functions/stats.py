@@ -2,6 +2,8 @@
 
 With ANSI mode on, Spark's ``corr`` raises on a constant column. The guarded
 forms below return null instead, so one degenerate column never fails a job.
+Whether a column is constant is decided exactly, by comparing its minimum and
+maximum: a variance merged across partitions can be 1e-17 instead of 0.
 """
 
 from __future__ import annotations
@@ -30,17 +32,24 @@ def pearson(x: str | Column, y: str | Column) -> Column:
     both = xc.isNotNull() & yc.isNotNull()
     xm, ym = F.when(both, xc), F.when(both, yc)
     var_x, var_y = F.var_pop(xm), F.var_pop(ym)
-    return F.when((var_x > 0) & (var_y > 0),
+    return F.when(varies(xm) & varies(ym) & (var_x > 0) & (var_y > 0),
                   F.covar_pop(xm, ym) / F.sqrt(var_x * var_y))
 
 
+def varies(c: str | Column) -> Column:
+    """Aggregate: true when the non-null values are not all equal (and there are two)."""
+    x = _col(c)
+    return F.min(x) < F.max(x)
+
+
 def safe_std(c: str | Column) -> Column:
     """Sample standard deviation, with 1.0 where it is zero or undefined.
 
     Used as a divisor: a constant or single-row column then scales to zeros.
     """
-    s = F.stddev_samp(_col(c).cast("double"))
-    return F.when(s.isNull() | (s == 0), F.lit(1.0)).otherwise(s)
+    x = _col(c).cast("double")
+    s = F.stddev_samp(x)
+    return F.when(s.isNull() | ~varies(x), F.lit(1.0)).otherwise(s)
 
 
 def population_std(c: str | Column) -> Column:

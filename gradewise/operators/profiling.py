@@ -25,6 +25,7 @@ from gradewise.functions.stats import (
     approx_quantiles,
     exact_quantile,
     pearson,
+    varies,
 )
 from gradewise.operators.cleaning import FenceStep, numeric_columns
 
@@ -100,13 +101,12 @@ def target_correlations(df: DataFrame, label: str, features: Sequence[str],
     """
     aggs = [F.count(F.lit(1)).cast("bigint").alias("n")]
     for i, f in enumerate(features):
-        aggs += [F.stddev_samp(F.col(f).cast("double")).alias(f"s{i}"),
-                 pearson(f, label).alias(f"r{i}")]
+        aggs += [varies(f).alias(f"v{i}"), pearson(f, label).alias(f"r{i}")]
     agg = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     structs = []
     for i, f in enumerate(features):
-        s = F.col(f"s{i}")
-        corr = F.when(s.isNull() | (s == 0), F.lit(0.0)).otherwise(F.col(f"r{i}"))
+        spread = F.coalesce(F.col(f"v{i}"), F.lit(False))
+        corr = F.when(~spread, F.lit(0.0)).otherwise(F.col(f"r{i}"))
         structs.append(F.struct(F.lit(i + 1).alias("position"), F.lit(f).alias("feature"),
                                 corr.alias("corr")))
     out = agg.select(*by, "n", F.inline(F.array(*structs)))

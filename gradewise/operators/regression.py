@@ -39,6 +39,8 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from gradewise.functions.stats import varies
+
 TWO_32 = float(2 ** 32)
 
 
@@ -237,7 +239,7 @@ def regression_metrics(df: DataFrame, label: str, prediction: str = "prediction"
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
     mse = F.avg((y - p) * (y - p))
     return df.agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.sqrt(mse).alias("rmse"),
-                  F.when(F.var_pop(y) > 0, F.lit(1.0) - mse / F.var_pop(y)).alias("r2"))
+                  F.when(varies(y), F.lit(1.0) - mse / F.var_pop(y)).alias("r2"))
 
 
 def assemble_features(df: DataFrame, features: Sequence[str], label: str,

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradewise.functions.stats import varies
 from gradewise.operators import regression as reg
 from gradewise.operators.scoring import raw_score, score_records, standardise_inputs
 from gradewise.plans.preparation import Preparation
@@ -220,4 +221,4 @@ def model_drift_by_term(spark: SparkSession, data_dir: str, version: str = SCORI
     mse = F.avg(err * err)
     return t.groupBy("Term").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.sqrt(mse).alias("rmse"),
-        F.when(F.var_pop(y) > 0, F.lit(1.0) - mse / F.var_pop(y)).alias("r2"))
+        F.when(varies(y), F.lit(1.0) - mse / F.var_pop(y)).alias("r2"))

@@ -175,3 +175,14 @@ def test_fixed_point_fences_equal_stepwise(spark, seed, relative_error):
     stepwise = cleaning.fit_stepwise(df, list("abcd"), relative_error=relative_error)
     assert [(s.q1, s.q3, s.n_before) for s in fixed] == \
         [(s.q1, s.q3, s.n_before) for s in stepwise]
+
+
+def test_constant_column_split_over_partitions_counts_as_constant(spark):
+    # A variance merged across partitions can be 1e-17 instead of 0; constancy is exact.
+    rows = [(g, 1, 0.1 * (i % 7), (i * 37) % 4) for g in range(3) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g int, flag int, x double, y int").repartition(29)
+    corrs = profiling.target_correlations(df, "y", ["flag", "x"], by=["g"]).collect()
+    assert {r["corr"] for r in corrs if r["feature"] == "flag"} == {0.0}
+    z, scaler = cleaning.zscore(df, ["flag"])
+    assert scaler[0].std == 1.0 and {r["flag_z"] for r in z.collect()} == {0.0}
+    assert df.agg(pearson("flag", "y")).first()[0] is None
