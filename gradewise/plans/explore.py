@@ -57,10 +57,6 @@ def grade_box_fliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.box_fliers(counts, charts.box_stats(counts, LABEL), LABEL)
 
 
-CHART_SCHEMA = ("figure int, chart string, series string, item string, x double, y double, "
-                "value double")
-
-
 def explore_grade_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data of all ten figures as one long table.
 

@@ -14,7 +14,8 @@ Plan shape, chosen for very large inputs:
   narrow, checkpointed projection: key plus measures. Each fitting pass reads
   a few numeric columns instead of raw rows with long notes, and the
   checkpoint cuts the lineage, so a lost executor recomputes nothing upstream.
-  The orientation is decided in the same pass as the first fence.
+  The orientation is decided in the same pass as the first fence, or, for
+  jobs that need no fences, from the anchor and label columns alone.
 * The fitted values are literals, so the full-width trimmed table is one scan,
   one filter and one shuffle, however many steps the trimming had.
 """
@@ -144,17 +145,28 @@ class Preparation:
 
     @cached_property
     def _fit(self) -> tuple[Orientation, list[FenceStep], int]:
-        first = [F.count(F.lit(1)).alias("__rows"),
-                 pearson(self.anchor, self.label).alias("__r")]
+        known = self.__dict__.get("orientation")
+        first = [] if known else [F.count(F.lit(1)).alias("__rows"),
+                                  pearson(self.anchor, self.label).alias("__r")]
         steps, extra, n_after = fit_with(self.work, self.trim_columns, self.k,
                                          self.relative_error, self.skip_zero_iqr, first)
-        r = extra["__r"]
-        orientation = Orientation(int(extra["__rows"]), r, r is not None and r < self.threshold)
-        return orientation, steps, n_after
+        if known is None:
+            r = extra["__r"]
+            known = Orientation(int(extra["__rows"]), r, r is not None and r < self.threshold)
+            self.__dict__["orientation"] = known
+        return known, steps, n_after
 
-    @property
+    @cached_property
     def orientation(self) -> Orientation:
-        return self._fit[0]
+        """The label decision over C. Decided in the first fence pass when the fences
+        are fitted anyway; otherwise from the anchor and label columns alone."""
+        if "_fit" in self.__dict__:
+            return self._fit[0]
+        pairs = self.complete([self.anchor, self.label])
+        row = pairs.agg(F.count(F.lit(1)).alias("n"),
+                        pearson(self.anchor, self.label).alias("r")).first()
+        r = row["r"]
+        return Orientation(int(row["n"]), r, r is not None and r < self.threshold)
 
     @property
     def flipped(self) -> bool:
@@ -179,7 +191,8 @@ class Preparation:
 
     def orientation_after(self) -> float | None:
         """The anchor-label correlation over O, recomputed after the decision."""
-        return self._orient(self.work).agg(pearson(self.anchor, self.label)).first()[0]
+        pairs = self._orient(self.complete([self.anchor, self.label]))
+        return pairs.agg(pearson(self.anchor, self.label)).first()[0]
 
     def stage_counts(self) -> list[tuple[str, int]]:
         """Rows left after each stage: raw, distinct, complete, oriented, trimmed.

@@ -137,14 +137,15 @@ def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch quartiles and median of every numeric column of the complete rows."""
     prep = prepare(spark, data_dir)
-    return profiling.quantile_table(prep.work, prep.measures, [0.25, 0.5, 0.75],
-                                    relative_error=1e-4)
+    return profiling.quantile_table(prep.complete(prep.measures), prep.measures,
+                                    [0.25, 0.5, 0.75], relative_error=1e-4)
 
 
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fences of every trimmed measure, all on the oriented rows at once."""
     prep = prepare(spark, data_dir)
-    return profiling.iqr_fences(prep.work, prep.trim_columns)
+    return profiling.iqr_fences(prep.complete(prep.trim_columns).checkpoint(eager=True),
+                                prep.trim_columns)
 
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,8 +232,8 @@ def select_grade_features(spark: SparkSession, data_dir: str, threshold: float =
 def grade_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures ranked by correlation with the grade after cleaning and orientation, untrimmed."""
     prep = prepare(spark, data_dir)
-    oriented = cleaning.orient(prep.work, LABEL, prep.flipped, GRADE_LOW, GRADE_HIGH)
-    corrs = profiling.target_correlations(oriented, LABEL, prep.trim_columns)
+    corrs = profiling.target_correlations(prep.oriented(prep.trim_columns), LABEL,
+                                          prep.trim_columns)
     return profiling.rank_features(corrs)
 
 
