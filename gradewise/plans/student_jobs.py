@@ -347,3 +347,32 @@ def grade_correlations_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
     t = prep.trimmed(["Term", *prep.trim_columns])
     return profiling.target_correlations(t, LABEL, prep.trim_columns, by=["Term"]).select(
         "Term", "feature", "n", "corr")
+
+
+# Fields a correction may change, compared between a result's first and latest version.
+CORRECTED_FIELDS = ("ExamScore", "Attendance", "FinalGrade")
+
+
+def correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school and term: results sent more than once with different values, and how
+    many corrections changed each field.
+
+    Copies collapse first; each RecordId's first and latest versions come from one
+    ``min_by``/``max_by`` aggregate combined map-side. Fields compare null-safely
+    (NaN equals NaN). School and term are the latest version's.
+    """
+    d = prepare(spark, data_dir).distinct(
+        ["SchoolId", "Term", *CORRECTED_FIELDS])
+    fields = F.struct(*[F.col(c) for c in ("SchoolId", "Term", *CORRECTED_FIELDS)])
+    per_record = d.groupBy("RecordId").agg(
+        F.count(F.lit(1)).alias("versions"),
+        F.min_by(fields, F.col("SubmittedAt")).alias("first"),
+        F.max_by(fields, F.col("SubmittedAt")).alias("last"))
+    corrected = per_record.where(F.col("versions") > 1)
+    changed = {c: ~F.col(f"first.{c}").eqNullSafe(F.col(f"last.{c}")) for c in CORRECTED_FIELDS}
+    return corrected.groupBy(F.col("last.SchoolId").alias("SchoolId"),
+                             F.col("last.Term").alias("Term")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_corrected"),
+        F.sum(F.col("versions") - 1).cast("bigint").alias("n_corrections"),
+        *[F.count_if(changed[c]).cast("bigint").alias(f"n_{c}_changed")
+          for c in CORRECTED_FIELDS])

@@ -242,3 +242,16 @@ CURRENT_RECORDS_SQL = (
 GRADE_CORRELATIONS_BY_TERM_SQL = (
     f"{TRIMMED_PREFIX},\nq AS ({_target_corr_rows('t', 'Term')})\n"
     "SELECT Term, feature, n, corr FROM q WHERE corr IS NOT NULL")
+
+CORRECTION_REPORT_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM student_performance),\n"
+    "r AS (SELECT RecordId, count(*) AS versions, "
+    "arg_min(struct_pack(SchoolId, Term, ExamScore, Attendance, FinalGrade), SubmittedAt) AS f, "
+    "arg_max(struct_pack(SchoolId, Term, ExamScore, Attendance, FinalGrade), SubmittedAt) AS l "
+    "FROM d GROUP BY RecordId HAVING count(*) > 1)\n"
+    "SELECT l.SchoolId AS SchoolId, l.Term AS Term, CAST(count(*) AS BIGINT) AS n_corrected, "
+    "CAST(sum(versions - 1) AS BIGINT) AS n_corrections, "
+    "CAST(count_if(f.ExamScore IS DISTINCT FROM l.ExamScore) AS BIGINT) AS n_ExamScore_changed, "
+    "CAST(count_if(f.Attendance IS DISTINCT FROM l.Attendance) AS BIGINT) AS n_Attendance_changed, "
+    "CAST(count_if(f.FinalGrade IS DISTINCT FROM l.FinalGrade) AS BIGINT) AS n_FinalGrade_changed "
+    "FROM r GROUP BY l.SchoolId, l.Term")
