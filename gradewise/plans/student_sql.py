@@ -255,3 +255,10 @@ CORRECTION_REPORT_SQL = (
     "CAST(count_if(f.Attendance IS DISTINCT FROM l.Attendance) AS BIGINT) AS n_Attendance_changed, "
     "CAST(count_if(f.FinalGrade IS DISTINCT FROM l.FinalGrade) AS BIGINT) AS n_FinalGrade_changed "
     "FROM r GROUP BY l.SchoolId, l.Term")
+
+NUMERIC_COLUMNS_SQL = (
+    "WITH s AS (SELECT column_name, column_type, row_number() OVER () AS ordinal "
+    "FROM (DESCRIBE student_performance))\n"
+    "SELECT CAST(row_number() OVER (ORDER BY ordinal) AS INTEGER) AS position, "
+    "column_name AS column, CASE column_type WHEN 'INTEGER' THEN 'int' ELSE 'double' END AS type, "
+    "column_name <> 'FinalGrade' AS trimmed FROM s WHERE column_type IN ('INTEGER', 'DOUBLE')")

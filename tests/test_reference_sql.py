@@ -22,6 +22,7 @@ from tests.helpers import assert_same, duck
 CASES = [
     (student_jobs.missing_report, student_sql.MISSING_REPORT_SQL),
     (student_jobs.duplicate_report, student_sql.DUPLICATE_REPORT_SQL),
+    (student_jobs.numeric_columns, student_sql.NUMERIC_COLUMNS_SQL),
     (student_jobs.exam_grade_correlation, student_sql.EXAM_GRADE_CORRELATION_SQL),
     (student_jobs.dedupe_records, student_sql.DISTINCT_ROWS_SQL),
     (student_jobs.drop_incomplete_records, student_sql.COMPLETE_ROWS_SQL),
