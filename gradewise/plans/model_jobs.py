@@ -72,7 +72,7 @@ def train_grade_models(spark: SparkSession, data_dir: str, output: str | None =
                        ) -> DataFrame:
     """Fit ten seeded ridge runs; write the model table, the per-run evaluation,
     the coefficient summary and the intercept summary; return the evaluation."""
-    out = output or stable_path(spark, "grade_model_runs")
+    out = output or stable_path(spark, "grade_model_runs", data_dir)
     training = fit_runs(spark, data_dir)
     models = training.model_table(spark)
     save_models(models, f"{out}/models")
@@ -86,7 +86,7 @@ def train_grade_models(spark: SparkSession, data_dir: str, output: str | None =
 def write_grade_model_table(spark: SparkSession, data_dir: str, output: str | None = None
                             ) -> DataFrame:
     """Fit the ten runs and store the model table partitioned by run; return it read back."""
-    path = output or stable_path(spark, "grade_model_table")
+    path = output or stable_path(spark, "grade_model_table", data_dir)
     save_models(fit_runs(spark, data_dir).model_table(spark), path)
     return load_models(spark, path).select(*reg.MODEL_SCHEMA.fieldNames())
 

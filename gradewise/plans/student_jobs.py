@@ -271,7 +271,7 @@ def export_clean_csv(spark: SparkSession, data_dir: str, output: str | None = No
                      ) -> DataFrame:
     """Write T as a CSV folder (replacing earlier output) and read it back with T's schema."""
     t = prepare(spark, data_dir).trimmed()
-    path = output or stable_path(spark, "student_clean_csv")
+    path = output or stable_path(spark, "student_clean_csv", data_dir)
     csv_io.write_csv(t, path)
     return csv_io.read_csv(spark, path, t.schema)
 
@@ -289,7 +289,7 @@ def prepare_student_data(spark: SparkSession, data_dir: str, output: str | None
     independent writes then run as concurrent Spark jobs. Returns Z read back
     from its CSV folder.
     """
-    out = output or stable_path(spark, "student_preparation")
+    out = output or stable_path(spark, "student_preparation", data_dir)
     prep = prepare(spark, data_dir)
     raw = prep.raw
     o = prep.orientation

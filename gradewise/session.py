@@ -7,6 +7,7 @@ read from the running session; this module never invents one.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -58,9 +59,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def stable_path(spark: SparkSession, name: str) -> str:
-    """A path below the shared folder that stays the same within the session.
+def stable_path(spark: SparkSession, name: str, source: str | None = None) -> str:
+    """A path below the shared folder that stays the same within the session
+    (and, with ``source``, for that input folder).
 
     Used where running a job twice must replace, not add to, its output.
     """
-    return f"{shared_dir(spark)}/{name}"
+    if source is None:
+        return f"{shared_dir(spark)}/{name}"
+    digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{shared_dir(spark)}/{name}-{digest}"
