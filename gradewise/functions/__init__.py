@@ -2,11 +2,13 @@
 
 from gradewise.functions.stats import (
     approx_quantiles,
+    conditional_exact_quantile,
     exact_quantile,
     interpolated_quantiles,
     pearson,
     population_std,
     safe_std,
+    varies,
 )
 from gradewise.functions.text import (
     NUMBER_PATTERN,
@@ -20,6 +22,7 @@ __all__ = [
     "NUMBER_PATTERN",
     "approx_quantiles",
     "clip",
+    "conditional_exact_quantile",
     "exact_quantile",
     "interpolated_quantiles",
     "is_blank",
@@ -30,4 +33,5 @@ __all__ = [
     "round_half_up",
     "safe_std",
     "strip_space",
+    "varies",
 ]
