@@ -208,9 +208,24 @@ def fit_sequential_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5,
     return fit_with(df, columns, k, relative_error, skip_zero_iqr)[0]
 
 
+def fence_pass(columns: Sequence[str], guesses: Sequence[FenceStep | None],
+               relative_error: float = 0.0) -> list[Column]:
+    """Aggregates of one fitting pass: for each step, the rows inside the guessed fences
+    of the earlier steps and their quartiles; and the rows inside all guessed fences."""
+    aggs, prefix = [], "true"
+    for j, c in enumerate(columns):
+        q1, q3 = quartile_exprs(c, relative_error, prefix)
+        aggs += [F.count_if(F.expr(prefix)).alias(f"__n{j}"), q1.alias(f"__a{j}"),
+                 q3.alias(f"__b{j}")]
+        if guesses[j] is not None:
+            prefix = f"{prefix} AND {guesses[j].sql()}"
+    aggs.append(F.count_if(F.expr(prefix)).alias("__after"))
+    return aggs
+
+
 def fit_with(df: DataFrame, columns: Sequence[str], k: float = 1.5,
              relative_error: float = 0.0, skip_zero_iqr: bool = False,
-             first_pass: Sequence[Column] = ()):
+             first_pass: Sequence[Column] = (), first_row=None):
     """Sequential fences by fixed-point passes: (steps, first-pass row, surviving rows).
 
     Step j's fences depend on the rows left by steps 1..j-1, which would take
@@ -222,21 +237,20 @@ def fit_with(df: DataFrame, columns: Sequence[str], k: float = 1.5,
     quartiles barely move under trimming converge in two or three passes;
     the worst case is one pass per column plus one. Aggregates in
     ``first_pass`` (over the unfiltered input) ride along with the first pass.
+    ``first_row`` may carry the first pass's results, computed while the
+    input was materialised (``fence_pass`` with no guesses, plus
+    ``first_pass``), which saves that pass.
     """
     guesses: list[FenceStep | None] = [None] * len(columns)
     extra = None
     while True:
-        aggs, prefix = [], "true"
-        for j, c in enumerate(columns):
-            q1, q3 = quartile_exprs(c, relative_error, prefix)
-            aggs += [F.count_if(F.expr(prefix)).alias(f"__n{j}"), q1.alias(f"__a{j}"),
-                     q3.alias(f"__b{j}")]
-            if guesses[j] is not None:
-                prefix = f"{prefix} AND {guesses[j].sql()}"
-        aggs.append(F.count_if(F.expr(prefix)).alias("__after"))
-        if extra is None:
-            aggs += list(first_pass)
-        row = df.agg(*aggs).first()
+        if extra is None and first_row is not None:
+            row = first_row
+        else:
+            aggs = fence_pass(columns, guesses, relative_error)
+            if extra is None:
+                aggs += list(first_pass)
+            row = df.agg(*aggs).first()
         if extra is None:
             extra = row
         steps = []

@@ -14,8 +14,9 @@ Plan shape, chosen for very large inputs:
   narrow, checkpointed projection: key plus measures. Each fitting pass reads
   a few numeric columns instead of raw rows with long notes, and the
   checkpoint cuts the lineage, so a lost executor recomputes nothing upstream.
-  The orientation is decided in the same pass as the first fence, or, for
-  jobs that need no fences, from the anchor and label columns alone.
+  The first pass (all fences on all rows, the orientation, the row count) is
+  observed while the checkpoint is written, so it costs no extra scan; jobs
+  that need no fences decide the orientation from two columns alone.
 * The fitted values are literals, so the full-width trimmed table is one scan,
   one filter and one shuffle, however many steps the trimming had.
 """
@@ -25,7 +26,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from gradewise.functions.stats import pearson
@@ -37,6 +38,7 @@ from gradewise.operators.cleaning import (
     apply_scaler,
     complete_predicate,
     drop_duplicates,
+    fence_pass,
     fence_predicate,
     fit_scaler,
     fit_with,
@@ -134,22 +136,32 @@ class Preparation:
 
     # ---- fitted values --------------------------------------------------------------
 
-    @cached_property
-    def work(self) -> DataFrame:
-        """Checkpointed narrow projection of C: key and numeric columns.
+    def _first_pass(self) -> list:
+        return [F.count(F.lit(1)).alias("__rows"), pearson(self.anchor, self.label).alias("__r")]
 
-        The checkpoint goes to the session's shared checkpoint folder.
-        """
+    @cached_property
+    def _materialised(self):
+        """The narrow projection of C, checkpointed to the session's shared folder,
+        with the first fitting pass observed while it is written."""
         shared_dir(self.raw.sparkSession)
-        return self.complete(self.measures).checkpoint(eager=True)
+        observed = Observation()
+        aggs = fence_pass(self.trim_columns, [None] * len(self.trim_columns),
+                          self.relative_error) + self._first_pass()
+        work = self.complete(self.measures).observe(observed, *aggs).checkpoint(eager=True)
+        return work, Row(**observed.get)
+
+    @property
+    def work(self) -> DataFrame:
+        """Checkpointed narrow projection of C: key and numeric columns."""
+        return self._materialised[0]
 
     @cached_property
     def _fit(self) -> tuple[Orientation, list[FenceStep], int]:
         known = self.__dict__.get("orientation")
-        first = [] if known else [F.count(F.lit(1)).alias("__rows"),
-                                  pearson(self.anchor, self.label).alias("__r")]
-        steps, extra, n_after = fit_with(self.work, self.trim_columns, self.k,
-                                         self.relative_error, self.skip_zero_iqr, first)
+        work, first_row = self._materialised
+        steps, extra, n_after = fit_with(work, self.trim_columns, self.k,
+                                         self.relative_error, self.skip_zero_iqr,
+                                         self._first_pass(), first_row)
         if known is None:
             r = extra["__r"]
             known = Orientation(int(extra["__rows"]), r, r is not None and r < self.threshold)
