@@ -7,6 +7,7 @@ statistics grouped by (run, side); see ``operators.regression``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -75,11 +76,17 @@ def train_grade_models(spark: SparkSession, data_dir: str, output: str | None =
     out = output or stable_path(spark, "grade_model_runs", data_dir)
     training = fit_runs(spark, data_dir)
     models = training.model_table(spark)
-    save_models(models, f"{out}/models")
-    csv_io.write_report(training.metrics(spark), f"{out}/evaluation", ["run"])
-    stored = load_models(spark, f"{out}/models")
-    csv_io.write_report(reg.coefficient_summary(stored), f"{out}/coefficients", ["position"])
-    csv_io.write_report(reg.intercept_summary(stored), f"{out}/intercept")
+    writes = [
+        (save_models, models, f"{out}/models"),
+        (csv_io.write_report, training.metrics(spark), f"{out}/evaluation", ["run"]),
+        (csv_io.write_report, reg.coefficient_summary(models), f"{out}/coefficients",
+         ["position"]),
+        (csv_io.write_report, reg.intercept_summary(models), f"{out}/intercept"),
+    ]
+    # The four outputs are independent small jobs; run them concurrently.
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for job in [pool.submit(w[0], *w[1:]) for w in writes]:
+            job.result()
     return csv_io.read_csv(spark, f"{out}/evaluation", reg.RUN_METRICS_SCHEMA)
 
 
