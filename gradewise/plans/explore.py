@@ -52,8 +52,12 @@ def grade_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def grade_box_fliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values beyond the box whiskers, per attribute and grade band, with multiplicity."""
-    counts = _box_counts(spark, data_dir)
+    """Values beyond the box whiskers, per attribute and grade band, with multiplicity.
+
+    The value counts feed both the whiskers and the fliers, so they are
+    checkpointed once (one row per distinct value).
+    """
+    counts = _box_counts(spark, data_dir).checkpoint(eager=True)
     return charts.box_fliers(counts, charts.box_stats(counts, LABEL), LABEL)
 
 
@@ -71,9 +75,10 @@ def explore_grade_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     specs = [charts.bin_spec(p) for p in profiles]
     figure_of = {c: i for i, c in enumerate(HISTOGRAM_COLUMNS, start=1)}
     # One shuffle of value counts per (grade, column) feeds histograms, densities,
-    # grade bars and box plots; Spark reuses it across the branches of the union.
+    # grade bars and box plots. It is checkpointed (one row per distinct value),
+    # so the branches of the union read it instead of counting the rows again.
     drawn = list(dict.fromkeys([*HISTOGRAM_COLUMNS, *BOX_COLUMNS]))
-    by_grade = charts.value_counts(t, drawn, by=[LABEL])
+    by_grade = charts.value_counts(t, drawn, by=[LABEL]).checkpoint(eager=True)
     counts = by_grade.groupBy("column", "value").agg(F.sum("count").alias("count"))
 
     def fig(col: str, mapping: dict) -> F.Column:
