@@ -202,9 +202,11 @@ class Preparation:
         return fit_scaler(self.trimmed_measures(), self.numeric_after)
 
     def orientation_after(self) -> float | None:
-        """The anchor-label correlation over O, recomputed after the decision."""
-        pairs = self._orient(self.complete([self.anchor, self.label]))
-        return pairs.agg(pearson(self.anchor, self.label)).first()[0]
+        """The anchor-label correlation over O, recomputed after the decision
+        (from the narrow checkpoint when it exists, else from two columns)."""
+        source = (self.work if "_materialised" in self.__dict__
+                  else self.complete([self.anchor, self.label]))
+        return self._orient(source).agg(pearson(self.anchor, self.label)).first()[0]
 
     def stage_counts(self) -> list[tuple[str, int]]:
         """Rows left after each stage: raw, distinct, complete, oriented, trimmed.
