@@ -174,11 +174,15 @@ class Preparation:
         are fitted anyway; otherwise from the anchor and label columns alone."""
         if "_fit" in self.__dict__:
             return self._fit[0]
-        pairs = self.complete([self.anchor, self.label])
-        row = pairs.agg(F.count(F.lit(1)).alias("n"),
-                        pearson(self.anchor, self.label).alias("r")).first()
-        r = row["r"]
-        return Orientation(int(row["n"]), r, r is not None and r < self.threshold)
+        if "_materialised" in self.__dict__:
+            first = self._materialised[1]
+            n, r = int(first["__rows"]), first["__r"]
+        else:
+            pairs = self.complete([self.anchor, self.label])
+            row = pairs.agg(F.count(F.lit(1)).alias("n"),
+                            pearson(self.anchor, self.label).alias("r")).first()
+            n, r = int(row["n"]), row["r"]
+        return Orientation(n, r, r is not None and r < self.threshold)
 
     @property
     def flipped(self) -> bool:
