@@ -43,3 +43,4 @@ def parse_number(c: str | Column, finite: bool = True, chars: str = SPACE_CHARS)
     if finite:
         value = F.when(F.abs(value) < F.lit(float("inf")), value)
     return value
+

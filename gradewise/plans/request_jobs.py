@@ -12,6 +12,7 @@ from gradewise.operators.scoring import (
     score_requests,
     validate_inputs,
 )
+from gradewise.functions.dates import utc_date
 from gradewise.plans.model_jobs import scoring_model
 from gradewise.sources.tables import (
     MODEL_INPUTS,
@@ -81,3 +82,29 @@ def request_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(score).alias("max_score"),
         F.count_if(raw < 0).cast("bigint").alias("n_clipped_low"),
         F.count_if(raw > 3).cast("bigint").alias("n_clipped_high"))
+
+
+def upload_school_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school and calendar month (UTC) of upload: files, lines, blank and repeated-header
+    lines, data lines, malformed lines and their share, to find schools whose exports
+    need fixing. Built on the per-file report, so the second aggregate sees one row
+    per file."""
+    files = upload_quality(_upload_lines(spark, data_dir))
+    month = F.trunc(utc_date("UploadedAt"), "month").alias("month")
+    out = files.groupBy("SchoolId", month).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_files"),
+        *[F.sum(c).cast("bigint").alias(c) for c in
+          ("n_lines", "n_blank", "n_header_repeats", "n_data", "n_malformed")])
+    return out.withColumn("malformed_share",
+                          F.try_divide(F.col("n_malformed").cast("double"), F.col("n_data")))
+
+
+def score_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and UTC day of receipt: distinct requests, valid ones and their share,
+    to watch the scoring service's load and input quality."""
+    checked = validate_inputs(distinct_requests(spark, data_dir), MODEL_INPUTS,
+                              keep=["Channel", "ReceivedAt"])
+    return checked.groupBy("Channel", utc_date("ReceivedAt").alias("day")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"),
+        F.count_if("is_valid").cast("bigint").alias("n_valid"),
+        (F.count_if("is_valid") / F.count(F.lit(1))).alias("valid_share"))

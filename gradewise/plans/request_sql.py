@@ -102,3 +102,23 @@ REQUEST_SCORE_SUMMARY_SQL = (
     "min(score) AS min_score, max(score) AS max_score, "
     "CAST(count_if(raw < 0) AS BIGINT) AS n_clipped_low, CAST(count_if(raw > 3) AS BIGINT) AS n_clipped_high "
     "FROM c GROUP BY Channel")
+
+
+def _utc_date(ts: str) -> str:
+    return f"(DATE '1970-01-01' + CAST(floor(epoch_us({ts}) / 86400000000) AS INTEGER))"
+
+
+UPLOAD_SCHOOL_QUALITY_SQL = (
+    f"WITH q AS ({UPLOAD_QUALITY_SQL})\n"
+    f"SELECT SchoolId, CAST(date_trunc('month', {_utc_date('UploadedAt')}) AS DATE) AS month, "
+    "CAST(count(*) AS BIGINT) AS n_files, CAST(sum(n_lines) AS BIGINT) AS n_lines, "
+    "CAST(sum(n_blank) AS BIGINT) AS n_blank, CAST(sum(n_header_repeats) AS BIGINT) AS n_header_repeats, "
+    "CAST(sum(n_data) AS BIGINT) AS n_data, CAST(sum(n_malformed) AS BIGINT) AS n_malformed, "
+    "CASE WHEN sum(n_data) = 0 THEN NULL ELSE sum(n_malformed) / sum(n_data) END AS malformed_share "
+    "FROM q GROUP BY ALL")
+
+SCORE_REQUEST_VOLUME_SQL = (
+    f"WITH {REQUESTS_CTE},\n"
+    f"s AS (SELECT Channel, {_utc_date('ReceivedAt')} AS day, ({_N_INVALID}) = 0 AS is_valid FROM p)\n"
+    "SELECT Channel, day, CAST(count(*) AS BIGINT) AS n, CAST(count_if(is_valid) AS BIGINT) AS n_valid, "
+    "count_if(is_valid) / count(*) AS valid_share FROM s GROUP BY Channel, day")

@@ -72,6 +72,8 @@ CASES = [
     (request_jobs.score_grade_requests, request_sql.SCORE_REQUESTS_SQL),
     (request_jobs.ingest_performance_uploads, request_sql.INGEST_UPLOADS_SQL),
     (request_jobs.upload_quality_report, request_sql.UPLOAD_QUALITY_SQL),
+    (request_jobs.upload_school_quality, request_sql.UPLOAD_SCHOOL_QUALITY_SQL),
+    (request_jobs.score_request_volume, request_sql.SCORE_REQUEST_VOLUME_SQL),
 ]
 
 # Jobs that write and read back, or run a stream; checked on one folder only.

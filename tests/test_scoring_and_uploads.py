@@ -7,6 +7,7 @@ import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradewise.operators.scoring import field_quality, score_requests, validate_inputs
 from gradewise.sources import csv as csv_io
@@ -142,3 +143,18 @@ def test_csv_reader_accepts_byte_order_mark(spark, scratch):
 def test_overflowing_values_are_invalid(spark, text):
     df = spark.createDataFrame([(text,)], "v string")
     assert validate_inputs(df, ["v"]).first()["is_valid"] is False
+
+
+def test_utc_date_ignores_session_time_zone(spark):
+    from gradewise.functions.dates import utc_date
+    df = spark.createDataFrame([(1,)], "x int").select(
+        F.timestamp_micros(F.lit(1_700_000_000_000_000 - 3_600_000_000)).alias("ts"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        west = df.select(utc_date("ts")).first()[0]
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        east = df.select(utc_date("ts")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert west == east == datetime.date(2023, 11, 14)
