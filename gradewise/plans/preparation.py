@@ -11,7 +11,8 @@ Plan shape, chosen for very large inputs:
   shuffle then carries only the columns a job reads. Columns the table
   promises are never null are not tested, so they need not be read either.
 * The fitting work (orientation, ten sequential fences, scaler) runs on one
-  narrow, checkpointed projection: key plus measures. Each fitting pass reads
+  narrow, checkpointed projection: key, measures and the school and term that
+  reports group by (so per-school and per-term reports read it too). Each fitting pass reads
   a few numeric columns instead of raw rows with long notes, and the
   checkpoint cuts the lineage, so a lost executor recomputes nothing upstream.
   The first pass (all fences on all rows, the orientation, the row count) is
@@ -51,6 +52,7 @@ from gradewise.sources.tables import (
     GRADE_LOW,
     LABEL,
     ORIGINAL_SUFFIX,
+    STUDENT_GROUPS,
     STUDENT_KEY,
     STUDENT_NEVER_NULL,
 )
@@ -70,7 +72,8 @@ class Preparation:
                  label: str = LABEL, anchor: str = ANCHOR, low: int = GRADE_LOW,
                  high: int = GRADE_HIGH, threshold: float = -0.5, k: float = 1.5,
                  relative_error: float = 0.0, trim_columns: Sequence[str] | None = None,
-                 skip_zero_iqr: bool = False, suffix: str = ORIGINAL_SUFFIX):
+                 skip_zero_iqr: bool = False, suffix: str = ORIGINAL_SUFFIX,
+                 group_columns: Sequence[str] = STUDENT_GROUPS):
         self.raw = raw
         self.key = list(key)
         self.never_null = list(never_null)
@@ -86,6 +89,8 @@ class Preparation:
         self.measures = numeric_columns(raw)
         self.trim_columns = (list(trim_columns) if trim_columns is not None
                              else [c for c in self.measures if c != label])
+        # Columns that reports group by travel with the measures in the checkpoint.
+        self.group_columns = [c for c in group_columns if c in raw.columns]
 
     # ---- frames ---------------------------------------------------------------------
 
@@ -114,13 +119,18 @@ class Preparation:
     def trimmed(self, columns: Sequence[str] | None = None) -> DataFrame:
         """T: O restricted to the rows that survive every fence.
 
-        With ``columns`` only those (plus key and labels) are read and shuffled.
+        With ``columns`` only those (plus key and labels) are returned: from the
+        narrow checkpoint when it holds them all, else read and shuffled again.
         """
+        narrow = set(self.key) | set(self.measures) | set(self.group_columns)
+        if columns is not None and self.key and set(columns) - {self.original} <= narrow:
+            return self.trimmed_measures()
         rows = self._complete().where(fence_predicate(self.steps))
         return self._orient(drop_duplicates(rows, self._projection(columns)))
 
     def trimmed_measures(self) -> DataFrame:
-        """T restricted to the key and the numeric columns, read from the checkpoint."""
+        """T restricted to the key, the numeric columns and the group columns, read from
+        the checkpoint."""
         return self._orient(self.work.where(fence_predicate(self.steps)))
 
     def zscored(self) -> DataFrame:
@@ -147,12 +157,13 @@ class Preparation:
         observed = Observation()
         aggs = fence_pass(self.trim_columns, [None] * len(self.trim_columns),
                           self.relative_error) + self._first_pass()
-        work = self.complete(self.measures).observe(observed, *aggs).checkpoint(eager=True)
+        narrow = self.complete([*self.measures, *self.group_columns])
+        work = narrow.observe(observed, *aggs).checkpoint(eager=True)
         return work, Row(**observed.get)
 
     @property
     def work(self) -> DataFrame:
-        """Checkpointed narrow projection of C: key and numeric columns."""
+        """Checkpointed narrow projection of C: key, numeric and group columns."""
         return self._materialised[0]
 
     @cached_property

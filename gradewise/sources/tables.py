@@ -17,6 +17,8 @@ MODEL_TABLE = "grade_models"
 # Rows equal in these columns are copies of one another (a table promise),
 # so distinct rows can be found by shuffling only the key.
 STUDENT_KEY = ("RecordId", "SubmittedAt")
+# Columns that per-group reports use, kept with the measures in narrow tables.
+STUDENT_GROUPS = ("SchoolId", "Term")
 # Columns the student table promises are never null.
 STUDENT_NEVER_NULL = ("RecordId", "SchoolId", "SubmittedAt", "TeacherNote", "Term")
 REQUEST_KEY = ("RequestId",)
