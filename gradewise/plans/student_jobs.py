@@ -330,11 +330,12 @@ def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A school corrects a result by sending its RecordId again later with
     changed values; analyses that count each result once should use the
-    latest version. Copies collapse first; then one ``max_by`` per RecordId,
-    combined map-side, so a record corrected many times is never gathered
-    into one task.
+    latest version. Rows equal in (RecordId, SubmittedAt) are copies, so one
+    ``max_by`` per RecordId over the raw rows gives the latest distinct row:
+    one shuffle, combined map-side, so a record sent or corrected many times
+    is never gathered into one task.
     """
-    d = prepare(spark, data_dir).distinct()
+    d = read_students(spark, data_dir)
     latest = d.groupBy("RecordId").agg(
         F.max_by(F.struct(*[F.col(c) for c in d.columns]), F.col("SubmittedAt")).alias("r"))
     return latest.select("r.*")
