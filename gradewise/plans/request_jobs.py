@@ -13,10 +13,10 @@ from gradewise.operators.scoring import (
     validate_inputs,
 )
 from gradewise.functions.dates import utc_date
+from gradewise.operators.cleaning import drop_duplicates
 from gradewise.plans.model_jobs import scoring_model
 from gradewise.sources.tables import (
     MODEL_INPUTS,
-    REQUEST_KEY,
     REQUEST_TABLE,
     UPLOAD_TABLE,
     read_table,
@@ -25,8 +25,9 @@ from gradewise.sources.uploads import attach_headers, parse_upload_lines, upload
 
 
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per request id; retries are identical copies (a table promise)."""
-    return read_table(spark, data_dir, REQUEST_TABLE).dropDuplicates(list(REQUEST_KEY))
+    """One row per request id. Retries are identical copies (a table promise), so
+    distinct rows are distinct requests; a hash aggregate combines them map-side."""
+    return drop_duplicates(read_table(spark, data_dir, REQUEST_TABLE))
 
 
 def validate_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
