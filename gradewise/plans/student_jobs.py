@@ -377,3 +377,35 @@ def correction_report(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum(F.col("versions") - 1).cast("bigint").alias("n_corrections"),
         *[F.count_if(changed[c]).cast("bigint").alias(f"n_{c}_changed")
           for c in CORRECTED_FIELDS])
+
+
+def term_index(term: str | F.Column) -> F.Column:
+    """Terms 'YYYY-S1' and 'YYYY-S2' as consecutive integers counted from 2000-S1."""
+    t = F.col(term) if isinstance(term, str) else term
+    return (F.substring(t, 1, 4).cast("int") - 2000) * 2 + F.substring(t, 7, 1).cast("int") - 1
+
+
+def student_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known student over the trimmed rows: results, first and latest term, mean
+    oriented grade, and the grade's least-squares trend per term (null when all of the
+    student's results fall in one term).
+
+    One aggregate of integer sums per student, combined map-side, so a student with
+    many results is never gathered into one task. The trend is the exact ratio of
+    integer sums, divided once, so it does not depend on summation order.
+    """
+    t = prepare(spark, data_dir).trimmed(["StudentId", "Term"]).where(
+        F.col("StudentId").isNotNull())
+    x, y = term_index("Term").cast("bigint"), F.col(LABEL).cast("bigint")
+    wide = "decimal(38,0)"
+    sums = t.groupBy("StudentId").agg(
+        F.count(F.lit(1)).cast("bigint").alias("n"), F.min("Term").alias("first_term"),
+        F.max("Term").alias("last_term"), F.avg(y).alias("mean_grade"),
+        F.sum(x).cast(wide).alias("sx"), F.sum(y).cast(wide).alias("sy"),
+        F.sum(x * x).cast(wide).alias("sxx"), F.sum(x * y).cast(wide).alias("sxy"))
+    n = F.col("n").cast(wide)
+    num = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    den = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    trend = F.when(den > 0, num.cast("double") / den.cast("double"))
+    return sums.select("StudentId", "n", "first_term", "last_term", "mean_grade",
+                       trend.alias("grade_trend"))

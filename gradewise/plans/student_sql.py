@@ -262,3 +262,15 @@ NUMERIC_COLUMNS_SQL = (
     "SELECT CAST(row_number() OVER (ORDER BY ordinal) AS INTEGER) AS position, "
     "column_name AS column, CASE column_type WHEN 'INTEGER' THEN 'int' ELSE 'double' END AS type, "
     "column_name <> 'FinalGrade' AS trimmed FROM s WHERE column_type IN ('INTEGER', 'DOUBLE')")
+
+STUDENT_PROGRESS_SQL = (
+    f"{TRIMMED_PREFIX},\n"
+    "p AS (SELECT StudentId, Term, CAST(FinalGrade AS HUGEINT) AS y, "
+    "CAST((CAST(substr(Term, 1, 4) AS INTEGER) - 2000) * 2 + CAST(substr(Term, 7, 1) AS INTEGER) - 1 "
+    "AS HUGEINT) AS x FROM t WHERE StudentId IS NOT NULL),\n"
+    "s AS (SELECT StudentId, count(*) AS n, min(Term) AS first_term, max(Term) AS last_term, "
+    "avg(y) AS mean_grade, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(x * y) AS sxy "
+    "FROM p GROUP BY StudentId)\n"
+    "SELECT StudentId, CAST(n AS BIGINT) AS n, first_term, last_term, mean_grade, "
+    "CASE WHEN n * sxx - sx * sx > 0 THEN CAST(n * sxy - sx * sy AS DOUBLE) / "
+    "CAST(n * sxx - sx * sx AS DOUBLE) END AS grade_trend FROM s")

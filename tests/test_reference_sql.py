@@ -51,6 +51,7 @@ CASES = [
     (student_jobs.preview_records, student_sql.PREVIEW_SQL),
     (student_jobs.current_records, student_sql.CURRENT_RECORDS_SQL),
     (student_jobs.correction_report, student_sql.CORRECTION_REPORT_SQL),
+    (student_jobs.student_progress, student_sql.STUDENT_PROGRESS_SQL),
     (student_jobs.grade_correlations_by_term, student_sql.GRADE_CORRELATIONS_BY_TERM_SQL),
     (model_jobs.model_drift_by_term, model_sql.MODEL_DRIFT_BY_TERM_SQL),
     (request_jobs.request_score_summary, request_sql.REQUEST_SCORE_SUMMARY_SQL),
