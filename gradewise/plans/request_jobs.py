@@ -21,7 +21,14 @@ from gradewise.sources.tables import (
     UPLOAD_TABLE,
     read_table,
 )
-from gradewise.sources.uploads import attach_headers, parse_upload_lines, upload_quality
+from gradewise.session import stable_path
+from gradewise.sources.uploads import (
+    attach_headers,
+    parse_with_lines,
+    read_ingested_rows,
+    upload_quality,
+    write_ingested,
+)
 
 
 def distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +58,17 @@ def _upload_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_headers(read_table(spark, data_dir, UPLOAD_TABLE))
 
 
-def ingest_performance_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One typed row per data line of every uploaded file, malformed lines flagged."""
-    return parse_upload_lines(_upload_lines(spark, data_dir))
+def ingest_performance_uploads(spark: SparkSession, data_dir: str, output: str | None = None
+                               ) -> DataFrame:
+    """One typed row per data line of every uploaded file, malformed lines flagged.
+
+    The parsed lines are written once, split by the malformed flag into the typed
+    table and the quarantine (which keeps each bad line's file, number and text),
+    replacing earlier output; the result is read back from there.
+    """
+    path = output or stable_path(spark, "upload_rows", data_dir)
+    write_ingested(parse_with_lines(_upload_lines(spark, data_dir)), path)
+    return read_ingested_rows(spark, path)
 
 
 def upload_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -113,6 +113,30 @@ def parse_upload_lines(lines_with_header: DataFrame, columns: Sequence[str] = UP
             .select("UploadId", "LineNo", *columns, "malformed"))
 
 
+def parse_with_lines(lines_with_header: DataFrame, columns: Sequence[str] = UPLOAD_COLUMNS
+                     ) -> DataFrame:
+    """Typed data lines that keep the raw text of malformed ones:
+    (UploadId, LineNo, <columns>, malformed, Line), Line null for good lines."""
+    parsed = classify_lines(lines_with_header, columns, keep=["Line"]).where(
+        F.col("kind") == "data")
+    return parsed.select("UploadId", "LineNo", *columns, "malformed",
+                         F.when(F.col("malformed"), F.col("Line")).alias("Line"))
+
+
+def write_ingested(parsed: DataFrame, path: str) -> None:
+    """Write parsed lines in one pass, partitioned by ``malformed``: the
+    ``malformed=false`` folder is the typed table, ``malformed=true`` the
+    quarantine with file, line number and raw text. Replaces earlier output."""
+    parsed.write.mode("overwrite").partitionBy("malformed").parquet(path)
+
+
+def read_ingested_rows(spark: SparkSession, path: str,
+                       columns: Sequence[str] = UPLOAD_COLUMNS) -> DataFrame:
+    """Typed rows and quarantined lines read back as (UploadId, LineNo, <columns>, malformed)."""
+    return spark.read.parquet(path).select("UploadId", "LineNo", *columns,
+                                           F.col("malformed").cast("boolean"))
+
+
 def upload_quality(lines_with_header: DataFrame, columns: Sequence[str] = UPLOAD_COLUMNS
                    ) -> DataFrame:
     """Per file: SchoolId, UploadedAt, n_lines, has_bom, n_blank, n_header_repeats,

@@ -5,10 +5,10 @@ file is read once however often the job is stopped and restarted, and a
 re-uploaded file (a new file) is read again under its own id. A micro-batch
 always holds whole files; its lines are read in parallel, numbered per file
 (see ``sources.uploads.number_lines``) and parsed with their file's header.
-Each batch's typed rows, malformed ones flagged with their file and line
-number, are written to their own folder ``batch=<id>`` of the output table,
-replacing it if a restart replays the batch, so the table never holds a row
-twice.
+Each batch's parsed lines are written to their own folder ``batch=<id>`` of
+the output table, split by the malformed flag into typed rows and the
+quarantine (file, line number and raw text), replacing the folder if a
+restart replays the batch, so the table never holds a row twice.
 """
 
 from __future__ import annotations
@@ -19,9 +19,11 @@ from pyspark.sql.streaming import StreamingQuery
 from gradewise.sources.uploads import (
     attach_headers,
     number_lines,
-    parse_upload_lines,
+    parse_with_lines,
+    read_ingested_rows,
     text_lines,
     upload_lines,
+    write_ingested,
 )
 from gradewise.streaming.student_streams import MAX_FILES_PER_BATCH
 
@@ -43,7 +45,7 @@ def start_upload_ingest(files: DataFrame, output: str, checkpoint: str,
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         lines = attach_headers(upload_lines(number_lines(batch), id_pattern))
-        parse_upload_lines(lines).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        write_ingested(parse_with_lines(lines), f"{output}/batch={batch_id}")
 
     writer = files.writeStream.foreachBatch(ingest).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -52,5 +54,5 @@ def start_upload_ingest(files: DataFrame, output: str, checkpoint: str,
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
-    """The ingested table: all batches' rows, without the batch folder column."""
-    return spark.read.parquet(output).drop("batch")
+    """The ingested table: all batches' rows and quarantined lines, typed."""
+    return read_ingested_rows(spark, output)

@@ -18,6 +18,7 @@ from gradewise.sources.uploads import (
     read_upload_folder,
     upload_quality,
 )
+from tests.helpers import bag
 
 # Values a person might type into a score request (made up for the test).
 TYPED = ["70", " 75 ", "100", "40", "abc", "", "nan", "inf", None, "\t80\r\n", "+5", "-3.",
@@ -158,3 +159,16 @@ def test_utc_date_ignores_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert west == east == datetime.date(2023, 11, 14)
+
+
+def test_ingest_writes_typed_rows_and_quarantine_in_one_table(spark, scratch):
+    from gradewise.sources.uploads import parse_with_lines, read_ingested_rows, write_ingested
+    path = f"{scratch}/ingested"
+    write_ingested(parse_with_lines(attach_headers(_lines(spark))), path)
+    quarantine = spark.read.parquet(f"{path}/malformed=true")
+    assert sorted((r["LineNo"], r["Line"]) for r in quarantine.collect()) == [
+        (5, FILE_A[4]), (7, FILE_A[6]), (8, FILE_A[7])]
+    typed = spark.read.parquet(f"{path}/malformed=false")
+    assert typed.where("Line IS NOT NULL").count() == 0
+    back = read_ingested_rows(spark, path)
+    assert bag(back.collect()) == bag(parse_upload_lines(attach_headers(_lines(spark))).collect())
