@@ -147,10 +147,22 @@ def histogram(df: DataFrame, columns: Sequence[str],
     if not live:
         return spark.createDataFrame([], schema)
     counts = counts if counts is not None else value_counts(df, [s.column for s in live])
-    # The skeleton of all bins: the sum of k over columns, at most 2 sqrt(n) each.
-    skeleton = spark.createDataFrame(
-        [(s.column, j, s.edge(j - 1), s.edge(j)) for s in live for j in range(1, s.k + 1)],
-        "column string, bin int, lower double, upper double")
+    # The skeleton of all bins (up to about 2 sqrt(n) per column) is generated by
+    # Spark from each column's layout, not listed on the driver.
+    parts = []
+    for s in live:
+        j = F.col("id").cast("int")
+
+        def edge(i: F.Column, spec: BinSpec = s) -> F.Column:
+            return F.when(i == F.lit(spec.k), F.lit(spec.hi)).otherwise(
+                i.cast("double") * F.lit(spec.width) + F.lit(spec.lo))
+
+        parts.append(spark.range(1, s.k + 1).select(
+            F.lit(s.column).alias("column"), j.alias("bin"), edge(j - 1).alias("lower"),
+            edge(j).alias("upper")))
+    skeleton = parts[0]
+    for part in parts[1:]:
+        skeleton = skeleton.unionByName(part)
     which = F.lit(None).cast("int")
     for s in live:
         which = F.when(F.col("column") == s.column, bin_index(F.col("value"), s)).otherwise(which)
