@@ -186,3 +186,14 @@ def test_constant_column_split_over_partitions_counts_as_constant(spark):
     z, scaler = cleaning.zscore(df, ["flag"])
     assert scaler[0].std == 1.0 and {r["flag_z"] for r in z.collect()} == {0.0}
     assert df.agg(pearson("flag", "y")).first()[0] is None
+
+
+def test_command_line_resolves_jobs():
+    from gradewise.__main__ import resolve
+    from gradewise.plans import student_jobs
+    from gradewise.streaming import request_stream
+    assert resolve("student_jobs.dedupe_records") is student_jobs.dedupe_records
+    assert resolve("request_stream.score_grade_requests_stream") is \
+        request_stream.score_grade_requests_stream
+    with pytest.raises(SystemExit):
+        resolve("student_jobs.no_such_job")
