@@ -233,18 +233,25 @@ def outlier_report(spark: SparkSession, steps: Sequence[FenceStep], n_after: int
     return spark.createDataFrame(rows, FENCE_REPORT_SCHEMA)
 
 
-def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
+def quartile_aggs(columns: Sequence[str]) -> list[Column]:
+    """Exact Q1 and Q3 of every column, as aggregates ``a<i>`` and ``b<i>``."""
+    aggs = []
+    for i, c in enumerate(columns):
+        aggs += [exact_quantile(c, 0.25).alias(f"a{i}"), exact_quantile(c, 0.75).alias(f"b{i}")]
+    return aggs
+
+
+def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5,
+               quartiles=None) -> DataFrame:
     """Tukey fences of every column on the same rows (not one after another),
-    with the number of rows outside each. Two aggregates: quartiles, then counts.
+    with the number of rows outside each. Two aggregates: quartiles (unless
+    ``quartiles`` holds the row of ``quartile_aggs`` already), then counts.
     """
     spark = df.sparkSession
     if not columns:
         return spark.createDataFrame([], "column string, q1 double, q3 double, iqr double, "
                                          "lower double, upper double, n_outside bigint")
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [exact_quantile(c, 0.25).alias(f"a{i}"), exact_quantile(c, 0.75).alias(f"b{i}")]
-    row = df.agg(*aggs).first()
+    row = quartiles if quartiles is not None else df.agg(*quartile_aggs(columns)).first()
     fences = []
     for i, c in enumerate(columns):
         q1, q3 = row[f"a{i}"], row[f"b{i}"]

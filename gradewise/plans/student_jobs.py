@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.operators import cleaning, profiling
@@ -144,8 +144,12 @@ def feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fences of every trimmed measure, all on the oriented rows at once."""
     prep = prepare(spark, data_dir)
-    return profiling.iqr_fences(prep.complete(prep.trim_columns).checkpoint(eager=True),
-                                prep.trim_columns)
+    # The quartiles are observed while the narrow rows are checkpointed; one more
+    # pass counts the rows outside the fences.
+    observed = Observation()
+    rows = prep.complete(prep.trim_columns).observe(
+        observed, *profiling.quartile_aggs(prep.trim_columns)).checkpoint(eager=True)
+    return profiling.iqr_fences(rows, prep.trim_columns, quartiles=observed.get)
 
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
