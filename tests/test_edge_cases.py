@@ -197,3 +197,19 @@ def test_command_line_resolves_jobs():
         request_stream.score_grade_requests_stream
     with pytest.raises(SystemExit):
         resolve("student_jobs.no_such_job")
+
+
+def test_preparation_without_key_or_promises(spark):
+    rows = [(1.0, 10, 3, "x"), (1.0, 10, 3, "x"), (2.0, 20, 2, "y"), (3.0, 30, 1, None),
+            (4.0, 40, 0, "z"), (float("nan"), 50, 0, "w"), (5.0, 50, 0, "v")]
+    df = spark.createDataFrame(rows, "a double, score int, grade int, note string")
+    prep = Preparation(df, key=(), never_null=(), label="grade", anchor="score",
+                       group_columns=())
+    counts = dict(prep.stage_counts())
+    assert counts["raw"] == 7 and counts["distinct"] == 6 and counts["complete"] == 4
+    assert prep.flipped
+    t = prep.trimmed()
+    assert t.columns == ["a", "score", "grade", "note", "grade_Goc"]
+    assert t.count() == prep.n_trimmed
+    assert sorted(r["grade"] for r in t.collect()) == sorted(
+        3 - r["grade_Goc"] for r in t.collect())
