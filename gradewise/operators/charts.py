@@ -4,8 +4,8 @@ box plots and the correlation heatmap, as tables instead of pictures.
 Plan shape: rows are first reduced to value counts (one shuffle with a
 map-side combine), and everything else (quantiles, whiskers, fliers, density
 sums) is computed from those counts, whose size is the number of distinct
-values, not the number of rows. The density grid is a fixed 200 points per
-column, so it is broadcast with a known bound.
+values, not the number of rows. Density curves evaluate each distinct value
+on a fixed grid of 200 points as one array and sum the arrays per column.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -183,36 +185,52 @@ def kde(df: DataFrame, columns: Sequence[str], points: int = 200,
     """Gaussian density on a grid from min to max, with Scott's bandwidth.
 
     (column, point, x, density, scaled_count); scaled_count multiplies by n
-    and the column's histogram bin width. Sums run over value counts, so a
-    repeated value costs one term.
+    and the column's histogram bin width. Each distinct value (with its
+    count) evaluates the kernel at all grid points as one fixed-size array,
+    and the arrays are summed element-wise per column in one aggregate,
+    combined map-side: no join, and a repeated value costs one term.
     """
     spark = df.sparkSession
     profiles = list(profiles) if profiles is not None else column_profiles(df, columns)
     specs = list(specs) if specs is not None else [bin_spec(p) for p in profiles]
     width = {s.column: s.width for s in specs}
-    grid = []
-    for p in profiles:
-        if p.n < 2 or p.std is None or p.std == 0 or p.hi == p.lo:
-            continue
-        h = p.std * p.n ** (-0.2)
-        for j in range(1, points + 1):
-            gx = p.lo + (j - 1) * (p.hi - p.lo) / (points - 1)
-            grid.append((p.column, j, gx, h, p.n, width.get(p.column)))
+    drawn = [p for p in profiles
+             if p.n >= 2 and p.std is not None and p.std != 0 and p.hi != p.lo]
     schema = "column string, point int, x double, density double, scaled_count double"
-    if not grid:
+    if not drawn:
         return spark.createDataFrame([], schema)
-    # points x columns rows: a fixed, small table, safe to broadcast.
-    grid_df = F.broadcast(spark.createDataFrame(
-        grid, "column string, point int, x double, h double, n bigint, w double"))
-    drawn = sorted({g[0] for g in grid})
-    vc = counts if counts is not None else value_counts(df, drawn)
-    u = (F.col("x") - F.col("value")) / F.col("h")
-    sums = (vc.where(F.col("column").isin(drawn)).join(grid_df, "column")
-            .groupBy("column", "point", "x", "h", "n", "w")
-            .agg(F.sum(F.col("count") * F.exp(-0.5 * u * u)).alias("kernel_sum")))
-    density = F.col("kernel_sum") / (F.col("n") * F.col("h") * F.lit(SQRT_2PI))
-    return sums.select("column", "point", "x", density.alias("density"),
-                       (density * F.col("n") * F.col("w")).alias("scaled_count"))
+    vc = counts if counts is not None else value_counts(df, [p.column for p in drawn])
+    grid_of, h_of = {}, {}
+    for p in drawn:
+        grid_of[p.column] = [p.lo + (j - 1) * (p.hi - p.lo) / (points - 1)
+                             for j in range(1, points + 1)]
+        h_of[p.column] = p.std * p.n ** (-0.2)
+
+    def per_column(values: dict) -> Column:
+        out = F.lit(None)
+        for name, value in values.items():
+            out = F.when(F.col("column") == name, value).otherwise(out)
+        return out
+
+    grid = per_column({c: F.array(*[F.lit(float(x)) for x in xs]) for c, xs in grid_of.items()})
+    h = per_column({c: F.lit(float(v)) for c, v in h_of.items()})
+    kernel = F.transform(grid, lambda x: F.col("count") * F.exp(
+        F.lit(-0.5) * ((x - F.col("value")) / h) * ((x - F.col("value")) / h)))
+    # Element-wise vector sum per column: one aggregate, combined map-side.
+    sums = (vc.where(F.col("column").isin(list(grid_of)))
+            .select("column", array_to_vector(kernel).alias("k"))
+            .groupBy("column").agg(Summarizer.sum(F.col("k")).alias("s")))
+    # One vector of grid sums per drawn column: a result of fixed size.
+    totals = {r["column"]: r["s"].toArray() for r in sums.collect()}
+    out = []
+    for p in drawn:
+        norm = p.n * h_of[p.column] * SQRT_2PI
+        row = totals.get(p.column)
+        for j, x in enumerate(grid_of[p.column]):
+            density = float(row[j]) / norm if row is not None else 0.0
+            out.append((p.column, j + 1, float(x), density,
+                        density * p.n * width.get(p.column)))
+    return spark.createDataFrame(out, schema)
 
 
 # ---- scatter counts -----------------------------------------------------------------
