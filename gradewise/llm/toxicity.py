@@ -308,22 +308,23 @@ def _evidence(groups: np.ndarray, starts: np.ndarray, index: np.ndarray, cuts: n
               fitted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each distinct word the number of fitted texts that hold it, and how much more often
     toxic texts hold it, or one of its character groups, than others do (a log ratio)."""
-    text = np.repeat(np.arange(len(labels)), np.diff(cuts))
-    held = np.unique((text.astype(np.int64) * len(starts) + index)[fitted[text]])
-    text, word = held // len(starts), held % len(starts)
-    toxic = labels[text] > 0
-    total = labels[fitted].sum() + 1, (1 - labels[fitted]).sum() + 1
-
-    def ratio(item: np.ndarray, toxic: np.ndarray, size: int) -> np.ndarray:
-        hits = [np.bincount(item[side], minlength=size) for side in (toxic, ~toxic)]
-        return np.log((hits[0] + 0.5) / total[0]) - np.log((hits[1] + 0.5) / total[1])
-
-    pieces = np.diff(starts, append=len(groups))[word]
-    at = np.repeat(starts[word] - (np.cumsum(pieces) - pieces), pieces) + np.arange(pieces.sum())
-    pairs = np.unique(np.repeat(text, pieces) * BUCKETS + groups[at])
-    by_group = ratio(pairs % BUCKETS, labels[pairs // BUCKETS] > 0, BUCKETS)
-    best = np.maximum(ratio(word, toxic, len(starts)), np.maximum.reduceat(by_group[groups], starts))
-    return np.bincount(word, minlength=len(starts)), best
+    word_hits = np.zeros((2, len(starts)))
+    group_hits = np.zeros((2, BUCKETS))
+    sizes = np.diff(starts, append=len(groups))
+    for number in np.flatnonzero(fitted):
+        held = np.unique(index[cuts[number]:cuts[number + 1]])
+        pieces = sizes[held]
+        at = np.arange(pieces.sum()) + np.repeat(starts[held] - (np.cumsum(pieces) - pieces), pieces)
+        side = int(labels[number] > 0)
+        word_hits[side, held] += 1
+        group_hits[side, np.unique(groups[at])] += 1
+    count = [np.count_nonzero(labels[fitted] == side) + 1 for side in (0, 1)]
+
+    def ratio(hits: np.ndarray) -> np.ndarray:
+        return np.log((hits[1] + 0.5) / count[1]) - np.log((hits[0] + 0.5) / count[0])
+
+    best = np.maximum(ratio(word_hits), np.maximum.reduceat(ratio(group_hits)[groups], starts))
+    return word_hits.sum(axis=0), best
 
 
 def fit(sample: pa.Table, epochs: int = EPOCHS, seed: int = 3) -> ToxicityNetwork:
