@@ -16,7 +16,7 @@ import importlib
 
 from gradewise.session import build_session
 
-PACKAGES = ("gradewise.plans", "gradewise.streaming")
+PACKAGES = ("gradewise.plans", "gradewise.streaming", "gradewise")
 
 
 def resolve(name: str):
@@ -39,9 +39,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("data_dir", help="folder holding the tables as <name>.parquet")
     parser.add_argument("--output", help="write the result as Parquet to this path")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --output")
+    parser.add_argument("--checkpoint-dir", help="folder shared by all executors for intermediate "
+                        "tables; by default the one in spark.checkpoint.dir")
     args = parser.parse_args(argv)
     job = resolve(args.job)
-    spark = build_session()
+    spark = build_session(checkpoint_dir=args.checkpoint_dir)
     result = job(spark, args.data_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)

@@ -24,9 +24,15 @@ DEFAULT_CONF = {
 
 
 def build_session(master: str | None = None, app_name: str = "gradewise",
-                  conf: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with UTC time and adaptive execution on."""
+                  conf: dict[str, str] | None = None, checkpoint_dir: str | None = None) -> SparkSession:
+    """Create or reuse a session with UTC time and adaptive execution on.
+
+    ``checkpoint_dir`` is a folder that all executors share; without it the one that the
+    cluster's settings name is used.
+    """
     builder = SparkSession.builder.appName(app_name)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     if master:
         builder = builder.master(master)
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():

@@ -47,12 +47,15 @@ READ_OPTIONS = {
 }
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
+             multi_line: bool = True) -> DataFrame:
     """Read CSV with a header; types are inferred when no schema is given.
 
-    A UTF-8 byte-order mark before the first header is accepted.
+    A UTF-8 byte-order mark before the first header is accepted. A value may
+    hold line breaks, which takes reading each file in one task; without
+    ``multi_line`` large files are split among tasks.
     """
-    reader = spark.read.options(**READ_OPTIONS)
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -13,6 +13,7 @@ STUDENT_TABLE = "student_performance"
 UPLOAD_TABLE = "raw_uploads"
 REQUEST_TABLE = "scoring_requests"
 MODEL_TABLE = "grade_models"
+TERM_TABLE = "term_calendar"
 
 # Rows equal in these columns are copies of one another (a table promise),
 # so distinct rows can be found by shuffling only the key.

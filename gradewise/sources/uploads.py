@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.text import NUMBER_PATTERN
+from gradewise.session import shared_dir
 from gradewise.sources.tables import LABEL, MODEL_INPUTS
 
 # The columns an upload carries: the seven model inputs and the label.
@@ -164,10 +165,12 @@ def number_lines(lines: DataFrame, path_col: str = "path", block_col: str = "blo
     its scan id minus the block's first id; adding the lines of the file's
     earlier blocks (a window over the small per-block table) gives the line
     number. Files are split into blocks like any other input, so a very large
-    file is read by many tasks.
+    file is read by many tasks. The ids depend on how the scan was split, so
+    they are checkpointed before they are used twice.
     """
+    shared_dir(lines.sparkSession)
     with_id = lines.select(path_col, block_col, text_col,
-                           F.monotonically_increasing_id().alias("__id"))
+                           F.monotonically_increasing_id().alias("__id")).checkpoint()
     blocks = with_id.groupBy(path_col, block_col).agg(
         F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n"))
     earlier = Window.partitionBy(path_col).orderBy(block_col).rowsBetween(

@@ -1,14 +1,13 @@
 """Continuous scoring of typed score requests as they arrive.
 
-Requests are read as a stream in file order; the model is read once and its
-parameters become literals, so scoring is a stateless projection. Retries are
-identical copies of a request, so they share its receipt time: deduplicating
-within a watermark drops a retry that arrives while its original is in state,
-and a retry older than the watermark is dropped as late, which is also the
-right outcome. Originals arrive at most a few days late; the watermark delay
-must exceed that lateness, so that no original is dropped. Results go to a
-Parquet table through the exactly-once file sink, with progress in a
-checkpoint, so a restart neither loses nor repeats a request.
+Requests are read as a stream; the model is read once and its parameters
+become literals, so scoring is a stateless projection. Retries are identical
+copies of a request, so a request id is scored the first time it is seen. No
+watermark bounds that memory: files of a backlog may be read in any order, and
+a request that arrives late must still be scored. The state is one id per
+request; for very many of them, run the session with the RocksDB state store
+provider. Results go to a Parquet table through the exactly-once file sink,
+with progress in a checkpoint, so a restart neither loses nor repeats a request.
 """
 
 from __future__ import annotations
@@ -20,27 +19,19 @@ from gradewise.operators.scoring import score_requests
 from gradewise.plans.model_jobs import scoring_model
 from gradewise.session import scratch_path
 from gradewise.sources.models import StoredModel
-from gradewise.sources.tables import REQUEST_TABLE, table_path
-from gradewise.streaming.student_streams import MAX_FILES_PER_BATCH, parquet_stream
-
-# How far behind the newest receipt time a request may still arrive.
-LATENESS = "7 days"
-
+from gradewise.sources.tables import REQUEST_TABLE
+from gradewise.streaming.student_streams import table_stream
 
 def request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(data_dir, REQUEST_TABLE)).schema
-    return parquet_stream(spark, data_dir, schema, f"{REQUEST_TABLE}.parquet",
-                          MAX_FILES_PER_BATCH)
+    """The request table under ``data_dir`` read as a stream."""
+    return table_stream(spark, data_dir, REQUEST_TABLE)
 
 
 def start_request_scoring(requests: DataFrame, model: StoredModel, output: str,
-                          checkpoint: str, lateness: str = LATENESS,
-                          available_now: bool = True, interval: str = "1 minute"
-                          ) -> StreamingQuery:
+                          checkpoint: str, available_now: bool = True,
+                          interval: str = "1 minute") -> StreamingQuery:
     """Score each distinct request once and append (RequestId, ReceivedAt, is_valid, score)."""
-    distinct = (requests.withWatermark("ReceivedAt", lateness)
-                .dropDuplicatesWithinWatermark(["RequestId"]))
-    scored = score_requests(distinct, model, keep=["RequestId", "ReceivedAt"])
+    scored = score_requests(requests.dropDuplicates(["RequestId"]), model, keep=["RequestId", "ReceivedAt"])
     writer = (scored.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(

@@ -42,11 +42,20 @@ def parquet_stream(spark: SparkSession, folder: str, schema: StructType,
 MAX_FILES_PER_BATCH = 1000
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table under ``data_dir`` read as a stream, be it one file or a folder of part files.
+
+    A stream takes only folders by name, but a pattern may match a file as well, so the
+    path is given as one that matches just itself.
+    """
+    path = table_path(data_dir, name)
+    return parquet_stream(spark, f"{path[:-1]}[{path[-1]}]", spark.read.parquet(path).schema,
+                          max_files=MAX_FILES_PER_BATCH)
+
+
 def student_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The student table's file(s) under ``data_dir`` read as a stream."""
-    schema = spark.read.parquet(table_path(data_dir, STUDENT_TABLE)).schema
-    return parquet_stream(spark, data_dir, schema, f"{STUDENT_TABLE}.parquet",
-                          MAX_FILES_PER_BATCH)
+    """The student table under ``data_dir`` read as a stream."""
+    return table_stream(spark, data_dir, STUDENT_TABLE)
 
 
 def _trigger(writer, available_now: bool, interval: str):

@@ -8,9 +8,12 @@ import os
 from pyspark.sql import functions as F
 
 from gradewise.operators.profiling import missing_report
+from gradewise.plans import request_jobs, student_jobs
 from gradewise.operators.scoring import score_requests
 from gradewise.sources.models import StoredModel
 from gradewise.sources.uploads import attach_headers, parse_upload_lines
+from gradewise.sources.tables import MODEL_TABLE, REQUEST_TABLE, STUDENT_TABLE, table_path
+from gradewise.streaming import request_stream, student_streams
 from gradewise.streaming.request_stream import start_request_scoring
 from gradewise.streaming.student_streams import (
     parquet_stream,
@@ -116,6 +119,33 @@ def test_request_scoring_stream_equals_batch(spark, scratch):
         bag(batch.collect())
 
 
+def test_late_requests_are_scored(spark, scratch):
+    """Files read from the newest to the oldest, one in each batch."""
+    model = StoredModel(["x_z"], [1.0], 1.5, [70.0], [10.0], True)
+    source, out, ckpt = (os.path.join(scratch, p) for p in ("src", "out", "ckpt"))
+    for i in range(5):
+        rows = [(10 * i + j, day(-40 * i), "70") for j in range(3)]
+        spark.createDataFrame(rows, REQUEST_SCHEMA).coalesce(1).write.parquet(os.path.join(source, f"r{i}"))
+        stream = parquet_stream(spark, f"{source}/r*", spark.createDataFrame([], REQUEST_SCHEMA).schema, max_files=1)
+        start_request_scoring(stream, model, out, ckpt).awaitTermination()
+    assert sorted(r[0] for r in spark.read.parquet(out).select("RequestId").collect()) == [
+        10 * i + j for i in range(5) for j in range(3)]
+
+
+def test_streams_read_tables_of_many_files(spark, data_root, scratch):
+    single = os.path.join(data_root, "sf0.001")
+    for name in (STUDENT_TABLE, REQUEST_TABLE, MODEL_TABLE):
+        spark.read.parquet(table_path(single, name)).repartition(4).write.parquet(table_path(scratch, name))
+    pairs = [(student_streams.streaming_dedupe_records, student_jobs.dedupe_records),
+             (student_streams.streaming_missing_report, student_jobs.missing_report),
+             (request_stream.score_grade_requests_stream, request_jobs.score_grade_requests)]
+    for streamed, batch in pairs:
+        expected = bag(batch(spark, single).collect())
+        assert bag(streamed(spark, scratch).collect()) == expected
+    counts = student_streams.streaming_grade_distribution(spark, scratch).collect()
+    assert sum(r["count"] for r in counts) == student_jobs.dedupe_records(spark, single).count()
+
+
 HEADER = "StudyHours,Attendance,ExamScore,AssignmentCompletion,Discussions,Motivation,StressLevel,FinalGrade"
 # Made-up upload files: id -> lines. File 12 re-uploads file 10.
 FILES = {
