@@ -19,7 +19,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewise.functions.stats import interpolated_quantiles
+from gradewise.operators.quantiles import ranked_values
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -51,21 +51,37 @@ class ColumnProfile:
 
 
 def column_profiles(df: DataFrame, columns: Sequence[str]) -> list[ColumnProfile]:
-    """Profiles of all columns from one aggregate."""
-    if not columns:
-        return []
-    aggs = []
-    for i, c in enumerate(columns):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
-                 interpolated_quantiles(x, [0.25, 0.75]).alias(f"q{i}"),
-                 F.stddev_samp(x).alias(f"s{i}")]
-    row = df.agg(*aggs).first()
+    """Profiles of all columns from one count of their values."""
+    return profiles_of(value_counts(df, columns).checkpoint(), columns) if columns else []
+
+
+def profiles_of(counts: DataFrame, columns: Sequence[str]) -> list[ColumnProfile]:
+    """Profiles from value counts (column, value, count)."""
+    def between(share: float, up: int):
+        position = lambda n: (n - 1) * F.lit(share)
+        return lambda n: (F.ceil(position(n)) if up else F.floor(position(n))) + 1
+
+    ranks = {f"q{share}_{up}": between(share, up) for share in (0.25, 0.75) for up in (0, 1)}
+    ranks |= {"lo": lambda n: F.lit(1), "hi": lambda n: n}
+    placed = ranked_values(counts, ["column"], ranks)
+    moments = counts.groupBy("column").agg(F.sum(F.col("value") * F.col("count")).alias("sum"),
+                                           F.sum("count").alias("n"))
+    means = moments.select("column", (F.col("sum") / F.col("n")).alias("mean"))
+    spread = counts.join(F.broadcast(means), "column").groupBy("column").agg(
+        F.sum(F.pow(F.col("value") - F.col("mean"), 2) * F.col("count")).alias("squares"))
+    rows = {r["column"]: r for r in placed.join(spread, "column").where("known > 0").collect()}
     out = []
-    for i, c in enumerate(columns):
-        q = row[f"q{i}"] or [None, None]
-        out.append(ColumnProfile(c, int(row[f"n{i}"]), row[f"lo{i}"], row[f"hi{i}"], q[0], q[1],
-                                 row[f"s{i}"]))
+    for c in columns:
+        r = rows.get(c)
+        if r is None:
+            out.append(ColumnProfile(c, 0, None, None, None, None, None))
+            continue
+        n, quartiles = int(r["known"]), []
+        for share in (0.25, 0.75):
+            part = (n - 1) * share % 1
+            quartiles.append((1 - part) * r[f"q{share}_0"] + part * r[f"q{share}_1"])
+        std = math.sqrt(r["squares"] / (n - 1)) if n > 1 else None
+        out.append(ColumnProfile(c, n, r["lo"], r["hi"], *quartiles, std))
     return out
 
 

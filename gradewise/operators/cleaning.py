@@ -9,8 +9,8 @@ generated code.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,7 @@ from gradewise.functions.stats import (
     quote,
     safe_std,
 )
+from gradewise.operators.quantiles import quartiles_where
 
 # The types treated as measures. Wider integers are identifiers, not measures.
 NUMERIC_TYPES = (IntegerType, DoubleType)
@@ -208,59 +209,79 @@ def fit_sequential_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5,
     return fit_with(df, columns, k, relative_error, skip_zero_iqr)[0]
 
 
-def fence_pass(columns: Sequence[str], guesses: Sequence[FenceStep | None],
-               relative_error: float = 0.0) -> list[Column]:
-    """Aggregates of one fitting pass: for each step, the rows inside the guessed fences
-    of the earlier steps and their quartiles; and the rows inside all guessed fences."""
+def fence_sketches(columns: Sequence[str], relative_error: float,
+                   guesses: Sequence[FenceStep | None] = ()) -> list[Column]:
+    """Aggregates of one sketched fitting pass: for each step, the rows inside the guessed
+    fences of the earlier steps and their quartiles; and the rows inside all guessed fences.
+
+    Their size depends on the rank error, not on the data."""
     aggs, prefix = [], "true"
     for j, c in enumerate(columns):
         q1, q3 = quartile_exprs(c, relative_error, prefix)
         aggs += [F.count_if(F.expr(prefix)).alias(f"__n{j}"), q1.alias(f"__a{j}"),
                  q3.alias(f"__b{j}")]
-        if guesses[j] is not None:
+        if guesses and guesses[j] is not None:
             prefix = f"{prefix} AND {guesses[j].sql()}"
     aggs.append(F.count_if(F.expr(prefix)).alias("__after"))
     return aggs
 
 
+def _exact_pass(df: DataFrame, columns: Sequence[str], guesses: Sequence[FenceStep | None]) -> dict:
+    """The results of ``fence_sketches`` with exact quartiles, from value counts."""
+    items, prefix = [], "true"
+    for c, guess in zip(columns, guesses):
+        items.append((c, prefix))
+        if guess is not None:
+            prefix = f"{prefix} AND {guess.sql()}"
+    found = quartiles_where(df, [*items, (None, prefix)])
+    row = {"__after": found[-1]["rows"]}
+    for j, f in enumerate(found[:-1]):
+        row |= {f"__n{j}": f["rows"], f"__a{j}": f["q1"], f"__b{j}": f["q3"]}
+    return row
+
+
 def fit_with(df: DataFrame, columns: Sequence[str], k: float = 1.5,
              relative_error: float = 0.0, skip_zero_iqr: bool = False,
-             first_pass: Sequence[Column] = (), first_row=None):
-    """Sequential fences by fixed-point passes: (steps, first-pass row, surviving rows).
+             first_row: Mapping | None = None) -> tuple[list[FenceStep], int]:
+    """Sequential fences by repeated passes: the steps and the number of surviving rows.
 
     Step j's fences depend on the rows left by steps 1..j-1, which would take
     one pass per column. Instead each pass computes every step's quartiles
-    over the rows inside the previous pass's fences of the earlier steps (one
-    aggregate with a conditional quantile per column). After pass i the first
-    i steps are exact; a pass that reproduces its input fences is exact for
-    all steps, and its counts give the rows entering each step. Data whose
-    quartiles barely move under trimming converge in two or three passes;
-    the worst case is one pass per column plus one. Aggregates in
-    ``first_pass`` (over the unfiltered input) ride along with the first pass.
-    ``first_row`` may carry the first pass's results, computed while the
-    input was materialised (``fence_pass`` with no guesses, plus
-    ``first_pass``), which saves that pass.
+    over the rows inside the previous pass's fences of the earlier steps. A
+    pass that reproduces its input fences is right for all steps, and its
+    counts give the rows entering each step. Data whose quartiles barely move
+    under trimming needs two or three passes.
+
+    After pass i the first i steps rest on settled fences only, so they are
+    settled too and kept. That bounds the passes by one per column plus one,
+    also for sketches, whose answers can vary from pass to pass.
+
+    ``first_row`` may carry sketched quartiles of the unfiltered rows
+    (``fence_sketches`` without guesses), observed while the input was
+    materialised. They are the first pass of a sketched fit, and only a first
+    guess of an exact one.
     """
-    guesses: list[FenceStep | None] = [None] * len(columns)
-    extra = None
-    while True:
-        if extra is None and first_row is not None:
-            row = first_row
-        else:
-            aggs = fence_pass(columns, guesses, relative_error)
-            if extra is None:
-                aggs += list(first_pass)
-            row = df.agg(*aggs).first()
-        if extra is None:
-            extra = row
+    def steps_of(row: Mapping) -> list[FenceStep]:
         steps = []
         for j, c in enumerate(columns):
             lo, hi = row[f"__a{j}"], row[f"__b{j}"]
             applied = not (skip_zero_iqr and lo is not None and lo == hi)
             steps.append(FenceStep(j + 1, c, lo, hi, int(row[f"__n{j}"]), k, applied))
+        return steps
+
+    guesses: list[FenceStep | None] = [None] * len(columns)
+    settled = 0
+    if first_row is not None:
+        guesses, settled = steps_of(first_row), int(relative_error > 0)
+    while True:
+        row = (df.agg(*fence_sketches(columns, relative_error, guesses)).first() if relative_error > 0
+               else _exact_pass(df, columns, guesses))
+        steps = steps_of(row)
+        for j in range(min(settled, len(steps))):
+            steps[j] = replace(guesses[j], n_before=steps[j].n_before)
         if all(s.same_fence(g) for s, g in zip(steps, guesses)):
-            return steps, extra, int(row["__after"])
-        guesses = steps
+            return steps, int(row["__after"])
+        guesses, settled = steps, settled + 1
 
 
 def fit_stepwise(df: DataFrame, columns: Sequence[str], k: float = 1.5,

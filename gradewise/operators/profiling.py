@@ -28,6 +28,7 @@ from gradewise.functions.stats import (
     varies,
 )
 from gradewise.operators.cleaning import FenceStep, numeric_columns
+from gradewise.operators.quantiles import quartiles_where
 
 
 def _inline(agg_row: DataFrame, structs: list[Column]) -> DataFrame:
@@ -233,28 +234,19 @@ def outlier_report(spark: SparkSession, steps: Sequence[FenceStep], n_after: int
     return spark.createDataFrame(rows, FENCE_REPORT_SCHEMA)
 
 
-def quartile_aggs(columns: Sequence[str]) -> list[Column]:
-    """Exact Q1 and Q3 of every column, as aggregates ``a<i>`` and ``b<i>``."""
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [exact_quantile(c, 0.25).alias(f"a{i}"), exact_quantile(c, 0.75).alias(f"b{i}")]
-    return aggs
-
-
-def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5,
-               quartiles=None) -> DataFrame:
+def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """Tukey fences of every column on the same rows (not one after another),
-    with the number of rows outside each. Two aggregates: quartiles (unless
-    ``quartiles`` holds the row of ``quartile_aggs`` already), then counts.
+    with the number of rows outside each. Reads its input twice: for exact
+    quartiles from value counts, then for the rows outside.
     """
     spark = df.sparkSession
     if not columns:
         return spark.createDataFrame([], "column string, q1 double, q3 double, iqr double, "
                                          "lower double, upper double, n_outside bigint")
-    row = quartiles if quartiles is not None else df.agg(*quartile_aggs(columns)).first()
+    quartiles = quartiles_where(df, [(c, "true") for c in columns])
     fences = []
-    for i, c in enumerate(columns):
-        q1, q3 = row[f"a{i}"], row[f"b{i}"]
+    for c, found in zip(columns, quartiles):
+        q1, q3 = found["q1"], found["q3"]
         iqr = None if q1 is None else q3 - q1
         lo = None if q1 is None else q1 - k * iqr
         hi = None if q1 is None else q3 + k * iqr

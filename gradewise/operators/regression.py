@@ -127,6 +127,16 @@ class Moments:
         return cls(n, sx, sxx, float(row[f"sy{t}"] or 0.0), float(row[f"syy{t}"] or 0.0), sxy)
 
 
+    def less(self, part: Moments) -> Moments:
+        """The moments of these rows without those of ``part``."""
+        return Moments(self.n - part.n, self.sx - part.sx, self.sxx - part.sxx, self.sy - part.sy,
+                       self.syy - part.syy, self.sxy - part.sxy)
+
+    def only(self, kept: Sequence[int]) -> Moments:
+        """The same rows with some of the features."""
+        return Moments(self.n, self.sx[kept], self.sxx[np.ix_(kept, kept)], self.sy, self.syy, self.sxy[kept])
+
+
 def moments_by(df: DataFrame, group: Sequence[str], features: Sequence[str],
                labels: Sequence[str]) -> list:
     """Collect the moment rows of each group (one row per group; groups are runs and sides)."""
@@ -197,19 +207,31 @@ class RunResult:
     test: Metrics
 
 
+def holdout_moments(df: DataFrame, key: str, label: str, features: Sequence[str], runs: int = 10,
+                    seed_step: int = 42, train: float = 0.8) -> dict[int, tuple[Moments, Moments]]:
+    """Training and test moments of every seeded run.
+
+    Only test rows are copied, about two copies each for ten runs: a run's training
+    moments are those of all rows less those of its test rows.
+    """
+    columns = [label, *features]
+    total = df.agg(*moment_aggs(features, [label])).first()
+    tests = [F.when(~is_train(seed, key, train), F.lit(run)) for run, seed in seeds(runs, seed_step)]
+    copies = df.select(F.explode(F.array_compact(F.array(*tests))).alias("run"), *columns)
+    found = {r["run"]: Moments.from_row(r, len(features)) for r in moments_by(copies, ["run"], features, [label])}
+    whole = Moments.from_row(total, len(features))
+    empty = whole.less(whole)
+    return {run: (whole.less(found.get(run, empty)), found.get(run, empty)) for run, _ in seeds(runs, seed_step)}
+
+
 def repeated_holdout(df: DataFrame, key: str, label: str, features: Sequence[str],
                      runs: int = 10, seed_step: int = 42, train: float = 0.8,
                      reg: float = 0.01) -> list[RunResult]:
-    """Fit and evaluate every seeded run from one aggregate over (run, side)."""
-    sides = holdout_sides(df.select(key, label, *features), key, runs, seed_step, train,
-                          keep=[label, *features])
-    rows = moments_by(sides, ["run", "side"], features, [label])
-    by = {(r["run"], r["side"]): Moments.from_row(r, len(features)) for r in rows}
-    empty = Moments(0, np.zeros(len(features)), np.zeros((len(features),) * 2), 0.0, 0.0,
-                    np.zeros(len(features)))
+    """Fit and evaluate every seeded run from its moments."""
+    moments = holdout_moments(df, key, label, features, runs, seed_step, train)
     results = []
     for run, seed in seeds(runs, seed_step):
-        tr, te = by.get((run, "train"), empty), by.get((run, "test"), empty)
+        tr, te = moments[run]
         fit = solve_ridge(tr, reg)
         test = (evaluate_linear(te, fit.coefficients, fit.intercept) if fit is not None
                 else Metrics(te.n, None, None))
@@ -217,6 +239,26 @@ def repeated_holdout(df: DataFrame, key: str, label: str, features: Sequence[str
     return results
 
 
+def holdout_ablation(df: DataFrame, key: str, label: str, features: Sequence[str], runs: int = 10,
+                     seed_step: int = 42, train: float = 0.8, reg: float = 0.01
+                     ) -> list[tuple[str, float | None, float | None]]:
+    """(removed feature or 'none', mean RMSE, mean R2) over the runs, for all features and
+    for all but one."""
+    moments = holdout_moments(df, key, label, features, runs, seed_step, train)
+    out = []
+    for removed in ["none", *features]:
+        kept = [i for i, f in enumerate(features) if f != removed]
+        tests = []
+        for tr, te in moments.values():
+            fit = solve_ridge(tr.only(kept), reg)
+            if fit is not None:
+                tests.append(evaluate_linear(te.only(kept), fit.coefficients, fit.intercept))
+        means = [[v for v in values if v is not None] for values in
+                 ([t.rmse for t in tests], [t.r2 for t in tests])]
+        out.append((removed, *[sum(m) / len(m) if m else None for m in means]))
+    return out
+
+
 def fit_ridge(df: DataFrame, label: str, features: Sequence[str], reg: float = 0.01
               ) -> RidgeFit | None:
     """One L2 fit over all rows of ``df``."""

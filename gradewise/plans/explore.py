@@ -70,9 +70,11 @@ def explore_grade_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     histogram and its density curve; 4 the grade bars; 5-8 the scatter
     counts; 9 the box statistics and fliers; 10 the heatmap.
     """
-    t = _trimmed(spark, data_dir)
-    profiles = charts.column_profiles(t, HISTOGRAM_COLUMNS)
-    specs = [charts.bin_spec(p) for p in profiles]
+    return chart_data(_trimmed(spark, data_dir))
+
+
+def chart_data(t: DataFrame) -> DataFrame:
+    """The data of all figures from trimmed rows, prepared just now or saved earlier."""
     figure_of = {c: i for i, c in enumerate(HISTOGRAM_COLUMNS, start=1)}
     # One shuffle of value counts per (grade, column) feeds histograms, densities,
     # grade bars and box plots. It is checkpointed (one row per distinct value),
@@ -80,6 +82,8 @@ def explore_grade_charts(spark: SparkSession, data_dir: str) -> DataFrame:
     drawn = list(dict.fromkeys([*HISTOGRAM_COLUMNS, *BOX_COLUMNS]))
     by_grade = charts.value_counts(t, drawn, by=[LABEL]).checkpoint(eager=True)
     counts = by_grade.groupBy("column", "value").agg(F.sum("count").alias("count"))
+    profiles = charts.profiles_of(counts.where(F.col("column").isin(*HISTOGRAM_COLUMNS)), HISTOGRAM_COLUMNS)
+    specs = [charts.bin_spec(p) for p in profiles]
 
     def fig(col: str, mapping: dict) -> F.Column:
         out = F.lit(None).cast("int")

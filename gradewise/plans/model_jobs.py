@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from gradewise.functions.stats import varies
 from gradewise.operators import regression as reg
-from gradewise.operators.scoring import raw_score, score_records, standardise_inputs
+from gradewise.operators.scoring import form_score, raw_score, score_records, standardise_inputs
 from gradewise.plans.preparation import Preparation
-from gradewise.plans.student_jobs import prepare
+from gradewise.plans.student_jobs import latest_versions, prepare
 from gradewise.session import stable_path
 from gradewise.sources import csv as csv_io
 from gradewise.sources.models import (
@@ -45,6 +45,7 @@ SPLIT_KEY = "RecordId"
 
 @dataclass
 class Training:
+    """Ten fitted runs with the preparation whose rows they saw."""
     prep: Preparation
     results: list[reg.RunResult]
 
@@ -62,9 +63,11 @@ def _zscored(prep: Preparation) -> DataFrame:
     return prep.zscored_measures()
 
 
-def fit_runs(spark: SparkSession, data_dir: str, runs: int = RUNS) -> Training:
-    prep = prepare(spark, data_dir)
-    results = reg.repeated_holdout(_zscored(prep), SPLIT_KEY, LABEL, list(FEATURES), runs,
+def fit_runs(spark: SparkSession, data_dir: str, runs: int = RUNS, prep: Preparation | None = None,
+             zscored: DataFrame | None = None) -> Training:
+    """Fit seeded runs; ``zscored`` may be the saved output of ``prep`` to train from."""
+    prep = prep or prepare(spark, data_dir)
+    results = reg.repeated_holdout(zscored if zscored is not None else _zscored(prep), SPLIT_KEY, LABEL, list(FEATURES), runs,
                                    SEED_STEP, TRAIN_SHARE, REG_PARAM)
     return Training(prep, results)
 
@@ -229,3 +232,26 @@ def model_drift_by_term(spark: SparkSession, data_dir: str, version: str = SCORI
     return t.groupBy("Term").agg(
         F.count(F.lit(1)).cast("bigint").alias("n"), F.sqrt(mse).alias("rmse"),
         F.when(varies(y), F.lit(1.0) - mse / F.var_pop(y)).alias("r2"))
+
+
+def predict_missing_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored model's grade for every result whose latest version has none.
+
+    The score is null where one of the seven inputs is missing.
+    """
+    model = scoring_model(spark, data_dir)
+    named = ["StudentId", "SchoolId", "Term", "CourseCode"]
+    latest = latest_versions(prepare(spark, data_dir).distinct([*named, *model.inputs])).where(F.col(LABEL).isNull())
+    values = [F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")) for c in model.inputs]
+    return latest.select("RecordId", *named, form_score(raw_score(model, values)).alias("score"))
+
+
+def grade_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean hold-out RMSE and R2 of the ten runs with all inputs and without each in turn.
+
+    All eight sets of inputs are fitted and evaluated from the same sums of products, so
+    leaving inputs out adds no pass over the data.
+    """
+    rows = reg.holdout_ablation(_zscored(prepare(spark, data_dir)), SPLIT_KEY, LABEL, list(FEATURES), RUNS,
+                                SEED_STEP, TRAIN_SHARE, REG_PARAM)
+    return spark.createDataFrame(rows, "removed string, mean_rmse double, mean_r2 double")

@@ -92,3 +92,11 @@ MODEL_DRIFT_BY_TERM_SQL = (
     "SELECT Term, CAST(count(*) AS BIGINT) AS n, sqrt(avg((y - p) * (y - p))) AS rmse, "
     "CASE WHEN var_pop(y) > 0 THEN 1 - avg((y - p) * (y - p)) / var_pop(y) END AS r2 "
     "FROM e GROUP BY Term")
+
+PREDICT_MISSING_GRADES_SQL = (
+    f"WITH {DISTINCT_CTE},\n{SCORING_MODEL_CTE},\n"
+    "v AS (SELECT * REPLACE (CASE WHEN NOT isnan(Attendance) THEN Attendance END AS Attendance) FROM d "
+    "QUALIFY row_number() OVER (PARTITION BY RecordId ORDER BY SubmittedAt DESC) = 1)\n"
+    "SELECT v.RecordId, v.StudentId, v.SchoolId, v.Term, v.CourseCode, "
+    f"CASE WHEN ({linear_raw('v')}) IS NOT NULL THEN round(greatest(0.0, least(3.0, {linear_raw('v')})), 2) END AS score "
+    "FROM v, m WHERE v.FinalGrade IS NULL")

@@ -15,8 +15,8 @@ Plan shape, chosen for very large inputs:
   reports group by (so per-school and per-term reports read it too). Each fitting pass reads
   a few numeric columns instead of raw rows with long notes, and the
   checkpoint cuts the lineage, so a lost executor recomputes nothing upstream.
-  The first pass (all fences on all rows, the orientation, the row count) is
-  observed while the checkpoint is written, so it costs no extra scan; jobs
+  The orientation, the row count and a first guess of all fences (from small
+  sketches) are observed while the checkpoint is written, so they cost no extra scan; jobs
   that need no fences decide the orientation from two columns alone.
 * The fitted values are literals, so the full-width trimmed table is one scan,
   one filter and one shuffle, however many steps the trimming had.
@@ -39,8 +39,8 @@ from gradewise.operators.cleaning import (
     apply_scaler,
     complete_predicate,
     drop_duplicates,
-    fence_pass,
     fence_predicate,
+    fence_sketches,
     fit_scaler,
     fit_with,
     numeric_columns,
@@ -58,6 +58,10 @@ from gradewise.sources.tables import (
 )
 
 
+# Rank error of the sketches that the first guess of exact fences comes from.
+GUESS_ERROR = 0.005
+
+
 class Preparation:
     """Lazily fitted preparation of one raw student table.
 
@@ -152,11 +156,10 @@ class Preparation:
     @cached_property
     def _materialised(self):
         """The narrow projection of C, checkpointed to the session's shared folder,
-        with the first fitting pass observed while it is written."""
+        with the first fitting pass observed while it is written (see ``fit_with``)."""
         shared_dir(self.raw.sparkSession)
         observed = Observation()
-        aggs = fence_pass(self.trim_columns, [None] * len(self.trim_columns),
-                          self.relative_error) + self._first_pass()
+        aggs = fence_sketches(self.trim_columns, self.relative_error or GUESS_ERROR) + self._first_pass()
         narrow = self.complete([*self.measures, *self.group_columns])
         work = narrow.observe(observed, *aggs).checkpoint(eager=True)
         return work, Row(**observed.get)
@@ -170,12 +173,11 @@ class Preparation:
     def _fit(self) -> tuple[Orientation, list[FenceStep], int]:
         known = self.__dict__.get("orientation")
         work, first_row = self._materialised
-        steps, extra, n_after = fit_with(work, self.trim_columns, self.k,
-                                         self.relative_error, self.skip_zero_iqr,
-                                         self._first_pass(), first_row)
+        steps, n_after = fit_with(work, self.trim_columns, self.k, self.relative_error,
+                                  self.skip_zero_iqr, first_row.asDict())
         if known is None:
-            r = extra["__r"]
-            known = Orientation(int(extra["__rows"]), r, r is not None and r < self.threshold)
+            r = first_row["__r"]
+            known = Orientation(int(first_row["__rows"]), r, r is not None and r < self.threshold)
             self.__dict__["orientation"] = known
         return known, steps, n_after
 

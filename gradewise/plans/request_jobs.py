@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.operators.scoring import (
@@ -15,7 +15,9 @@ from gradewise.operators.scoring import (
 from gradewise.functions.dates import utc_date
 from gradewise.operators.cleaning import drop_duplicates
 from gradewise.plans.model_jobs import scoring_model
+from gradewise.plans.student_jobs import latest_versions, prepare
 from gradewise.sources.tables import (
+    LABEL,
     MODEL_INPUTS,
     REQUEST_TABLE,
     UPLOAD_TABLE,
@@ -124,3 +126,46 @@ def score_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("bigint").alias("n"),
         F.count_if("is_valid").cast("bigint").alias("n_valid"),
         (F.count_if("is_valid") / F.count(F.lit(1))).alias("valid_share"))
+
+
+def repeated_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uploaded files that repeat an earlier file of the same school line by line.
+
+    Each file is reduced to its number of lines and two sums of line hashes (number and text
+    of every line), combined map-side, so a huge file is never gathered. Files of a school
+    that agree in all three are the same; the first uploaded is the original.
+    """
+    lines = read_table(spark, data_dir, UPLOAD_TABLE)
+    sums = [F.sum(F.xxhash64(F.lit(seed), "LineNo", "Line").cast("decimal(38,0)")).alias(f"hash{seed}") for seed in (1, 2)]
+    files = lines.groupBy("UploadId").agg(F.min("SchoolId").alias("SchoolId"), F.min("UploadedAt").alias("UploadedAt"),
+                                          F.count(F.lit(1)).alias("n_lines"), *sums)
+    same = ["SchoolId", "n_lines", "hash1", "hash2"]
+    first = files.groupBy(*same).agg(F.min(F.struct("UploadedAt", "UploadId")).alias("first"))
+    return files.join(first, same).where(F.col("UploadId") != F.col("first.UploadId")).select(
+        "UploadId", "SchoolId", "UploadedAt", F.col("first.UploadId").alias("original_id"), "n_lines")
+
+
+def compare_scores_with_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each valid request of a known student beside the next result that student received.
+
+    A result's time is when it was first submitted, its grade the last correction's. Requests
+    and results of a student are put in one line from the latest to the earliest, where the
+    next result of a request is simply the last one before it; no pairs are formed.
+    """
+    requests = score_requests(distinct_requests(spark, data_dir).where(F.col("StudentId").isNotNull()),
+                              scoring_model(spark, data_dir), keep=["RequestId", "StudentId", "Channel", "ReceivedAt"])
+    prep = prepare(spark, data_dir)
+    first = prep.raw.groupBy("RecordId").agg(F.min("SubmittedAt").alias("at"))
+    results = latest_versions(prep.oriented(["StudentId", "Term"])).join(first, "RecordId")
+    result = F.struct("RecordId", "Term", LABEL)
+    events = requests.where("is_valid").select(
+        "StudentId", F.col("ReceivedAt").alias("at"), F.lit(0).alias("kind"), F.lit(0).cast("bigint").alias("order"),
+        F.struct("RequestId", "Channel", "score").alias("request"), F.lit(None).alias("result")
+    ).unionByName(results.select(
+        "StudentId", "at", F.lit(1).alias("kind"), F.col("RecordId").alias("order"),
+        F.lit(None).alias("request"), result.alias("result")))
+    backwards = Window.partitionBy("StudentId").orderBy(F.desc("at"), "kind", F.desc("order")).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    following = events.withColumn("next", F.last("result", ignorenulls=True).over(backwards)).where("kind = 0")
+    return following.select("request.RequestId", "StudentId", "request.Channel", "request.score", "next.*",
+                            (F.col("request.score") - F.col(f"next.{LABEL}")).alias("error"))

@@ -6,6 +6,7 @@ Views: ``scoring_requests``, ``grade_models`` and ``raw_uploads``.
 from __future__ import annotations
 
 from gradewise.plans.model_sql import INPUTS, SCORING_MODEL_CTE, linear_raw
+from gradewise.plans.student_sql import ORIENTED_PREFIX
 
 # Optional sign, digits with at most one decimal point, optional exponent (full match).
 NUMBER_RE = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
@@ -122,3 +123,22 @@ SCORE_REQUEST_VOLUME_SQL = (
     f"s AS (SELECT Channel, {_utc_date('ReceivedAt')} AS day, ({_N_INVALID}) = 0 AS is_valid FROM p)\n"
     "SELECT Channel, day, CAST(count(*) AS BIGINT) AS n, CAST(count_if(is_valid) AS BIGINT) AS n_valid, "
     "count_if(is_valid) / count(*) AS valid_share FROM s GROUP BY Channel, day")
+
+REPEATED_UPLOADS_SQL = (
+    "WITH f AS (SELECT UploadId, any_value(SchoolId) AS SchoolId, any_value(UploadedAt) AS UploadedAt, count(*) AS n_lines, "
+    "list({'n': LineNo, 'l': Line} ORDER BY LineNo) AS lines FROM raw_uploads GROUP BY UploadId),\n"
+    "o AS (SELECT *, first_value(UploadId) OVER (PARTITION BY SchoolId, lines ORDER BY UploadedAt, UploadId) AS original_id "
+    "FROM f)\n"
+    "SELECT UploadId, SchoolId, UploadedAt, original_id, n_lines FROM o WHERE UploadId <> original_id")
+
+# Each request beside all later results of its student, of which the first is taken.
+COMPARE_SCORES_SQL = (
+    f"{ORIENTED_PREFIX},\ns AS ({SCORE_REQUESTS_SQL}),\n"
+    "q AS (SELECT DISTINCT s.RequestId, x.StudentId, x.Channel, s.ReceivedAt, s.score FROM s JOIN scoring_requests x "
+    "USING (RequestId) WHERE s.is_valid AND x.StudentId IS NOT NULL),\n"
+    "v AS (SELECT * FROM o QUALIFY row_number() OVER (PARTITION BY RecordId ORDER BY SubmittedAt DESC) = 1),\n"
+    "e AS (SELECT v.*, a.first_at FROM v JOIN (SELECT RecordId, min(SubmittedAt) AS first_at FROM student_performance "
+    "GROUP BY RecordId) a USING (RecordId))\n"
+    "SELECT q.RequestId, q.StudentId, q.Channel, q.score, e.RecordId, e.Term, e.FinalGrade, q.score - e.FinalGrade AS error "
+    "FROM q LEFT JOIN e ON q.StudentId = e.StudentId AND e.first_at > q.ReceivedAt "
+    "QUALIFY row_number() OVER (PARTITION BY q.RequestId ORDER BY e.first_at, e.RecordId) = 1")

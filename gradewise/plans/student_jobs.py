@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gradewise.functions.dates import utc_date
+from gradewise.functions.text import strip_space
 from gradewise.operators import cleaning, profiling
 from gradewise.plans.preparation import Preparation
 from gradewise.sources import csv as csv_io
@@ -22,7 +24,9 @@ from gradewise.sources.tables import (
     GRADE_LOW,
     LABEL,
     STUDENT_KEY,
+    TERM_TABLE,
     read_students,
+    read_table,
 )
 from gradewise.session import stable_path
 
@@ -144,12 +148,7 @@ def feature_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fences of every trimmed measure, all on the oriented rows at once."""
     prep = prepare(spark, data_dir)
-    # The quartiles are observed while the narrow rows are checkpointed; one more
-    # pass counts the rows outside the fences.
-    observed = Observation()
-    rows = prep.complete(prep.trim_columns).observe(
-        observed, *profiling.quartile_aggs(prep.trim_columns)).checkpoint(eager=True)
-    return profiling.iqr_fences(rows, prep.trim_columns, quartiles=observed.get)
+    return profiling.iqr_fences(prep.complete(prep.trim_columns).checkpoint(eager=True), prep.trim_columns)
 
 
 def outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,15 +333,16 @@ def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A school corrects a result by sending its RecordId again later with
     changed values; analyses that count each result once should use the
-    latest version. Rows equal in (RecordId, SubmittedAt) are copies, so one
-    ``max_by`` per RecordId over the raw rows gives the latest distinct row:
-    one shuffle, combined map-side, so a record sent or corrected many times
-    is never gathered into one task.
+    latest version. Its time is found on two columns alone; the rows that have
+    it are then distinct but for exact copies.
     """
-    d = read_students(spark, data_dir)
-    latest = d.groupBy("RecordId").agg(
-        F.max_by(F.struct(*[F.col(c) for c in d.columns]), F.col("SubmittedAt")).alias("r"))
-    return latest.select("r.*")
+    return latest_versions(cleaning.drop_duplicates(read_students(spark, data_dir)))
+
+
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """Of distinct rows, the one submitted last for each RecordId."""
+    last = rows.groupBy("RecordId").agg(F.max("SubmittedAt").alias("SubmittedAt"))
+    return rows.join(last, ["RecordId", "SubmittedAt"]).select(*rows.columns)
 
 
 def grade_correlations_by_term(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -392,14 +392,13 @@ def term_index(term: str | F.Column) -> F.Column:
 def student_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per known student over the trimmed rows: results, first and latest term, mean
     oriented grade, and the grade's least-squares trend per term (null when all of the
-    student's results fall in one term).
+    student's results fall in one term). A corrected result counts once, as last submitted.
 
     One aggregate of integer sums per student, combined map-side, so a student with
     many results is never gathered into one task. The trend is the exact ratio of
     integer sums, divided once, so it does not depend on summation order.
     """
-    t = prepare(spark, data_dir).trimmed(["StudentId", "Term"]).where(
-        F.col("StudentId").isNotNull())
+    t = latest_versions(prepare(spark, data_dir).trimmed(["StudentId", "Term"]))
     x, y = term_index("Term").cast("bigint"), F.col(LABEL).cast("bigint")
     wide = "decimal(38,0)"
     sums = t.groupBy("StudentId").agg(
@@ -413,3 +412,46 @@ def student_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     trend = F.when(den > 0, num.cast("double") / den.cast("double"))
     return sums.select("StudentId", "n", "first_term", "last_term", "mean_grade",
                        trend.alias("grade_trend"))
+
+
+# Days after the end of a term from which a submission counts as late.
+LATE_DAYS = 30
+
+
+def late_submission_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per school and term: distinct rows, those submitted 30 days or more after the term
+    ended, their share, and the most days that one of them was late.
+
+    A term that the calendar lacks has only its number of rows.
+    """
+    rows = prepare(spark, data_dir).distinct(["SchoolId", "Term"])
+    terms = read_table(spark, data_dir, TERM_TABLE).select("Term", "EndDate")
+    days = F.date_diff(utc_date("SubmittedAt"), F.col("EndDate"))
+    counts = rows.join(terms, "Term", "left").withColumn("days", days).groupBy("SchoolId", "Term").agg(
+        F.count(F.lit(1)).alias("n"), F.count("EndDate").alias("dated"),
+        F.count_if(F.col("days") >= LATE_DAYS).alias("late"),
+        F.max(F.when(F.col("days") >= LATE_DAYS, F.col("days"))).alias("max_days_late"))
+    late = F.when(F.col("dated") > 0, F.col("late"))
+    return counts.select("SchoolId", "Term", "n", late.alias("n_late"), (late / F.col("n")).alias("late_share"),
+                         "max_days_late")
+
+
+def _distribution_by(rows: DataFrame, group: str) -> DataFrame:
+    """Rows and share of each grade band within each value of ``group``."""
+    counts = rows.groupBy(group, LABEL).agg(F.count(F.lit(1)).alias("count"))
+    return counts.withColumn("share", F.col("count") / F.sum("count").over(Window.partitionBy(group)))
+
+
+def grade_distribution_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trimmed rows and shares per grade band and gender, with free text brought to
+    Female, Male and Other."""
+    entered = F.lower(strip_space("Gender"))
+    gender = F.when(entered.isin("female", "f"), "Female").when(entered.isin("male", "m"), "Male").otherwise("Other")
+    return _distribution_by(prepare(spark, data_dir).trimmed(["Gender"]).withColumn("Gender", gender), "Gender")
+
+
+def grade_distribution_by_course(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trimmed rows and shares per grade band and course, whatever the case and outer
+    white space of the course code."""
+    rows = prepare(spark, data_dir).trimmed(["CourseCode"])
+    return _distribution_by(rows.withColumn("CourseCode", F.upper(strip_space("CourseCode"))), "CourseCode")

@@ -267,10 +267,31 @@ STUDENT_PROGRESS_SQL = (
     f"{TRIMMED_PREFIX},\n"
     "p AS (SELECT StudentId, Term, CAST(FinalGrade AS HUGEINT) AS y, "
     "CAST((CAST(substr(Term, 1, 4) AS INTEGER) - 2000) * 2 + CAST(substr(Term, 7, 1) AS INTEGER) - 1 "
-    "AS HUGEINT) AS x FROM t WHERE StudentId IS NOT NULL),\n"
+    "AS HUGEINT) AS x FROM t QUALIFY row_number() OVER (PARTITION BY RecordId ORDER BY SubmittedAt DESC) = 1),\n"
     "s AS (SELECT StudentId, count(*) AS n, min(Term) AS first_term, max(Term) AS last_term, "
     "avg(y) AS mean_grade, sum(x) AS sx, sum(y) AS sy, sum(x * x) AS sxx, sum(x * y) AS sxy "
     "FROM p GROUP BY StudentId)\n"
     "SELECT StudentId, CAST(n AS BIGINT) AS n, first_term, last_term, mean_grade, "
     "CASE WHEN n * sxx - sx * sx > 0 THEN CAST(n * sxy - sx * sy AS DOUBLE) / "
     "CAST(n * sxx - sx * sx AS DOUBLE) END AS grade_trend FROM s")
+
+LATE_SUBMISSION_SQL = (
+    "WITH d AS (SELECT DISTINCT * FROM student_performance),\n"
+    "r AS (SELECT d.SchoolId, d.Term, c.EndDate, date_diff('day', c.EndDate, CAST(d.SubmittedAt AS DATE)) AS days "
+    "FROM d LEFT JOIN term_calendar c USING (Term))\n"
+    "SELECT SchoolId, Term, count(*) AS n, CASE WHEN count(EndDate) > 0 THEN count_if(days >= 30) END AS n_late, "
+    "CASE WHEN count(EndDate) > 0 THEN count_if(days >= 30) / count(*) END AS late_share, "
+    "max(days) FILTER (days >= 30) AS max_days_late FROM r GROUP BY SchoolId, Term")
+
+
+def _distribution_sql(column: str, value: str) -> str:
+    return (f"{TRIMMED_PREFIX},\ng AS (SELECT {value} AS {column}, FinalGrade FROM t)\n"
+            f"SELECT {column}, FinalGrade, count(*) AS count, "
+            f"count(*) / sum(count(*)) OVER (PARTITION BY {column}) AS share FROM g GROUP BY {column}, FinalGrade")
+
+
+GRADE_DISTRIBUTION_BY_GENDER_SQL = _distribution_sql(
+    "Gender", "CASE WHEN lower(trim(Gender, e' \\t\\r\\n')) IN ('female', 'f') THEN 'Female' "
+              "WHEN lower(trim(Gender, e' \\t\\r\\n')) IN ('male', 'm') THEN 'Male' ELSE 'Other' END")
+
+GRADE_DISTRIBUTION_BY_COURSE_SQL = _distribution_sql("CourseCode", "upper(trim(CourseCode, e' \\t\\r\\n'))")

@@ -53,6 +53,12 @@ CASES = [
     (student_jobs.correction_report, student_sql.CORRECTION_REPORT_SQL),
     (student_jobs.student_progress, student_sql.STUDENT_PROGRESS_SQL),
     (student_jobs.grade_correlations_by_term, student_sql.GRADE_CORRELATIONS_BY_TERM_SQL),
+    (student_jobs.late_submission_report, student_sql.LATE_SUBMISSION_SQL),
+    (student_jobs.grade_distribution_by_gender, student_sql.GRADE_DISTRIBUTION_BY_GENDER_SQL),
+    (student_jobs.grade_distribution_by_course, student_sql.GRADE_DISTRIBUTION_BY_COURSE_SQL),
+    (request_jobs.repeated_uploads, request_sql.REPEATED_UPLOADS_SQL),
+    (request_jobs.compare_scores_with_results, request_sql.COMPARE_SCORES_SQL),
+    (model_jobs.predict_missing_grades, model_sql.PREDICT_MISSING_GRADES_SQL),
     (model_jobs.model_drift_by_term, model_sql.MODEL_DRIFT_BY_TERM_SQL),
     (request_jobs.request_score_summary, request_sql.REQUEST_SCORE_SUMMARY_SQL),
     (explore.feature_histograms, explore_sql.HISTOGRAM_SQL),
