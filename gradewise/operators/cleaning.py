@@ -23,7 +23,7 @@ from gradewise.functions.stats import (
     quote,
     safe_std,
 )
-from gradewise.operators.quantiles import quartiles_where
+from gradewise.operators.quantiles import leading_quartiles
 
 # The types treated as measures. Wider integers are identifiers, not measures.
 NUMERIC_TYPES = (IntegerType, DoubleType)
@@ -228,12 +228,11 @@ def fence_sketches(columns: Sequence[str], relative_error: float,
 
 def _exact_pass(df: DataFrame, columns: Sequence[str], guesses: Sequence[FenceStep | None]) -> dict:
     """The results of ``fence_sketches`` with exact quartiles, from value counts."""
-    items, prefix = [], "true"
-    for c, guess in zip(columns, guesses):
-        items.append((c, prefix))
-        if guess is not None:
-            prefix = f"{prefix} AND {guess.sql()}"
-    found = quartiles_where(df, [*items, (None, prefix)])
+    depth = F.lit(len(columns) + 1)
+    for j in reversed(range(len(columns))):  # a row counts up to the first fence it is outside of
+        if guesses[j] is not None:
+            depth = F.when(F.expr(guesses[j].sql()), depth).otherwise(j + 1)
+    found = leading_quartiles(df, columns, depth)
     row = {"__after": found[-1]["rows"]}
     for j, f in enumerate(found[:-1]):
         row |= {f"__n{j}": f["rows"], f"__a{j}": f["q1"], f"__b{j}": f["q3"]}

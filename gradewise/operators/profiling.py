@@ -28,7 +28,7 @@ from gradewise.functions.stats import (
     varies,
 )
 from gradewise.operators.cleaning import FenceStep, numeric_columns
-from gradewise.operators.quantiles import quartiles_where
+from gradewise.operators.quantiles import leading_quartiles
 
 
 def _inline(agg_row: DataFrame, structs: list[Column]) -> DataFrame:
@@ -243,7 +243,7 @@ def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFra
     if not columns:
         return spark.createDataFrame([], "column string, q1 double, q3 double, iqr double, "
                                          "lower double, upper double, n_outside bigint")
-    quartiles = quartiles_where(df, [(c, "true") for c in columns])
+    quartiles = leading_quartiles(df, columns)
     fences = []
     for c, found in zip(columns, quartiles):
         q1, q3 = found["q1"], found["q3"]

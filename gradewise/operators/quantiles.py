@@ -34,14 +34,18 @@ def share_rank(share: float) -> Callable[[Column], Column]:
     return lambda n: F.greatest(F.ceil(n * F.lit(share)), F.lit(1))
 
 
-def quartiles_where(df: DataFrame, items: Sequence[tuple[str | None, str]]) -> list[dict]:
-    """For each (column, SQL condition): ``rows`` that meet the condition, and ``q1`` and
-    ``q3`` of the column over them, each a value of the data (null without values)."""
-    parts = [F.struct(F.lit(i).alias("item"), F.expr(where).alias("holds"),
-                      (F.col(column) if column else F.lit(None)).cast("double").alias("value"))
-             for i, (column, where) in enumerate(items)]
-    counts = df.select(F.explode(F.array(*parts)).alias("p")).where("p.holds").groupBy(
-        F.col("p.item").alias("item"), F.col("p.value").alias("value")).count()
+def leading_quartiles(df: DataFrame, columns: Sequence[str], depth: Column | None = None) -> list[dict]:
+    """``rows``, ``q1`` and ``q3`` of each column, where a row counts only for its first
+    ``depth`` columns (by default for all). Quartiles are values of the data, null without any.
+
+    One more entry has in ``rows`` how many rows have a depth beyond the last column.
+    """
+    items = [F.struct(F.lit(i).alias("item"), (F.col(c) if c else F.lit(None)).cast("double").alias("value"))
+             for i, c in enumerate([*columns, None])]
+    taken = F.array(*items)
+    if depth is not None:
+        taken = F.slice(taken, F.lit(1), depth)
+    counts = df.select(F.explode(taken).alias("p")).groupBy("p.item", "p.value").count()
     found = {r["item"]: r.asDict() for r in ranked_values(
         counts, ["item"], {"q1": share_rank(0.25), "q3": share_rank(0.75)}).collect()}
     return [found.get(i, {"rows": 0, "q1": None, "q3": None}) for i in range(len(items))]

@@ -6,9 +6,10 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradewise.operators import charts, cleaning
-from gradewise.operators.quantiles import quartiles_where
+from gradewise.operators.quantiles import leading_quartiles
 from gradewise.plans import student_jobs
 from gradewise.plans.refresh import refresh_models_and_scores
 from gradewise.plans.request_jobs import repeated_uploads
@@ -18,7 +19,8 @@ def test_quartiles_of_a_continuous_column(spark):
     rng = random.Random(0)
     values = [rng.gauss(0, 1) for _ in range(20_001)] + [None] * 5
     df = spark.createDataFrame([(v, i % 3) for i, v in enumerate(values)], "x double, g int").repartition(6)
-    whole, part, none = quartiles_where(df, [("x", "true"), ("x", "g = 1"), ("x", "g = 9")])
+    df = df.selectExpr("x", "x AS y", "if(g = 1, 2, 1) AS depth")
+    whole, part, none = leading_quartiles(df, ["x", "y"], F.col("depth"))
     known = sorted(v for v in values if v is not None)
     some = sorted(v for i, v in enumerate(values) if i % 3 == 1 and v is not None)
     assert whole == {"item": 0, "rows": len(values), "known": len(known),
