@@ -25,6 +25,8 @@ from gradewise.sources.tables import LABEL, MODEL_INPUTS
 # The columns an upload carries: the seven model inputs and the label.
 UPLOAD_COLUMNS = (*MODEL_INPUTS, LABEL)
 BOM = "\ufeff"
+# Lines of one file that a header is joined to at once.
+LINES_PER_RUN = 500_000
 # Trimmed from both ends of a line or field.
 LINE_SPACE = " \t\r\n"
 FIELD_SPACE = " \t\r"
@@ -53,12 +55,15 @@ def attach_headers(lines: DataFrame, file_col: str = "UploadId", line_col: str =
                    text_col: str = "Line") -> DataFrame:
     """Add each file's parsed header (HeaderNames, HeaderText, HasBom) to all of its lines.
 
-    The header is parsed once per file, then joined on the file id; a very
-    large file is split by adaptive skew handling.
+    The header is parsed once per file. It is joined to runs of half a million lines
+    rather than to whole files, so the lines of a very large file stay spread.
     """
+    run = F.floor((F.col(line_col) - 1) / LINES_PER_RUN)
+    runs = lines.groupBy(file_col).agg(F.max(run).alias("__last"))
     first = lines.where(F.col(line_col) == 1).select(file_col, F.col(text_col).alias("Header"))
-    headers = first.withColumns(header_columns(F.col("Header"))).drop("Header")
-    return lines.join(headers, file_col, "left")
+    headers = first.withColumns(header_columns(F.col("Header"))).drop("Header").join(runs, file_col)
+    headers = headers.withColumn("__run", F.explode(F.sequence(F.lit(0).cast("bigint"), "__last"))).drop("__last")
+    return lines.withColumn("__run", run).join(headers, [file_col, "__run"], "left").drop("__run")
 
 
 def _field_value(field: Column) -> tuple[Column, Column]:
