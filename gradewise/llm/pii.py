@@ -30,6 +30,7 @@ SPAN_TYPE = "array<struct<kind:string,start:int,end:int,value:string,score:doubl
 HIT_TYPE = "array<struct<start:int,value:string>>"
 ACCEPTED_SCORE = 0.5
 CONTEXT_CHARACTERS = 40
+HITS_PER_BLOCK = 100
 
 
 @dataclass(frozen=True)
@@ -85,7 +86,21 @@ def _hits(text: Column, pattern: str) -> Column:
             F.when(part["value"].isNull(), state["found"])
             .otherwise(F.concat(state["found"], F.array(hit))).alias("found"))
 
-    return F.aggregate(parts, nothing, add, lambda state: state["found"])
+    def join(state: Column, block: Column) -> Column:
+        moved = F.transform(block["found"], lambda hit: F.struct(
+            (hit["start"] + state["at"]).alias("start"), hit["value"].alias("value")))
+        return F.struct((state["at"] + block["at"]).alias("at"),
+                        F.concat(state["found"], F.array(moved)).alias("found"))
+
+    def in_blocks(parts: Column) -> Column:
+        """Adding to a list copies it, so lists are kept short and put together at the end."""
+        numbers = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / HITS_PER_BLOCK).cast("int"))
+        blocks = F.transform(numbers, lambda i: F.aggregate(
+            F.slice(parts, i * HITS_PER_BLOCK + 1, F.lit(HITS_PER_BLOCK)), nothing, add))
+        none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{HIT_TYPE}>").alias("found"))
+        return F.flatten(F.aggregate(blocks, none, join, lambda state: state["found"]))
+
+    return F.transform(F.array(parts), in_blocks)[0]
 
 
 def _digits(value: Column) -> Column:
