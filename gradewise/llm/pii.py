@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from gradewise.llm.common import text_or_empty
 
 SPAN_TYPE = "array<struct<kind:string,start:int,end:int,value:string,score:double>>"
-HIT_TYPE = "array<struct<start:int,value:string>>"
+HIT_TYPE = "array<struct<start:int,value:string,before:string>>"
 ACCEPTED_SCORE = 0.5
 CONTEXT_CHARACTERS = 40
 HITS_PER_BLOCK = 100
@@ -69,36 +69,50 @@ KINDS = (
 BASE_KINDS = tuple(k.name for k in KINDS[:4])
 
 
+def _last(text: Column) -> Column:
+    """The characters at the end of ``text`` that count as context of what follows."""
+    return F.substring(text, -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS)
+
+
 def _hits(text: Column, pattern: str) -> Column:
-    """Start and value of every match, leftmost first and without overlaps.
+    """Start and value of every match, leftmost first and without overlaps, and the
+    characters shortly before it.
 
     Splitting by the pattern gives the text between matches, so lengths add up to starts.
     """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(HIT_TYPE).alias("found"))
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
-        hit = F.struct(start.alias("start"), part["value"].alias("value"))
+        before = _last(F.concat(state["before"], part["gap"]))
+        hit = F.struct(start.alias("start"), part["value"].alias("value"), before.alias("before"))
         return F.struct(
             (start + F.coalesce(F.length(part["value"]), F.lit(0))).alias("at"),
+            _last(F.concat(before, F.coalesce(part["value"], F.lit("")))).alias("before"),
             F.when(part["value"].isNull(), state["found"])
             .otherwise(F.concat(state["found"], F.array(hit))).alias("found"))
 
     def join(state: Column, block: Column) -> Column:
         moved = F.transform(block["found"], lambda hit: F.struct(
-            (hit["start"] + state["at"]).alias("start"), hit["value"].alias("value")))
+            (hit["start"] + state["at"]).alias("start"), hit["value"].alias("value"), hit["before"].alias("before")))
         return F.struct((state["at"] + block["at"]).alias("at"),
                         F.concat(state["found"], F.array(moved)).alias("found"))
 
     def in_blocks(parts: Column) -> Column:
         """Adding to a list copies it, so lists are kept short and put together at the end."""
+        def found_in(i: Column) -> Column:
+            # Every match has a character at least, so so many parts hold a block's context.
+            earlier = F.slice(parts, F.greatest(i * HITS_PER_BLOCK - CONTEXT_CHARACTERS, F.lit(0)) + 1,
+                              F.least(i * HITS_PER_BLOCK, F.lit(CONTEXT_CHARACTERS)))
+            before = F.array_join(F.transform(earlier, lambda part: F.concat(part["gap"], part["value"])), "")
+            nothing = F.struct(F.lit(0).alias("at"), _last(before).alias("before"),
+                               F.array().cast(HIT_TYPE).alias("found"))
+            return F.aggregate(F.slice(parts, i * HITS_PER_BLOCK + 1, F.lit(HITS_PER_BLOCK)), nothing, add)
+
         numbers = F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / HITS_PER_BLOCK).cast("int"))
-        blocks = F.transform(numbers, lambda i: F.aggregate(
-            F.slice(parts, i * HITS_PER_BLOCK + 1, F.lit(HITS_PER_BLOCK)), nothing, add))
         none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{HIT_TYPE}>").alias("found"))
-        return F.flatten(F.aggregate(blocks, none, join, lambda state: state["found"]))
+        return F.flatten(F.aggregate(F.transform(numbers, found_in), none, join, lambda state: state["found"]))
 
     return F.transform(F.array(parts), in_blocks)[0]
 
@@ -145,9 +159,8 @@ def _confirmed(kind: str, value: Column) -> Column:
 
 def _spans(text: Column, kind: Kind) -> Column:
     def scored(hit: Column) -> Column:
-        begin = F.greatest(hit["start"] - CONTEXT_CHARACTERS, F.lit(0))
-        before = F.lower(F.substring(text, begin + 1, hit["start"] - begin))
-        bonus = F.when(F.rlike(before, F.lit(kind.context)), kind.bonus).otherwise(0.0) if kind.context else F.lit(0.0)
+        near = F.rlike(F.lower(hit["before"]), F.lit(kind.context))
+        bonus = F.when(near, kind.bonus).otherwise(0.0) if kind.context else F.lit(0.0)
         return F.struct(F.lit(kind.name).alias("kind"), hit["start"].alias("start"),
                         (hit["start"] + F.length(hit["value"])).alias("end"), hit["value"].alias("value"),
                         (F.lit(kind.score) + bonus).alias("score"))
@@ -189,19 +202,34 @@ def masked(text: str | Column, spans: Column) -> Column:
     text = F.col(text) if isinstance(text, str) else text
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def add(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
+        end = F.greatest(state["at"], span["end"])
+        gap = F.substring(state["rest"], F.lit(1), span["start"] - state["at"])
         return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] < state["at"], state["parts"]).otherwise(F.concat(
-                state["parts"], F.array(gap, F.concat(F.lit("<"), span["kind"], F.lit(">"))))).alias("parts"))
+            end.alias("at"),
+            F.substring(state["rest"], end - state["at"] + 1, F.length(state["rest"])).alias("rest"),
+            F.when(span["start"] < state["at"], state["done"]).otherwise(
+                F.concat(state["done"], gap, F.lit("<"), span["kind"], F.lit(">"))).alias("done"))
+
+    def add_block(state: Column, block: Column) -> Column:
+        """Each block works on its own stretch of the text, so long texts are not copied for every span."""
+        end = F.greatest(state["at"], F.array_max(block["end"]))
+        stretch = F.substring(text, state["at"] + 1, end - state["at"])
+        begin = F.struct(state["at"].alias("at"), stretch.alias("rest"), F.lit("").alias("done"))
+        return F.struct(end.alias("at"), F.concat(state["parts"], F.array(
+            F.aggregate(block, begin, add, lambda s: s["done"]))).alias("parts"))
 
     def close(state: Column) -> Column:
         return F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
 
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, nothing, add, close)).otherwise(text)
+    def in_blocks(ordered: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(ordered) - 1) / HITS_PER_BLOCK).cast("int"))
+        blocks = F.transform(numbers, lambda i: F.slice(ordered, i * HITS_PER_BLOCK + 1, F.lit(HITS_PER_BLOCK)))
+        nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+        return F.aggregate(blocks, nothing, add_block, close)
+
+    return F.when(F.size(spans) > 0, F.transform(F.array(ordered), in_blocks)[0]).otherwise(text)
 
 
 def with_spans(docs: DataFrame, text: str = "text", column: str = "spans") -> DataFrame:

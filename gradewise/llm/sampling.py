@@ -20,10 +20,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     ``weight``: how many labelled rows of its class each stands for.
 
     The choice depends only on the keys, so it repeats. Rows with a null key or label are
-    not used. ``labels`` must hold only rows that may be learnt from.
+    not used. A key counts once however often it occurs: with its highest label, and the
+    first of its texts in alphabetical order. ``labels`` must hold only rows that may be
+    learnt from.
     """
-    known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(
-        F.col(key).alias("__key"), (F.col(label) > 0).cast("int").alias("label"))
+    known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()) \
+        .groupBy(F.col(key).alias("__key")).agg(F.max((F.col(label) > 0).cast("int")).alias("label"))
     sizes = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     share = F.lit(0.0)
     for value, size in sizes.items():
@@ -32,6 +34,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
     texts = docs.select(F.col(key).alias("__doc"), text_or_empty(text).alias("text")) \
         .where(F.length("text") <= longest) \
         .join(F.broadcast(chosen), F.col("__doc") == F.col("__key")) \
+        .groupBy("__key", "label").agg(F.min("text").alias("text")) \
         .select("text", "label", F.xxhash64("__key").alias("order"))
     found = texts.toArrow().sort_by([("order", "ascending"), ("text", "ascending")])
     parts = []

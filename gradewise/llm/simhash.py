@@ -208,29 +208,42 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     have fingerprint 0 and are linked with each other like any others. Repeated rows are
     linked and all stay. Rows without a key are left out. Other columns do not matter.
     """
+    return _grouped(docs, key, text, words, reach).select(
+        F.col("key").alias(key), F.col("value").alias("fingerprint"), "component")
+
+
+def _grouped(docs: DataFrame, key: str, text: str, words: int, reach: int) -> DataFrame:
+    """``key``, ``text_hash``, fingerprint ``value`` and ``component`` of each document."""
     marked = cut(docs.where(F.col(key).isNotNull()).select(
-        F.col(key).cast("long").alias("key"), fingerprints(text, words).alias("value")))
+        F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("text_hash"),
+        fingerprints(text, words).alias("value")))
     values = cut(marked.groupBy("value").agg(F.min("key").alias("representative")))
     groups = connected_components(close_links(values, reach))
     named = values.join(groups, values["representative"] == groups["node"], "left").select(
         "value", F.coalesce("component", "representative").alias("component"))
-    return marked.join(named, "value").select(F.col("key").alias(key), F.col("value").alias("fingerprint"), "component")
+    return marked.join(named, "value")
 
 
 def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = SHINGLE_WORDS,
                    reach: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest key.
 
-    Of rows that share that key one stays. Rows without a key cannot be compared and stay.
+    Where several rows of a component share that key, one of them stays. Rows without a key
+    cannot be compared and stay.
     """
-    found = near_duplicates(docs, key, text, words, reach)
-    dropped = found.where(F.col(key) != F.col("component")).select(F.col(key).alias("__copy")).distinct()
-    kept = docs.join(dropped, docs[key] == dropped["__copy"], "left_anti")
-    return one_per_key(kept, key)
+    found = _grouped(docs, key, text, words, reach)
+    dropped = found.where("key != component").select(
+        F.col("key").alias("__copy"), F.col("text_hash").alias("__copy_text")).distinct()
+    same = (docs[key] == dropped["__copy"]) & (F.xxhash64(docs[text]) == dropped["__copy_text"])
+    return one_per_key(docs.join(dropped, same, "left_anti"), key, text)
 
 
-def one_per_key(docs: DataFrame, key: str) -> DataFrame:
-    """One row for each key, and all rows without one."""
-    order = Window.partitionBy(key).orderBy(key)
-    return docs.withColumn("__row", F.row_number().over(order)) \
-        .where((F.col("__row") == 1) | F.col(key).isNull()).drop("__row")
+def one_per_key(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """One row for each key, chosen by a hash of its text, and all rows without one.
+
+    Rows without a key are numbered, so that they stay spread over the cluster.
+    """
+    alone = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
+    order = Window.partitionBy(key, "__alone").orderBy(F.xxhash64(text))
+    return docs.withColumn("__alone", alone).withColumn("__row", F.row_number().over(order)) \
+        .where(F.col("__row") == 1).drop("__row", "__alone")

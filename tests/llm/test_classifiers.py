@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from gradewise.llm import jobs, quality, toxicity
+from gradewise.llm import jobs, quality, sampling, toxicity
 
 ODD = [None, "", " \n", "?!", "a", "x" * 200_000, "word " * 60_000, "é\x00\x1c"]
 
@@ -34,6 +34,13 @@ def test_held_out_accuracy(spark, data_root, job, label, least):
     assert ((rows["predicted"].to_numpy() == 1) == truth).mean() > 0.95
 
 
+def test_sample_counts_repeated_keys_once(spark):
+    docs = spark.createDataFrame([(1, "b"), (1, "a"), (2, "c"), (2, "c"), (3, None), (None, "d")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (2, 0), (3, 0), (None, 1), (4, None)], "doc_id long, toxic int")
+    rows = sampling.labelled_sample(docs, labels, "toxic", 10).to_pylist()
+    assert sorted((r["text"], r["label"], r["weight"]) for r in rows) == [("", 0, 1.0), ("a", 1, 1.0), ("c", 0, 1.0)]
+
+
 def sample(texts, labels):
     return pa.table({"text": pa.array(texts, pa.string()), "label": pa.array(labels, pa.int32())})
 

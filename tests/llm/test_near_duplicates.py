@@ -83,3 +83,9 @@ def test_odd_rows(spark):
     df = spark.createDataFrame([(None, "a b c d", 1), (None, "a b c d", 2), (4, "a b c d", 3), (4, "a b c d", 3), (9, "a b c d", 4)], schema)
     assert sorted((r["doc_id"] or 0, r["component"]) for r in simhash.without_copies(df).collect()) == [(0, 1), (0, 2), (4, 3)]
     assert simhash.without_copies(df.limit(0)).count() == 0
+
+
+def test_repeated_key_with_different_texts(spark):
+    rows = [(3, "one two three four"), (5, "one two three four"), (5, "something else is here"), (8, "something else is here")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, simhash.without_copies(df).collect())) == [rows[0], rows[2]]

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from gradewise.llm import pii
 
 # All texts here are made up for the test.
@@ -72,6 +74,25 @@ def test_masking(spark):
     assert got == ["write to <email>, or call <phone>!", "nothing", "", None, "<email>"]
 
 
+def test_masking_many_and_overlapping_spans(spark):
+    many = "".join(f"{i} a{i}@b.cc, " for i in range(950))
+    ten_digits = "call +1 555-010-9999 now"  # a number that two kinds may claim
+    df = spark.createDataFrame([(0, many), (1, ten_digits)], "i int, text string")
+    got = [r["t"] for r in df.select("i", pii.masked("text", pii.find_spans("text")).alias("t")).orderBy("i").collect()]
+    assert got == ["".join(f"{i} <email>, " for i in range(950)), "call <phone> now"]
+    spans = F.from_json(F.lit('[{"kind":"x","start":1,"end":5},{"kind":"y","start":3,"end":7},{"kind":"z","start":8,"end":9}]'),
+                        "array<struct<kind:string,start:int,end:int>>")
+    assert df.limit(1).select(pii.masked(F.lit("abcdefghijk"), spans)).first()[0] == "a<x>h<z>jk"
+
+
+def test_context_reaches_over_earlier_spans(spark):
+    codes = "".join(f"{100 + i}-45-6789 " for i in range(130))
+    df = spark.createDataFrame([("SSN " + codes,), (codes + "x" * 40 + " SSN 078-05-1120",)], "text string")
+    kinds = tuple(k for k in pii.KINDS if k.name == "national_id")
+    starts = [r[0] for r in df.select(pii.find_spans("text", kinds)["start"]).collect()]
+    assert starts == [[4, 16, 28, 40], [130 * 12 + 45]]
+
+
 def test_other_columns_stay(spark):
     df = spark.createDataFrame([("a@b.cc", 1, 2)], "text string, spans int, start int")
     row = pii.with_spans(df).first()
