@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,6 +40,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from gradewise.functions.linear import clip
 from gradewise.functions.stats import varies
 
 TWO_32 = float(2 ** 32)
@@ -132,6 +134,16 @@ class Moments:
         return Moments(self.n - part.n, self.sx - part.sx, self.sxx - part.sxx, self.sy - part.sy,
                        self.syy - part.syy, self.sxy - part.sxy)
 
+    def plus(self, part: Moments) -> Moments:
+        """The moments of these rows and those of ``part`` together."""
+        return Moments(self.n + part.n, self.sx + part.sx, self.sxx + part.sxx, self.sy + part.sy,
+                       self.syy + part.syy, self.sxy + part.sxy)
+
+    def times(self, weight: float) -> Moments:
+        """The moments of the same rows when each of them counts ``weight`` times."""
+        return Moments(self.n * weight, self.sx * weight, self.sxx * weight, self.sy * weight,
+                       self.syy * weight, self.sxy * weight)
+
     def only(self, kept: Sequence[int]) -> Moments:
         """The same rows with some of the features."""
         return Moments(self.n, self.sx[kept], self.sxx[np.ix_(kept, kept)], self.sy, self.syy, self.sxy[kept])
@@ -259,6 +271,55 @@ def holdout_ablation(df: DataFrame, key: str, label: str, features: Sequence[str
     return out
 
 
+def balanced_holdout(df: DataFrame, key: str, label: str, features: Sequence[str], runs: int = 10,
+                     seed_step: int = 42, train: float = 0.8, reg: float = 0.01
+                     ) -> list[tuple[RunResult, RunResult]]:
+    """Per seeded run a plain fit and one in which all classes of the label weigh the same.
+
+    With n training rows in k classes, a row of a class of m rows weighs n / (k m). Weights
+    depend on the class alone, so sums per class and run serve both fits.
+    """
+    p = len(features)
+    in_test = [F.when(~is_train(seed, key, train), F.lit(run)) for run, seed in seeds(runs, seed_step)]
+    # Run 0 stands for all rows.
+    copies = df.select(F.explode(F.array_compact(F.array(F.lit(0), *in_test))).alias("run"),
+                       F.col(label).alias("class"), label, *features)
+    found = {(r["run"], r["class"]): Moments.from_row(r, p)
+             for r in moments_by(copies, ["run", "class"], features, [label])}
+    classes = sorted(c for run, c in found if run == 0)
+    empty = Moments(0, np.zeros(p), np.zeros((p, p)), 0.0, 0.0, np.zeros(p))
+    results = []
+    for run, seed in seeds(runs, seed_step):
+        tests = [found.get((run, c), empty) for c in classes]
+        trains = [t for c, test in zip(classes, tests) if (t := found[0, c].less(test)).n > 0]
+        plain, test = reduce(Moments.plus, trains, empty), reduce(Moments.plus, tests, empty)
+        balanced = reduce(Moments.plus, [t.times(plain.n / (len(trains) * t.n)) for t in trains], empty)
+        fits = [solve_ridge(m, reg) for m in (plain, balanced)]
+        results.append(tuple(RunResult(run, seed, plain.n, test.n, fit, Metrics(test.n, None, None) if fit is None
+                                       else evaluate_linear(test, fit.coefficients, fit.intercept)) for fit in fits))
+    return results
+
+
+def class_errors(df: DataFrame, key: str, label: str, features: Sequence[str],
+                 models: Sequence[tuple[RunResult, RunResult]], names: tuple[str, str], low: int, high: int,
+                 train: float = 0.8) -> DataFrame:
+    """Per run and class of its test rows: n_test, and for both models of the run the RMSE and
+    the rows whose prediction, clipped and rounded half up, is the class (``hits``)."""
+    y = F.col(label).cast("double")
+
+    def predicted(fit: RidgeFit | None) -> Column:
+        if fit is None:
+            return F.lit(None).cast("double")
+        return sum((F.lit(b) * F.col(f) for f, b in zip(features, fit.coefficients)), F.lit(fit.intercept))
+
+    tests = [F.when(~is_train(pair[0].seed, key, train), F.struct(
+        F.lit(pair[0].run).alias("run"), *[predicted(m.fit).alias(n) for m, n in zip(pair, names)])) for pair in models]
+    rows = df.select(label, F.explode(F.array_compact(F.array(*tests))).alias("test")).select(label, "test.*")
+    rmse = [F.sqrt(F.avg((y - F.col(n)) * (y - F.col(n)))).alias(f"rmse_{n}") for n in names]
+    hits = [F.count_if(F.floor(clip(n, low, high) + 0.5) == y).alias(f"hits_{n}") for n in names]
+    return rows.groupBy("run", label).agg(F.count(F.lit(1)).alias("n_test"), *rmse, *hits)
+
+
 def fit_ridge(df: DataFrame, label: str, features: Sequence[str], reg: float = 0.01
               ) -> RidgeFit | None:
     """One L2 fit over all rows of ``df``."""

@@ -28,6 +28,8 @@ from gradewise.sources.models import (
     select_model,
 )
 from gradewise.sources.tables import (
+    GRADE_HIGH,
+    GRADE_LOW,
     LABEL,
     MODEL_INPUTS,
     MODEL_TABLE,
@@ -255,3 +257,20 @@ def grade_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = reg.holdout_ablation(_zscored(prepare(spark, data_dir)), SPLIT_KEY, LABEL, list(FEATURES), RUNS,
                                 SEED_STEP, TRAIN_SHARE, REG_PARAM)
     return spark.createDataFrame(rows, "removed string, mean_rmse double, mean_r2 double")
+
+
+def train_balanced_grade_models(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Train with grade bands that weigh the same, and compare errors per band with the plain models.
+
+    Most results fall in few bands, and a plain fit serves those best. Rows, runs and splits
+    are those of ``train_grade_models``. The balanced models are written to ``output``
+    (default: a folder of the session's shared directory, replaced on each run), one row per run.
+    """
+    prep = prepare(spark, data_dir)
+    z = _zscored(prep)
+    models = reg.balanced_holdout(z, SPLIT_KEY, LABEL, list(FEATURES), RUNS, SEED_STEP, TRAIN_SHARE, REG_PARAM)
+    balanced = Training(prep, [weighted for _, weighted in models])
+    save_models(balanced.model_table(spark), output or stable_path(spark, "balanced_grade_models", data_dir))
+    return reg.class_errors(z, SPLIT_KEY, LABEL, list(FEATURES), models, ("plain", "weighted"), GRADE_LOW, GRADE_HIGH,
+                            TRAIN_SHARE).select("run", LABEL, "n_test", "rmse_plain", "rmse_weighted",
+                                                "hits_plain", "hits_weighted")

@@ -15,7 +15,8 @@ from gradewise.operators.scoring import (
 from gradewise.functions.dates import utc_date
 from gradewise.operators.cleaning import drop_duplicates
 from gradewise.plans.model_jobs import scoring_model
-from gradewise.plans.student_jobs import latest_versions, prepare
+from gradewise.plans.preparation import Preparation
+from gradewise.plans.student_jobs import latest_versions, prepare, write_preparation
 from gradewise.sources.tables import (
     LABEL,
     MODEL_INPUTS,
@@ -25,6 +26,7 @@ from gradewise.sources.tables import (
 )
 from gradewise.session import stable_path
 from gradewise.sources.uploads import (
+    UPLOAD_COLUMNS,
     attach_headers,
     parse_with_lines,
     read_ingested_rows,
@@ -169,3 +171,20 @@ def compare_scores_with_results(spark: SparkSession, data_dir: str) -> DataFrame
     following = events.withColumn("next", F.last("result", ignorenulls=True).over(backwards)).where("kind = 0")
     return following.select("request.RequestId", "StudentId", "request.Channel", "request.score", "next.*",
                             (F.col("request.score") - F.col(f"next.{LABEL}")).alias("error"))
+
+
+def prepare_uploaded_results(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The whole preparation, starting from the schools' CSV files instead of a typed table.
+
+    Lines that do not parse go to the quarantine of the ingest, with their file and line
+    number. The other lines of all files together are deduplicated, so a file uploaded again
+    changes nothing, and then cleaned, oriented, trimmed and z-scored. Reports and CSV tables
+    are written below ``output`` (default: a folder of the session's shared directory,
+    replaced on each run). Returns the z-scored rows.
+    """
+    out = output or stable_path(spark, "uploaded_results", data_dir)
+    lines = ingest_performance_uploads(spark, data_dir, f"{out}/ingested")
+    # A number too large for a double reads as infinite, and counts as missing.
+    values = [F.when(F.abs(c) < float("inf"), F.col(c)).alias(c) for c in UPLOAD_COLUMNS]
+    prep = Preparation(lines.where(~F.col("malformed")).select(*values), key=(), never_null=(), group_columns=())
+    return write_preparation(prep, prep.trimmed_measures, out)

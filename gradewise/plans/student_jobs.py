@@ -8,6 +8,7 @@ projection and applies them as literal filters and projections.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -284,48 +285,60 @@ def prepare_student_data(spark: SparkSession, data_dir: str, output: str | None
     """The whole preparation workflow: reports, the trimmed table and the z-scored table.
 
     Writes under ``output`` (default: a folder of the session's shared
-    directory, replaced on each run): ``reports/<name>`` single-file CSV
-    reports (missing values, duplicates, label orientation, outlier steps,
-    removal summary, grade distribution and imbalance, correlation ranking,
-    descriptive statistics), and the CSV folders ``student_clean`` (T) and
-    ``student_clean_zscore`` (Z). The fitted values are computed first; the
-    independent writes then run as concurrent Spark jobs. Returns Z read back
-    from its CSV folder.
+    directory, replaced on each run); see ``write_preparation``. Returns Z read
+    back from its CSV folder.
     """
     out = output or stable_path(spark, "student_preparation", data_dir)
     prep = prepare(spark, data_dir)
-    raw = prep.raw
+    return write_preparation(prep, prep.trimmed, out, parallel_writes)
+
+
+def write_preparation(prep: Preparation, trimmed: Callable[[], DataFrame], out: str,
+                      parallel_writes: int = 4) -> DataFrame:
+    """Write all reports and tables of a preparation below ``out``; return Z read back.
+
+    ``reports/<name>`` are single-file CSV reports (missing values, duplicates,
+    label orientation, outlier steps, removal summary, grade distribution and
+    imbalance, correlation ranking, descriptive statistics); ``student_clean``
+    (T, as ``trimmed`` gives it) and ``student_clean_zscore`` (Z) are CSV folders.
+
+    The fences are fitted first, so that everything else reads their checkpoint.
+    T is deduplicated and written once, and Z is computed from what was written.
+    The independent writes run as concurrent Spark jobs.
+    """
+    spark, raw, steps = prep.raw.sparkSession, prep.raw, prep.steps
     o = prep.orientation
-    corr_after = prep.orientation_after()
-    dist = profiling.class_distribution(prep.trimmed_measures(), LABEL)
-    z = prep.zscored()
-    writes = [
-        (profiling.missing_report(raw), "reports/missing_values", ["position"]),
-        (profiling.duplicate_report(raw, STUDENT_KEY), "reports/duplicates", None),
-        (spark.createDataFrame([(o.n, o.corr_before, o.flipped, corr_after)],
+    scaler = prep.scaler
+    dist = profiling.class_distribution(prep.trimmed_measures(), prep.label)
+    corrs = profiling.target_correlations(prep.trimmed_measures(), prep.label, prep.trim_columns)
+    reports = [
+        (profiling.missing_report(raw), "missing_values", ["position"]),
+        (profiling.duplicate_report(raw, prep.key), "duplicates", None),
+        (spark.createDataFrame([(o.n, o.corr_before, o.flipped, prep.orientation_after())],
                                "n bigint, corr_before double, flipped boolean, corr_after double"),
-         "reports/label_orientation", None),
-        (profiling.outlier_report(spark, prep.steps, prep.n_trimmed), "reports/outliers",
-         ["step"]),
-        (profiling.removal_summary(spark, o.n, prep.n_trimmed), "reports/outlier_removal", None),
-        (dist, "reports/grade_distribution", [LABEL]),
-        (profiling.class_imbalance(dist), "reports/grade_imbalance", None),
-        (profiling.rank_features(_grade_corrs(prep)), "reports/grade_correlations", ["rank"]),
-        (profiling.describe(prep.trimmed_measures(), prep.numeric_after), "reports/describe",
-         None),
+         "label_orientation", None),
+        (profiling.outlier_report(spark, steps, prep.n_trimmed), "outliers", ["step"]),
+        (profiling.removal_summary(spark, o.n, prep.n_trimmed), "outlier_removal", None),
+        (dist, "grade_distribution", [prep.label]),
+        (profiling.class_imbalance(dist), "grade_imbalance", None),
+        (profiling.rank_features(corrs), "grade_correlations", ["rank"]),
+        (profiling.describe(prep.trimmed_measures(), prep.numeric_after), "describe", None),
     ]
 
-    def write(item) -> None:
-        df, name, order = item
-        csv_io.write_report(df, f"{out}/{name}", order)
+    def write_tables() -> DataFrame:
+        t = trimmed()
+        csv_io.write_csv(t, f"{out}/student_clean")
+        z = cleaning.apply_scaler(csv_io.read_csv(spark, f"{out}/student_clean", t.schema), scaler)
+        csv_io.write_csv(z, f"{out}/student_clean_zscore")
+        return csv_io.read_csv(spark, f"{out}/student_clean_zscore", z.schema)
 
-    tables = [(prep.trimmed(), f"{out}/student_clean"), (z, f"{out}/student_clean_zscore")]
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:
-        jobs = [pool.submit(csv_io.write_csv, df, path) for df, path in tables]
-        jobs += [pool.submit(write, item) for item in writes]
+        tables = pool.submit(write_tables)
+        jobs = [pool.submit(csv_io.write_report, df, f"{out}/reports/{name}", order)
+                for df, name, order in reports]
         for job in jobs:
             job.result()
-    return csv_io.read_csv(spark, f"{out}/student_clean_zscore", z.schema)
+        return tables.result()
 
 
 def current_records(spark: SparkSession, data_dir: str) -> DataFrame:
