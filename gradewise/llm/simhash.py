@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from gradewise.llm.common import cut
+from gradewise.llm.common import beside, cut
 from gradewise.llm.components import connected_components, local_components
 
 SHINGLE_WORDS = 3
@@ -207,20 +207,29 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     component is named after its smallest key. Texts that are null, empty or without words
     have fingerprint 0 and are linked with each other like any others. Repeated rows are
     linked and all stay. Rows without a key are left out. Other columns do not matter.
+    Components whose smallest key is the same, as different texts share it, have one name.
     """
     return _grouped(docs, key, text, words, reach).select(
-        F.col("key").alias(key), F.col("value").alias("fingerprint"), "component")
+        F.col("key").alias(key), F.col("value").alias("fingerprint"), F.col("first.key").alias("component"))
 
 
 def _grouped(docs: DataFrame, key: str, text: str, words: int, reach: int) -> DataFrame:
-    """``key``, ``text_hash``, fingerprint ``value`` and ``component`` of each document."""
+    """``key``, ``text_hash`` and fingerprint ``value`` of each document, and the ``first`` key
+    and text hash of its component.
+
+    Fingerprints are linked by their own value, as different texts may share a key.
+    """
     marked = cut(docs.where(F.col(key).isNotNull()).select(
         F.col(key).cast("long").alias("key"), F.xxhash64(text).alias("text_hash"),
         fingerprints(text, words).alias("value")))
-    values = cut(marked.groupBy("value").agg(F.min("key").alias("representative")))
-    groups = connected_components(close_links(values, reach))
-    named = values.join(groups, values["representative"] == groups["node"], "left").select(
-        "value", F.coalesce("component", "representative").alias("component"))
+    values = cut(marked.groupBy("value").agg(F.min(F.struct("key", "text_hash")).alias("own_first")))
+    groups = connected_components(close_links(values.select("value", F.col("value").alias("representative")), reach))
+    named = values.join(groups, values["value"] == groups["node"], "left").select(
+        "value", "own_first", F.coalesce("component", "value").alias("component"))
+    several = groups.select("component").distinct()
+    firsts = cut(named.join(several, "component").groupBy("component").agg(F.min("own_first").alias("first")))
+    named = named.join(beside(firsts, firsts.count()), "component", "left").select(
+        "value", F.coalesce("first", "own_first").alias("first"))
     return marked.join(named, "value")
 
 
@@ -228,22 +237,22 @@ def without_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", wor
                    reach: int = MAX_BITS) -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest key.
 
-    Where several rows of a component share that key, one of them stays. Rows without a key
-    cannot be compared and stay.
+    Where several texts of a component share that key, one of them stays; texts of different
+    components all stay, whatever their keys. Rows without a key cannot be compared and stay.
     """
     found = _grouped(docs, key, text, words, reach)
-    dropped = found.where("key != component").select(
+    dropped = found.where((F.col("key") != F.col("first.key")) | (F.col("text_hash") != F.col("first.text_hash"))).select(
         F.col("key").alias("__copy"), F.col("text_hash").alias("__copy_text")).distinct()
     same = (docs[key] == dropped["__copy"]) & (F.xxhash64(docs[text]) == dropped["__copy_text"])
-    return one_per_key(docs.join(dropped, same, "left_anti"), key, text)
+    return one_per_text(docs.join(dropped, same, "left_anti"), key, text)
 
 
-def one_per_key(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """One row for each key, chosen by a hash of its text, and all rows without one.
+def one_per_text(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """One row for each key and text, and all rows without a key.
 
     Rows without a key are numbered, so that they stay spread over the cluster.
     """
     alone = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
-    order = Window.partitionBy(key, "__alone").orderBy(F.xxhash64(text))
-    return docs.withColumn("__alone", alone).withColumn("__row", F.row_number().over(order)) \
-        .where(F.col("__row") == 1).drop("__row", "__alone")
+    order = Window.partitionBy(key, "__text", "__alone").orderBy("__text")
+    return docs.withColumn("__alone", alone).withColumn("__text", F.xxhash64(text)) \
+        .withColumn("__row", F.row_number().over(order)).where(F.col("__row") == 1).drop("__row", "__text", "__alone")

@@ -89,3 +89,10 @@ def test_repeated_key_with_different_texts(spark):
     rows = [(3, "one two three four"), (5, "one two three four"), (5, "something else is here"), (8, "something else is here")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
     assert sorted(map(tuple, simhash.without_copies(df).collect())) == [rows[0], rows[2]]
+
+
+def test_different_texts_that_share_the_smallest_key(spark):
+    first, second, third = "one two three four", "something else is here", "a third text about rivers"
+    rows = [(5, first), (5, second), (5, third), (5, third), (7, first), (8, second)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(map(tuple, simhash.without_copies(df).collect())) == sorted([(5, first), (5, second), (5, third)])
