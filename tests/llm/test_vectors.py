@@ -79,6 +79,25 @@ def test_vector_links_equal_brute_force(spark):
     assert got == expected
 
 
+def test_lone_pairs_beside_a_dense_group_are_all_found(spark, monkeypatch):
+    monkeypatch.setattr(vector_dedup, "PART_SIZE", 700)
+    monkeypatch.setattr(vector_dedup, "TILE_SIZE", 300)
+    monkeypatch.setattr(vector_dedup, "STRIPE_VALUES", 1500 * 64)
+    rng = np.random.default_rng(6)
+    dense = rng.standard_normal(64) + 0.03 * rng.standard_normal((1500, 64))
+    lone = rng.standard_normal((3000, 64))
+    other = lone + 0.19 * rng.standard_normal(lone.shape)  # cosines about the threshold
+    rows = np.concatenate([dense, lone, other]).astype(np.float32)
+    got = {r["vec_id"]: (r["n_links"], r["component_id"])
+           for r in vector_dedup.near_duplicate_vectors(table(spark, rows, [1] * len(rows), odd=[])).collect()}
+    unit = rows.astype(np.float64) / np.linalg.norm(rows.astype(np.float64), axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.98
+    np.fill_diagonal(close, False)
+    groups = smallest_reachable(range(len(rows)), zip(*(x.tolist() for x in np.nonzero(close))))
+    assert 1000 < close[1500:4500].any(axis=1).sum() < 3000
+    assert got == {i: (int(close[i].sum()), groups[i]) for i in range(len(rows))}
+
+
 def test_no_vectors(spark):
     df = table(spark, [], [], odd=[])
     assert vector_dedup.near_duplicate_vectors(df).count() == 0
