@@ -1,11 +1,13 @@
 """Chart data: the numbers behind histograms, density curves, scatter plots,
 box plots and the correlation heatmap, as tables instead of pictures.
 
-Plan shape: rows are first reduced to value counts (one shuffle with a
-map-side combine), and everything else (quantiles, whiskers, fliers, density
-sums) is computed from those counts, whose size is the number of distinct
-values, not the number of rows. Density curves evaluate each distinct value
-on a fixed grid of 200 points as one array and sum the arrays per column.
+Plan shape: histograms and density curves work on value counts (one shuffle
+with a map-side combine), whose size is the number of distinct values, not the
+number of rows. Quartiles come from rank selection, so no task sorts or holds a
+column or a group; whiskers and fliers then take one more aggregate. Density
+curves evaluate each distinct value on a fixed grid of 200 points as one array
+and sum the arrays per column. Tables are read a few times: pass one that is
+cheap to read, such as a checkpointed projection.
 """
 
 from __future__ import annotations
@@ -19,7 +21,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradewise.operators.quantiles import ranked_values
+from gradewise.functions.stats import varies
+from gradewise.operators.quantiles import exact_quantiles
 
 SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -51,38 +54,18 @@ class ColumnProfile:
 
 
 def column_profiles(df: DataFrame, columns: Sequence[str]) -> list[ColumnProfile]:
-    """Profiles of all columns from one count of their values."""
-    return profiles_of(value_counts(df, columns).checkpoint(), columns) if columns else []
-
-
-def profiles_of(counts: DataFrame, columns: Sequence[str]) -> list[ColumnProfile]:
-    """Profiles from value counts (column, value, count)."""
-    def between(share: float, up: int):
-        position = lambda n: (n - 1) * F.lit(share)
-        return lambda n: (F.ceil(position(n)) if up else F.floor(position(n))) + 1
-
-    ranks = {f"q{share}_{up}": between(share, up) for share in (0.25, 0.75) for up in (0, 1)}
-    ranks |= {"lo": lambda n: F.lit(1), "hi": lambda n: n}
-    placed = ranked_values(counts, ["column"], ranks)
-    moments = counts.groupBy("column").agg(F.sum(F.col("value") * F.col("count")).alias("sum"),
-                                           F.sum("count").alias("n"))
-    means = moments.select("column", (F.col("sum") / F.col("n")).alias("mean"))
-    spread = counts.join(F.broadcast(means), "column").groupBy("column").agg(
-        F.sum(F.pow(F.col("value") - F.col("mean"), 2) * F.col("count")).alias("squares"))
-    rows = {r["column"]: r for r in placed.join(spread, "column").where("known > 0").collect()}
-    out = []
-    for c in columns:
-        r = rows.get(c)
-        if r is None:
-            out.append(ColumnProfile(c, 0, None, None, None, None, None))
-            continue
-        n, quartiles = int(r["known"]), []
-        for share in (0.25, 0.75):
-            part = (n - 1) * share % 1
-            quartiles.append((1 - part) * r[f"q{share}_0"] + part * r[f"q{share}_1"])
-        std = math.sqrt(r["squares"] / (n - 1)) if n > 1 else None
-        out.append(ColumnProfile(c, n, r["lo"], r["hi"], *quartiles, std))
-    return out
+    """Profiles of all columns: one aggregate for range and spread, and rank selection."""
+    if not columns:
+        return []
+    aggregates = []
+    for i, c in enumerate(columns):
+        x = F.col(c).cast("double")
+        aggregates += [F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}"),
+                       F.when(varies(x), F.stddev_samp(x)).otherwise(F.when(F.count(x) > 1, 0.0)).alias(f"std{i}")]
+    row = df.agg(*aggregates).first()
+    quartiles = exact_quantiles(df, columns, [0.25, 0.75], between=True)[None]
+    return [ColumnProfile(c, quartiles[c][0].known, row[f"lo{i}"], row[f"hi{i}"],
+                          *[q.interpolated for q in quartiles[c]], row[f"std{i}"]) for i, c in enumerate(columns)]
 
 
 @dataclass(frozen=True)
@@ -116,17 +99,28 @@ def auto_bin_count(n: int, value_range: float, iqr: float) -> int:
     return int(math.ceil(value_range / width)) if width > 0 else 1
 
 
-def bin_spec(p: ColumnProfile) -> BinSpec:
+def bin_spec(p: ColumnProfile, bins: int | None = None) -> BinSpec:
+    """``bins`` equal bins, or as many as the automatic rule gives. A constant column is
+    widened by a half on both sides."""
     if p.n == 0:
         return BinSpec(p.column, 0, None, None, 0)
     if p.hi == p.lo:
-        return BinSpec(p.column, p.n, p.lo - 0.5, p.hi + 0.5, 1)
-    return BinSpec(p.column, p.n, p.lo, p.hi, auto_bin_count(p.n, p.hi - p.lo, p.q3 - p.q1))
+        return BinSpec(p.column, p.n, p.lo - 0.5, p.hi + 0.5, bins or 1)
+    return BinSpec(p.column, p.n, p.lo, p.hi, bins or auto_bin_count(p.n, p.hi - p.lo, p.q3 - p.q1))
 
 
-def bin_specs(df: DataFrame, columns: Sequence[str]) -> list[BinSpec]:
-    """Bin layout of each column from one aggregate (count, min, max, interpolated IQR)."""
-    return [bin_spec(p) for p in column_profiles(df, columns)]
+def bin_specs(df: DataFrame, columns: Sequence[str], bins: int | None = None) -> list[BinSpec]:
+    """Bin layout of each column; a given number of ``bins`` needs only range and count."""
+    if bins is None:
+        return [bin_spec(p) for p in column_profiles(df, columns)]
+    if bins < 1:
+        raise ValueError("a histogram needs at least one bin")
+    if not columns:
+        return []
+    row = df.agg(*[f(F.col(c).cast("double")).alias(f"{name}{i}") for i, c in enumerate(columns)
+                   for name, f in (("n", F.count), ("lo", F.min), ("hi", F.max))]).first()
+    return [bin_spec(ColumnProfile(c, row[f"n{i}"], row[f"lo{i}"], row[f"hi{i}"], None, None, None), bins)
+            for i, c in enumerate(columns)]
 
 
 def bin_index(value: Column, spec: BinSpec) -> Column:
@@ -152,13 +146,14 @@ def bin_index(value: Column, spec: BinSpec) -> Column:
 
 def histogram(df: DataFrame, columns: Sequence[str],
               specs: Sequence[BinSpec] | None = None,
-              counts: DataFrame | None = None) -> DataFrame:
+              counts: DataFrame | None = None, bins: int | None = None) -> DataFrame:
     """(column, bin, lower, upper, count) with empty bins included; counts sum to n.
 
+    There are ``bins`` equal bins, or by default as many as the automatic rule gives.
     Binning runs on value counts (``counts``: column, value, count), so each
     distinct value is placed once.
     """
-    specs = list(specs) if specs is not None else bin_specs(df, columns)
+    specs = list(specs) if specs is not None else bin_specs(df, columns, bins)
     spark = df.sparkSession
     live = [s for s in specs if s.k > 0]
     schema = "column string, bin int, lower double, upper double, count bigint"
@@ -279,47 +274,53 @@ def scatter_counts(df: DataFrame, pairs: Sequence[tuple[str, str]],
 
 # ---- box plots ----------------------------------------------------------------------
 
-def box_value_counts(df: DataFrame, by: str, columns: Sequence[str]) -> DataFrame:
-    """(column, <by>, value, count) for the box statistics and fliers."""
-    return value_counts(df, columns, [by])
+BOX_STATS = ("q1", "median", "q3", "whisker_low", "whisker_high")
 
 
-def box_stats(counts: DataFrame, by: str, k: float = 1.5) -> DataFrame:
-    """Box statistics per column and group from value counts.
+def box_stats(df: DataFrame, by: str, columns: Sequence[str], k: float = 1.5) -> DataFrame:
+    """Box statistics of each column within each value of ``by`` (few values; null has no box).
 
     (column, <by>, n, q1, median, q3, whisker_low, whisker_high, n_fliers):
     quartiles interpolated at (n - 1) p; whiskers are the furthest values
     within k IQR of the box, never inside it; fliers lie beyond the whiskers.
     """
-    q = F.percentile(F.col("value"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
-                     F.col("count"))
-    stats = (counts.groupBy("column", by)
-             .agg(F.sum("count").cast("bigint").alias("n"), q.alias("q"))
-             .select("column", by, "n", F.col("q").getItem(0).alias("q1"),
-                     F.col("q").getItem(1).alias("median"), F.col("q").getItem(2).alias("q3")))
-    iqr = F.col("q3") - F.col("q1")
-    stats = stats.withColumns({"lower": F.col("q1") - F.lit(k) * iqr,
-                               "upper": F.col("q3") + F.lit(k) * iqr})
-    v = F.col("value")
-    inside = (counts.join(stats, ["column", by])
-              .groupBy("column", by)
-              .agg(F.min(F.when(v >= F.col("lower"), v)).alias("lo_in"),
-                   F.max(F.when(v <= F.col("upper"), v)).alias("hi_in"),
-                   F.sum(F.when((v < F.col("lower")) | (v > F.col("upper")), F.col("count"))
-                         .otherwise(0)).cast("bigint").alias("n_fliers")))
-    out = stats.join(inside, ["column", by])
-    low = F.when(F.col("lo_in").isNull() | (F.col("lo_in") > F.col("q1")), F.col("q1")) \
-        .otherwise(F.col("lo_in"))
-    high = F.when(F.col("hi_in").isNull() | (F.col("hi_in") < F.col("q3")), F.col("q3")) \
-        .otherwise(F.col("hi_in"))
-    return out.select("column", by, "n", "q1", "median", "q3", low.alias("whisker_low"),
-                      high.alias("whisker_high"), "n_fliers")
-
-
-def box_fliers(counts: DataFrame, stats: DataFrame, by: str) -> DataFrame:
-    """(column, <by>, value, count) for the values beyond the whiskers."""
+    df = df.where(F.col(by).isNotNull())
+    boxes = exact_quantiles(df, columns, [0.25, 0.5, 0.75], by, between=True)
+    fences = {}
+    for key, found in boxes.items():
+        for c in columns:
+            q1, _, q3 = (q.interpolated for q in found[c])
+            fences[key, c] = (None, None) if q1 is None else (q1 - k * (q3 - q1), q3 + k * (q3 - q1))
+    aggregates = []
+    for i, c in enumerate(columns):
+        x, bounds = F.col(c).cast("double"), []
+        for side in (0, 1):
+            bound = F.lit(None).cast("double")
+            for key in boxes:
+                bound = F.when(F.col(by) == F.lit(key), F.lit(fences[key, c][side])).otherwise(bound)
+            bounds.append(bound)
+        aggregates += [F.min(F.when(x >= bounds[0], x)).alias(f"lo{i}"), F.max(F.when(x <= bounds[1], x)).alias(f"hi{i}"),
+                       F.count_if((x < bounds[0]) | (x > bounds[1])).alias(f"out{i}")]
+    rows = []
+    for row in df.groupBy(by).agg(*aggregates).collect() if columns else []:
+        for i, c in enumerate(columns):
+            found = boxes[row[by]][c]
+            q1, median, q3 = (q.interpolated for q in found)
+            if found[0].known:
+                rows.append((c, row[by], found[0].known, q1, median, q3, min(row[f"lo{i}"], q1), max(row[f"hi{i}"], q3),
+                             row[f"out{i}"]))
+    label = df.schema[by].dataType.simpleString()
+    return df.sparkSession.createDataFrame(
+        rows, f"column string, `{by}` {label}, n bigint, {', '.join(f'{s} double' for s in BOX_STATS)}, n_fliers bigint")
+
+
+def box_fliers(df: DataFrame, by: str, columns: Sequence[str], stats: DataFrame | None = None) -> DataFrame:
+    """(column, <by>, value, count) for the values beyond the whiskers of ``box_stats``.
+
+    Only those values are shuffled, as counts.
+    """
+    stats = box_stats(df, by, columns) if stats is None else stats
     v = F.col("value")
-    joined = counts.join(stats.select("column", by, "whisker_low", "whisker_high"),
-                         ["column", by])
-    return (joined.where((v < F.col("whisker_low")) | (v > F.col("whisker_high")))
-            .select("column", by, "value", F.col("count").cast("bigint").alias("count")))
+    return (long_values(df, columns, [by]).join(stats.select("column", by, "whisker_low", "whisker_high"), ["column", by])
+            .where((v < F.col("whisker_low")) | (v > F.col("whisker_high")))
+            .groupBy("column", by, "value").agg(F.count(F.lit(1)).alias("count")))

@@ -23,7 +23,7 @@ from gradewise.functions.stats import (
     quote,
     safe_std,
 )
-from gradewise.operators.quantiles import leading_quartiles
+from gradewise.operators.quantiles import Rank, open_shares, rank_aggregates, LADDER
 
 # The types treated as measures. Wider integers are identifiers, not measures.
 NUMERIC_TYPES = (IntegerType, DoubleType)
@@ -226,17 +226,38 @@ def fence_sketches(columns: Sequence[str], relative_error: float,
     return aggs
 
 
-def _exact_pass(df: DataFrame, columns: Sequence[str], guesses: Sequence[FenceStep | None]) -> dict:
-    """The results of ``fence_sketches`` with exact quartiles, from value counts."""
-    depth = F.lit(len(columns) + 1)
-    for j in reversed(range(len(columns))):  # a row counts up to the first fence it is outside of
-        if guesses[j] is not None:
-            depth = F.when(F.expr(guesses[j].sql()), depth).otherwise(j + 1)
-    found = leading_quartiles(df, columns, depth)
-    row = {"__after": found[-1]["rows"]}
-    for j, f in enumerate(found[:-1]):
-        row |= {f"__n{j}": f["rows"], f"__a{j}": f["q1"], f"__b{j}": f["q3"]}
-    return row
+def _fit_exact(df: DataFrame, columns: Sequence[str], k: float, skip_zero_iqr: bool,
+               guesses: list[FenceStep | None]) -> tuple[list[FenceStep], int]:
+    """``fit_with`` for exact quartiles: every pass takes one step of each column's rank
+    searches, over the rows inside the fences guessed so far."""
+    quartiles = [[Rank(share, guess=guess) for share, guess in ((0.25, g and g.q1), (0.75, g and g.q3))]
+                 for g in guesses]
+    start = open_shares([0.25, 0.75])
+    value = lambda v: F.lit(v).cast("double")
+    while True:
+        depth = F.lit(len(columns) + 1)  # a row counts up to the first fence it is outside of
+        for j in reversed(range(len(columns))):
+            if guesses[j] is not None:
+                depth = F.when(F.expr(guesses[j].sql()), depth).otherwise(j + 1)
+        aggregates, shares = [F.count_if(F.col("__depth") > len(columns)).alias("after")], {}
+        for j, c in enumerate(columns):
+            aggregates.append(F.count_if(F.col("__depth") > j).alias(f"n{j}"))
+            counted = F.when(F.col("__depth") > j, F.col(c).cast("double"))
+            for i, q in enumerate(quartiles[j]):
+                name = f"r{j}_{i}"
+                shares[name] = None if not q.unsure else LADDER if q.bounded else start
+                bracket = (value(q.low), value(q.high)) if q.bounded else None
+                aggregates += rank_aggregates(name, counted, value(q.guess), bracket, shares[name])
+        row = df.select(*columns, depth.alias("__depth")).agg(*aggregates).first().asDict()
+        steps = []
+        for j, c in enumerate(columns):
+            for i, q in enumerate(quartiles[j]):
+                q.advance(row, f"r{j}_{i}", shares[f"r{j}_{i}"])
+            lo, hi = (q.guess for q in quartiles[j])
+            steps.append(FenceStep(j + 1, c, lo, hi, row[f"n{j}"], k, not (skip_zero_iqr and lo is not None and lo == hi)))
+        if all(q.found for pair in quartiles for q in pair) and all(s.same_fence(g) for s, g in zip(steps, guesses)):
+            return steps, row["after"]
+        guesses = steps
 
 
 def fit_with(df: DataFrame, columns: Sequence[str], k: float = 1.5,
@@ -271,10 +292,11 @@ def fit_with(df: DataFrame, columns: Sequence[str], k: float = 1.5,
     guesses: list[FenceStep | None] = [None] * len(columns)
     settled = 0
     if first_row is not None:
-        guesses, settled = steps_of(first_row), int(relative_error > 0)
+        guesses, settled = steps_of(first_row), 1
+    if relative_error <= 0:
+        return _fit_exact(df, columns, k, skip_zero_iqr, guesses)
     while True:
-        row = (df.agg(*fence_sketches(columns, relative_error, guesses)).first() if relative_error > 0
-               else _exact_pass(df, columns, guesses))
+        row = df.agg(*fence_sketches(columns, relative_error, guesses)).first()
         steps = steps_of(row)
         for j in range(min(settled, len(steps))):
             steps[j] = replace(guesses[j], n_before=steps[j].n_before)

@@ -28,7 +28,7 @@ from gradewise.functions.stats import (
     varies,
 )
 from gradewise.operators.cleaning import FenceStep, numeric_columns
-from gradewise.operators.quantiles import leading_quartiles
+from gradewise.operators.quantiles import exact_quantiles
 
 
 def _inline(agg_row: DataFrame, structs: list[Column]) -> DataFrame:
@@ -236,17 +236,17 @@ def outlier_report(spark: SparkSession, steps: Sequence[FenceStep], n_after: int
 
 def iqr_fences(df: DataFrame, columns: Sequence[str], k: float = 1.5) -> DataFrame:
     """Tukey fences of every column on the same rows (not one after another),
-    with the number of rows outside each. Reads its input twice: for exact
-    quartiles from value counts, then for the rows outside.
+    with the number of rows outside each. Reads its input a few times: for exact
+    quartiles by rank selection, then for the rows outside.
     """
     spark = df.sparkSession
     if not columns:
         return spark.createDataFrame([], "column string, q1 double, q3 double, iqr double, "
                                          "lower double, upper double, n_outside bigint")
-    quartiles = leading_quartiles(df, columns)
+    quartiles = exact_quantiles(df, columns, [0.25, 0.75])[None]
     fences = []
-    for c, found in zip(columns, quartiles):
-        q1, q3 = found["q1"], found["q3"]
+    for c in columns:
+        q1, q3 = (q.guess for q in quartiles[c])
         iqr = None if q1 is None else q3 - q1
         lo = None if q1 is None else q1 - k * iqr
         hi = None if q1 is None else q3 + k * iqr

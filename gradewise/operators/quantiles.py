@@ -1,51 +1,149 @@
-"""Exact order statistics from value counts.
+"""Exact order statistics by rank selection, without sorting or shuffling a column.
 
-Values are counted across the cluster first. Running totals over the sorted distinct values
-then say which value holds a rank. Distinct values stay in Spark's sorted, spillable windows,
-so a continuous column costs time but never a task's or the driver's memory.
+The value at a rank is found in a few passes of one aggregate each. A sketch guesses the value
+and brackets it. The next pass counts the rows up to the guess, which proves it right or wrong,
+and those below and inside the bracket, which tells where in it the rank lies. Another sketch,
+of the values inside, then guesses again from a bracket a few hundred times narrower.
+
+Columns with few distinct values take two passes; ten million distinct ones take about six.
+Whatever the data, tasks and the driver hold only sketches of fixed size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import math
+from bisect import bisect_right
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Sketches err by about one rank in so many.
+ACCURACY = 2_000
+# Inside a bracket, values are sketched at this many evenly spaced ranks.
+LADDER = [i / 500 for i in range(501)]
+
 
-def ranked_values(counts: DataFrame, by: Sequence[str], ranks: Mapping[str, Callable[[Column], Column]]) -> DataFrame:
-    """Per group of ``by``: ``rows``, ``known`` (rows with a value) and the value at each rank.
+@dataclass
+class Rank:
+    """The search for the value at a rank: what is known of it after each pass.
 
-    ``counts`` has one row per group and ``value``, with its ``count``. A rank is a function
-    of the number of known values, counted from 1.
+    The rank is ceil(share * n), or for ``between`` the last one not above position
+    (n - 1) * share, counted from 0, whose value interpolation starts from.
     """
-    order = Window.partitionBy(*by).orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    known = F.when(F.col("value").isNotNull(), F.col("count")).otherwise(0)
-    placed = counts.select(*by, "value", "count", F.sum(known).over(order).alias("__upto"),
-                           F.sum(known).over(Window.partitionBy(*by)).alias("__known"))
-    return placed.groupBy(*by).agg(
-        F.sum("count").alias("rows"), F.max("__known").alias("known"),
-        *[F.min(F.when(F.col("__upto") >= rank(F.col("__known")), F.col("value"))).alias(name)
-          for name, rank in ranks.items()])
+    share: float
+    between: bool = False
+    guess: float | None = None
+    low: float | None = None
+    high: float | None = None
+    reach: int = 1
+    known: int = 0
+    found: bool = False
+    missed: bool = False
+    following: float | None = None
+
+    def position(self, n: int) -> int:
+        return math.floor((n - 1) * self.share) + 1 if self.between else max(math.ceil(self.share * n), 1)
+
+    @property
+    def interpolated(self) -> float | None:
+        """The value at the fractional position, from the two beside it."""
+        part = (self.known - 1) * self.share % 1
+        return self.guess if not part or self.guess is None else (1 - part) * self.guess + part * self.following
+
+    @property
+    def bounded(self) -> bool:
+        return self.low is not None or self.high is not None
+
+    @property
+    def unsure(self) -> bool:
+        """Whether the next pass should sketch: not while a guess may prove right."""
+        return self.guess is None or self.missed
 
+    def advance(self, row: Mapping, name: str, shares: Sequence[float] | None) -> None:
+        """Learn from a pass that sketched the bracket at ``shares``."""
+        self.known = row[f"{name}_known"]
+        if self.known == 0:
+            self.guess, self.found = None, True
+            return
+        rank = self.position(self.known)
+        self.found = row[f"{name}_below"] < rank <= row[f"{name}_upto"]
+        self.missed = not self.found
+        if self.found:
+            self.following = self.guess if rank < row[f"{name}_upto"] else row.get(f"{name}_next")
+            return
+        if f"{name}_sketch" not in row:
+            return
+        inside, within = row.get(f"{name}_inside", self.known), rank - row.get(f"{name}_before", 0)
+        if not 0 < within <= inside:  # the rank lies outside: start again, with a wider bracket next
+            self.low, self.high, self.reach = None, None, self.reach * 2
+            return
+        sketch = row[f"{name}_sketch"]
+        at = max(bisect_right(shares, within / inside) - 1, 0)
+        self.guess = sketch[at]
+        self.low = sketch[at - self.reach] if at >= self.reach else self.low
+        self.high = sketch[at + self.reach] if at + self.reach < len(sketch) else self.high
 
-def share_rank(share: float) -> Callable[[Column], Column]:
-    """The rank ceil(share * n), at least 1."""
-    return lambda n: F.greatest(F.ceil(n * F.lit(share)), F.lit(1))
 
+def open_shares(shares: Sequence[float]) -> list[float]:
+    """Where to sketch a whole column: at each sought share and just beside it."""
+    return sorted({min(max(s + d / ACCURACY, 0.0), 1.0) for s in shares for d in (-2, 0, 2)})
 
-def leading_quartiles(df: DataFrame, columns: Sequence[str], depth: Column | None = None) -> list[dict]:
-    """``rows``, ``q1`` and ``q3`` of each column, where a row counts only for its first
-    ``depth`` columns (by default for all). Quartiles are values of the data, null without any.
 
-    One more entry has in ``rows`` how many rows have a depth beyond the last column.
+def rank_aggregates(name: str, values: Column, guess: Column, bracket: tuple[Column, Column] | None,
+                    shares: Sequence[float] | None, following: bool = False) -> list[Column]:
+    """What ``Rank.advance`` learns from, for the non-null ``values`` of type double. Without
+    ``shares`` to sketch at, only whether the guess is right."""
+    found = [F.count(values).alias(f"{name}_known"), F.count_if(values < guess).alias(f"{name}_below"),
+             F.count_if(values <= guess).alias(f"{name}_upto")]
+    if following:
+        found.append(F.min(F.when(values > guess, values)).alias(f"{name}_next"))
+    if not shares:
+        return found
+    inside = values
+    if bracket:
+        low, high = bracket
+        inside = F.when((low.isNull() | (values >= low)) & (high.isNull() | (values <= high)), values)
+        found += [F.count_if(values < low).alias(f"{name}_before"), F.count(inside).alias(f"{name}_inside")]
+    return [*found, F.percentile_approx(inside, list(shares), ACCURACY).alias(f"{name}_sketch")]
+
+
+def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float], by: str | None = None,
+                    between: bool = False) -> dict[object, dict[str, list[Rank]]]:
+    """Per value of ``by`` (None without it) and column, the rank of each share, found.
+
+    Each pass reads ``df``, so pass a narrow table that is cheap to read again. State is kept
+    per value of ``by``: use a column with few values, such as the classes of a chart.
     """
-    items = [F.struct(F.lit(i).alias("item"), (F.col(c) if c else F.lit(None)).cast("double").alias("value"))
-             for i, c in enumerate([*columns, None])]
-    taken = F.array(*items)
-    if depth is not None:
-        taken = F.slice(taken, F.lit(1), depth)
-    counts = df.select(F.explode(taken).alias("p")).groupBy("p.item", "p.value").count()
-    found = {r["item"]: r.asDict() for r in ranked_values(
-        counts, ["item"], {"q1": share_rank(0.25), "q3": share_rank(0.75)}).collect()}
-    return [found.get(i, {"rows": 0, "q1": None, "q3": None}) for i in range(len(items))]
+    groups: dict[object, dict[str, list[Rank]]] = {}
+    start = open_shares(shares)
+    while True:
+        aggregates, ladders = [], {}
+        for i, column in enumerate(columns):
+            for j in range(len(shares)):
+                sought = {key: found[column][j] for key, found in groups.items()}
+
+                def given(field: str) -> Column:
+                    value = F.lit(None).cast("double")
+                    for key, rank in sought.items():
+                        bound = F.lit(getattr(rank, field)).cast("double")
+                        value = bound if by is None else F.when(F.col(by).eqNullSafe(F.lit(key)), bound).otherwise(value)
+                    return value
+
+                name = f"r{i}_{j}"
+                narrow = any(r.bounded for r in sought.values())
+                unsure = not sought or any(r.unsure for r in sought.values())
+                ladders[name] = None if not unsure else LADDER if narrow else start
+                aggregates += rank_aggregates(name, F.col(column).cast("double"), given("guess"),
+                                              (given("low"), given("high")) if narrow else None, ladders[name], between)
+        keys = [by] if by else []
+        rows = df.groupBy(*keys).agg(*aggregates).collect()
+        for row in rows:
+            found = groups.setdefault(row[by] if by else None,
+                                      {c: [Rank(s, between) for s in shares] for c in columns})
+            for i, column in enumerate(columns):
+                for j, rank in enumerate(found[column]):
+                    rank.advance(row.asDict(), f"r{i}_{j}", ladders[f"r{i}_{j}"])
+        if all(r.found for found in groups.values() for ranks in found.values() for r in ranks):
+            return groups

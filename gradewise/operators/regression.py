@@ -1,7 +1,7 @@
 """Ridge regression with repeated seeded hold-out evaluation, from sufficient statistics.
 
-A linear least-squares fit needs only the counts, sums and cross-products of
-its inputs. One aggregate therefore yields, for every run and side at once,
+A linear least-squares fit needs only the count, the means and the co-moments
+about them. One aggregate therefore yields, for every run and side at once,
 the moments from which each run's coefficients (training side) and its RMSE
 and R2 (test side) follow exactly. Ten runs cost one scan instead of thirty;
 the executors combine the moments map-side, and only a few hundred numbers
@@ -22,11 +22,14 @@ run when the first 8 hex digits of md5('<seed>:<key>') are below train * 2^32.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -93,60 +96,80 @@ def holdout_sides(df: DataFrame, key: str, runs: int = 10, seed_step: int = 42,
 # ---- moments -----------------------------------------------------------------------
 
 def moment_aggs(features: Sequence[str], labels: Sequence[str]) -> list[Column]:
+    """Count, means and central co-moments of the features with each other and each label.
+
+    Spark merges covariances about the mean, so large offsets don't cancel away the spread.
+    """
     x = [F.col(f).cast("double") for f in features]
-    aggs = [F.count(F.lit(1)).alias("n")]
-    aggs += [F.sum(xi).alias(f"sx{i}") for i, xi in enumerate(x)]
-    for i in range(len(x)):
-        for j in range(i, len(x)):
-            aggs.append(F.sum(x[i] * x[j]).alias(f"sxx{i}_{j}"))
+    aggs = [F.count(F.lit(1)).alias("n"), *[F.avg(xi).alias(f"mx{i}") for i, xi in enumerate(x)]]
+    aggs += [F.covar_pop(x[i], x[j]).alias(f"cxx{i}_{j}") for i in range(len(x)) for j in range(i, len(x))]
     for t, lab in enumerate(labels):
         y = F.col(lab).cast("double")
-        aggs += [F.sum(y).alias(f"sy{t}"), F.sum(y * y).alias(f"syy{t}")]
-        aggs += [F.sum(xi * y).alias(f"sxy{t}_{i}") for i, xi in enumerate(x)]
+        aggs += [F.avg(y).alias(f"my{t}"), F.covar_pop(y, y).alias(f"cyy{t}")]
+        aggs += [F.covar_pop(xi, y).alias(f"cxy{t}_{i}") for i, xi in enumerate(x)]
     return aggs
 
 
+# A variance below this share of that of all rows is rounding left over from a difference.
+ROUNDING = 1e-12
+
+
 @dataclass
 class Moments:
-    """Count, sums and cross-products of features x and one label y."""
-    n: int
-    sx: np.ndarray
-    sxx: np.ndarray
-    sy: float
-    syy: float
-    sxy: np.ndarray
+    """Count, means and summed products of deviations from them, of the features x and,
+    last, one label y."""
+    n: float
+    mean: np.ndarray
+    spread: np.ndarray
+
+    @classmethod
+    def empty(cls, p: int) -> Moments:
+        return cls(0, np.zeros(p + 1), np.zeros((p + 1, p + 1)))
 
     @classmethod
     def from_row(cls, row, p: int, label_index: int = 0) -> Moments:
-        n = int(row["n"] or 0)
-        sx = np.array([row[f"sx{i}"] or 0.0 for i in range(p)], dtype=float)
-        sxx = np.zeros((p, p))
+        n, t = int(row["n"] or 0), label_index
+        if n == 0:
+            return cls.empty(p)
+        spread = np.zeros((p + 1, p + 1))
         for i in range(p):
             for j in range(i, p):
-                sxx[i, j] = sxx[j, i] = row[f"sxx{i}_{j}"] or 0.0
-        t = label_index
-        sxy = np.array([row[f"sxy{t}_{i}"] or 0.0 for i in range(p)], dtype=float)
-        return cls(n, sx, sxx, float(row[f"sy{t}"] or 0.0), float(row[f"syy{t}"] or 0.0), sxy)
-
+                spread[i, j] = spread[j, i] = row[f"cxx{i}_{j}"]
+            spread[i, p] = spread[p, i] = row[f"cxy{t}_{i}"]
+        spread[p, p] = row[f"cyy{t}"]
+        return cls(n, np.array([*[row[f"mx{i}"] for i in range(p)], row[f"my{t}"]], dtype=float), spread * n)
 
     def less(self, part: Moments) -> Moments:
         """The moments of these rows without those of ``part``."""
-        return Moments(self.n - part.n, self.sx - part.sx, self.sxx - part.sxx, self.sy - part.sy,
-                       self.syy - part.syy, self.sxy - part.sxy)
+        n = self.n - part.n
+        if n <= 0:
+            return Moments.empty(len(self.mean) - 1)
+        if part.n == 0:
+            return self
+        mean = (self.mean * self.n - part.mean * part.n) / n
+        apart = part.mean - mean
+        spread = self.spread - part.spread - np.outer(apart, apart) * (n * part.n / self.n)
+        constant = np.diag(spread) <= ROUNDING * np.diag(self.spread)
+        spread[constant, :] = spread[:, constant] = 0.0
+        return Moments(n, mean, spread)
 
     def plus(self, part: Moments) -> Moments:
         """The moments of these rows and those of ``part`` together."""
-        return Moments(self.n + part.n, self.sx + part.sx, self.sxx + part.sxx, self.sy + part.sy,
-                       self.syy + part.syy, self.sxy + part.sxy)
+        n = self.n + part.n
+        if n == 0:
+            return self
+        apart = part.mean - self.mean
+        return Moments(n, self.mean + apart * (part.n / n),
+                       self.spread + part.spread + np.outer(apart, apart) * (self.n * part.n / n))
 
     def times(self, weight: float) -> Moments:
         """The moments of the same rows when each of them counts ``weight`` times."""
-        return Moments(self.n * weight, self.sx * weight, self.sxx * weight, self.sy * weight,
-                       self.syy * weight, self.sxy * weight)
+        return Moments(self.n * weight, self.mean, self.spread * weight)
 
     def only(self, kept: Sequence[int]) -> Moments:
         """The same rows with some of the features."""
-        return Moments(self.n, self.sx[kept], self.sxx[np.ix_(kept, kept)], self.sy, self.syy, self.sxy[kept])
+        kept = [*kept, len(self.mean) - 1]
+        return Moments(self.n, self.mean[kept], self.spread[np.ix_(kept, kept)])
 
 
 def moments_by(df: DataFrame, group: Sequence[str], features: Sequence[str],
@@ -167,21 +190,35 @@ def solve_ridge(m: Moments, reg: float = 0.01) -> RidgeFit | None:
     """MLlib-equivalent L2 fit from training moments; None for an empty training set."""
     if m.n == 0:
         return None
-    p = len(m.sx)
-    mx = m.sx / m.n
-    my = m.sy / m.n
-    cov = m.sxx / m.n - np.outer(mx, mx)
-    cxy = m.sxy / m.n - mx * my
-    var_y = max(m.syy / m.n - my * my, 0.0)
-    beta = np.zeros(p)
-    sy = math.sqrt(var_y)
-    live = [i for i in range(p) if cov[i, i] > 1e-12 * max(1.0, abs(m.sxx[i, i] / m.n))]
-    if sy > 0 and live:
+    cov = m.spread / m.n
+    beta, live = np.zeros(len(cov) - 1), np.flatnonzero(np.diag(cov)[:-1] > 0)
+    if cov[-1, -1] > 0 and len(live):
         a = cov[np.ix_(live, live)]
-        a = a + (reg / sy) * np.diag(np.diag(a))
-        beta[live] = np.linalg.solve(a, cxy[live])
-    intercept = float(my - mx @ beta)
-    return RidgeFit([float(b) for b in beta], intercept)
+        a = a + (reg / math.sqrt(cov[-1, -1])) * np.diag(np.diag(a))
+        beta[live] = np.linalg.solve(a, cov[live, -1])
+    return RidgeFit([float(b) for b in beta], float(m.mean[-1] - m.mean[:-1] @ beta))
+
+
+def solve_elastic_net(spark: SparkSession, m: Moments, reg: float, elastic_net: float) -> RidgeFit | None:
+    """MLlib's ``LinearRegression`` with an L1 share, from training moments.
+
+    The fit depends on the rows only through their moments, so MLlib gets two rows per
+    column that have the same ones, and the training rows are not read again.
+    """
+    if m.n == 0:
+        return None
+    live, cov = np.flatnonzero(np.diag(m.spread) > 0), m.spread / m.n
+    if cov[-1, -1] <= 0:
+        return RidgeFit([0.0] * (len(cov) - 1), float(m.mean[-1]))
+    sizes, axes = np.linalg.eigh(cov[np.ix_(live, live)])
+    offsets = np.zeros((len(live), len(cov)))
+    offsets[:, live] = (axes * np.sqrt(np.maximum(sizes, 0.0) * len(live))).T
+    rows = spark.createDataFrame([(Vectors.dense(r[:-1]), float(r[-1])) for sign in (1, -1)
+                                  for r in m.mean + sign * offsets],
+                                 StructType([StructField("x", VectorUDT()), StructField("y", DoubleType())]))
+    fit = LinearRegression(featuresCol="x", labelCol="y", regParam=reg, elasticNetParam=elastic_net, solver="normal",
+                           tol=1e-10, maxIter=1000).fit(rows)
+    return RidgeFit([float(b) for b in fit.coefficients], float(fit.intercept))
 
 
 @dataclass
@@ -194,19 +231,14 @@ class Metrics:
 def evaluate_linear(m: Moments, weights: Sequence[float], intercept: float) -> Metrics:
     """RMSE and R2 of y against intercept + weights . x, from the moments of the rows.
 
-    SSE expands into the moments; SST is taken about the mean of these rows.
+    The squared error is that of the mean plus the spread of the residuals about it.
     """
     if m.n == 0:
         return Metrics(0, None, None)
-    w = np.asarray(weights, dtype=float)
-    a = float(intercept)
-    sum_yp = a * m.sy + w @ m.sxy
-    sum_pp = m.n * a * a + 2.0 * a * (w @ m.sx) + w @ m.sxx @ w
-    sse = max(float(m.syy - 2.0 * sum_yp + sum_pp), 0.0)
-    sst = float(m.syy - m.sy * m.sy / m.n)
-    rmse = math.sqrt(sse / m.n)
-    r2 = None if sst <= 1e-12 * max(1.0, m.syy) else 1.0 - sse / sst
-    return Metrics(m.n, rmse, r2)
+    residual = np.append(np.asarray(weights, dtype=float), -1.0)
+    sse = max(float(residual @ m.spread @ residual), 0.0) + m.n * float(intercept + residual @ m.mean) ** 2
+    sst = float(m.spread[-1, -1])
+    return Metrics(m.n, math.sqrt(sse / m.n), 1.0 - sse / sst if sst > 0 else None)
 
 
 @dataclass
@@ -231,26 +263,58 @@ def holdout_moments(df: DataFrame, key: str, label: str, features: Sequence[str]
     tests = [F.when(~is_train(seed, key, train), F.lit(run)) for run, seed in seeds(runs, seed_step)]
     copies = df.select(F.explode(F.array_compact(F.array(*tests))).alias("run"), *columns)
     found = {r["run"]: Moments.from_row(r, len(features)) for r in moments_by(copies, ["run"], features, [label])}
-    whole = Moments.from_row(total, len(features))
-    empty = whole.less(whole)
+    whole, empty = Moments.from_row(total, len(features)), Moments.empty(len(features))
     return {run: (whole.less(found.get(run, empty)), found.get(run, empty)) for run, _ in seeds(runs, seed_step)}
 
 
 def repeated_holdout(df: DataFrame, key: str, label: str, features: Sequence[str],
                      runs: int = 10, seed_step: int = 42, train: float = 0.8,
-                     reg: float = 0.01) -> list[RunResult]:
-    """Fit and evaluate every seeded run from its moments."""
-    moments = holdout_moments(df, key, label, features, runs, seed_step, train)
+                     reg: float = 0.01, elastic_net: float = 0.0) -> list[RunResult]:
+    """Fit and evaluate every seeded run from its moments. ``elastic_net`` is the L1 share of
+    the penalty: 0 for ridge, 1 for lasso."""
+    return fit_holdout(df.sparkSession, holdout_moments(df, key, label, features, runs, seed_step, train),
+                       seed_step, reg, elastic_net)
+
+
+def fit_holdout(spark: SparkSession, moments: Mapping[int, tuple[Moments, Moments]], seed_step: int = 42,
+                reg: float = 0.01, elastic_net: float = 0.0) -> list[RunResult]:
+    """One fitted and evaluated run for each pair of training and test moments."""
+    if not 0.0 <= elastic_net <= 1.0:
+        raise ValueError("elastic_net is a share between 0 and 1")
     results = []
-    for run, seed in seeds(runs, seed_step):
-        tr, te = moments[run]
-        fit = solve_ridge(tr, reg)
+    for run, (tr, te) in moments.items():
+        fit = solve_elastic_net(spark, tr, reg, elastic_net) if elastic_net else solve_ridge(tr, reg)
         test = (evaluate_linear(te, fit.coefficients, fit.intercept) if fit is not None
                 else Metrics(te.n, None, None))
-        results.append(RunResult(run, seed, tr.n, te.n, fit, test))
+        results.append(RunResult(run, run * seed_step, tr.n, te.n, fit, test))
     return results
 
 
+def tune_holdout(df: DataFrame, key: str, label: str, features: Sequence[str], settings: Sequence[tuple[float, float]],
+                 runs: int = 10, seed_step: int = 42, train: float = 0.8) -> dict[tuple[float, float], list[RunResult]]:
+    """The hold-out runs of every (reg, elastic_net) setting, from one set of moments.
+
+    Settings only differ in what is solved for, so they add no pass over the data; their
+    small MLlib jobs run side by side.
+    """
+    moments = holdout_moments(df, key, label, features, runs, seed_step, train)
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        jobs = {s: pool.submit(fit_holdout, df.sparkSession, moments, seed_step, *s) for s in settings}
+        return {s: job.result() for s, job in jobs.items()}
+
+
+def best_setting(tuned: Mapping[tuple[float, float], Sequence[RunResult]]) -> tuple[float, float] | None:
+    """The setting with the smallest mean RMSE over its runs; the first of equals."""
+    means = {s: mean_defined(r.test.rmse for r in runs) for s, runs in tuned.items()}
+    known = {s: m for s, m in means.items() if m is not None}
+    return min(known, key=known.get) if known else None
+
+
+def mean_defined(values: Iterable[float | None]) -> float | None:
+    known = [v for v in values if v is not None]
+    return sum(known) / len(known) if known else None
+
+
 def holdout_ablation(df: DataFrame, key: str, label: str, features: Sequence[str], runs: int = 10,
                      seed_step: int = 42, train: float = 0.8, reg: float = 0.01
                      ) -> list[tuple[str, float | None, float | None]]:
@@ -265,9 +329,7 @@ def holdout_ablation(df: DataFrame, key: str, label: str, features: Sequence[str
             fit = solve_ridge(tr.only(kept), reg)
             if fit is not None:
                 tests.append(evaluate_linear(te.only(kept), fit.coefficients, fit.intercept))
-        means = [[v for v in values if v is not None] for values in
-                 ([t.rmse for t in tests], [t.r2 for t in tests])]
-        out.append((removed, *[sum(m) / len(m) if m else None for m in means]))
+        out.append((removed, mean_defined(t.rmse for t in tests), mean_defined(t.r2 for t in tests)))
     return out
 
 
@@ -287,7 +349,7 @@ def balanced_holdout(df: DataFrame, key: str, label: str, features: Sequence[str
     found = {(r["run"], r["class"]): Moments.from_row(r, p)
              for r in moments_by(copies, ["run", "class"], features, [label])}
     classes = sorted(c for run, c in found if run == 0)
-    empty = Moments(0, np.zeros(p), np.zeros((p, p)), 0.0, 0.0, np.zeros(p))
+    empty = Moments.empty(p)
     results = []
     for run, seed in seeds(runs, seed_step):
         tests = [found.get((run, c), empty) for c in classes]
@@ -320,11 +382,13 @@ def class_errors(df: DataFrame, key: str, label: str, features: Sequence[str],
     return rows.groupBy("run", label).agg(F.count(F.lit(1)).alias("n_test"), *rmse, *hits)
 
 
-def fit_ridge(df: DataFrame, label: str, features: Sequence[str], reg: float = 0.01
-              ) -> RidgeFit | None:
-    """One L2 fit over all rows of ``df``."""
-    row = df.agg(*moment_aggs(features, [label])).first()
-    return solve_ridge(Moments.from_row(row, len(features)), reg)
+def fit_ridge(df: DataFrame, label: str, features: Sequence[str], reg: float = 0.01,
+              elastic_net: float = 0.0) -> RidgeFit | None:
+    """One fit over all rows of ``df``, with an L1 share of the penalty if ``elastic_net`` is set."""
+    moments = Moments.from_row(df.agg(*moment_aggs(features, [label])).first(), len(features))
+    if elastic_net:
+        return solve_elastic_net(df.sparkSession, moments, reg, elastic_net)
+    return solve_ridge(moments, reg)
 
 
 def predict(df: DataFrame, features: Sequence[str], fit: RidgeFit,
@@ -375,13 +439,13 @@ RUN_METRICS_SCHEMA = StructType([
 
 
 def model_table(spark: SparkSession, results: Sequence[RunResult], label: str,
-                features: Sequence[str], means: Sequence[float], stds: Sequence[float],
+                features: Sequence[str], means: Sequence[float | None], stds: Sequence[float],
                 label_reversed: bool) -> DataFrame:
     """One row per run: features, coefficients, intercept, scaling statistics, direction."""
     rows = [(r.run, r.seed, label, list(features),
              None if r.fit is None else r.fit.coefficients,
              None if r.fit is None else r.fit.intercept,
-             [float(m) for m in means], [float(s) for s in stds], bool(label_reversed))
+             [None if m is None else float(m) for m in means], [float(s) for s in stds], bool(label_reversed))
             for r in results]
     return spark.createDataFrame(rows, MODEL_SCHEMA)
 

@@ -7,6 +7,8 @@ plots of four attributes per grade, and a correlation heatmap.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,23 +44,14 @@ def scatter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return charts.scatter_counts(_trimmed(spark, data_dir), SCATTER_PAIRS)
 
 
-def _box_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return charts.box_value_counts(_trimmed(spark, data_dir), LABEL, BOX_COLUMNS)
-
-
 def grade_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box statistics of four attributes per grade band."""
-    return charts.box_stats(_box_counts(spark, data_dir), LABEL)
+    return charts.box_stats(_trimmed(spark, data_dir), LABEL, BOX_COLUMNS)
 
 
 def grade_box_fliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values beyond the box whiskers, per attribute and grade band, with multiplicity.
-
-    The value counts feed both the whiskers and the fliers, so they are
-    checkpointed once (one row per distinct value).
-    """
-    counts = _box_counts(spark, data_dir).checkpoint(eager=True)
-    return charts.box_fliers(counts, charts.box_stats(counts, LABEL), LABEL)
+    """Values beyond the box whiskers, per attribute and grade band, with multiplicity."""
+    return charts.box_fliers(_trimmed(spark, data_dir), LABEL, BOX_COLUMNS)
 
 
 def explore_grade_charts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,13 +69,14 @@ def explore_grade_charts(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_data(t: DataFrame) -> DataFrame:
     """The data of all figures from trimmed rows, prepared just now or saved earlier."""
     figure_of = {c: i for i, c in enumerate(HISTOGRAM_COLUMNS, start=1)}
-    # One shuffle of value counts per (grade, column) feeds histograms, densities,
-    # grade bars and box plots. It is checkpointed (one row per distinct value),
-    # so the branches of the union read it instead of counting the rows again.
-    drawn = list(dict.fromkeys([*HISTOGRAM_COLUMNS, *BOX_COLUMNS]))
-    by_grade = charts.value_counts(t, drawn, by=[LABEL]).checkpoint(eager=True)
+    # Value counts per grade feed histograms, densities and grade bars. They are checkpointed
+    # (one row per distinct value), while quartiles are selected at the same time.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        counting = pool.submit(lambda: charts.value_counts(t, HISTOGRAM_COLUMNS, by=[LABEL]).checkpoint(eager=True))
+        profiling_columns = pool.submit(charts.column_profiles, t, HISTOGRAM_COLUMNS)
+        boxing = pool.submit(charts.box_stats, t, LABEL, BOX_COLUMNS)
+        by_grade, profiles, stats = counting.result(), profiling_columns.result(), boxing.result()
     counts = by_grade.groupBy("column", "value").agg(F.sum("count").alias("count"))
-    profiles = charts.profiles_of(counts.where(F.col("column").isin(*HISTOGRAM_COLUMNS)), HISTOGRAM_COLUMNS)
     specs = [charts.bin_spec(p) for p in profiles]
 
     def fig(col: str, mapping: dict) -> F.Column:
@@ -100,7 +94,7 @@ def chart_data(t: DataFrame) -> DataFrame:
         fig("column", figure_of).alias("figure"), F.lit("density").alias("chart"),
         F.col("column").alias("series"), F.col("point").cast("string").alias("item"),
         "x", F.col("density").alias("y"), F.col("scaled_count").alias("value"))
-    bars = (by_grade.where(F.col("column") == drawn[0]).groupBy(LABEL)
+    bars = (by_grade.where(F.col("column") == HISTOGRAM_COLUMNS[0]).groupBy(LABEL)
             .agg(F.sum("count").alias("count"))).select(
         F.lit(4).alias("figure"), F.lit("bar").alias("chart"), F.lit(LABEL).alias("series"),
         F.col(LABEL).cast("string").alias("item"), F.col(LABEL).cast("double").alias("x"),
@@ -111,8 +105,6 @@ def chart_data(t: DataFrame) -> DataFrame:
         fig("series", pair_fig).alias("figure"), F.lit("scatter").alias("chart"), "series",
         F.lit(None).cast("string").alias("item"), "x", "y",
         F.col("count").cast("double").alias("value"))
-    box_counts = by_grade.where(F.col("column").isin(*BOX_COLUMNS))
-    stats = charts.box_stats(box_counts, LABEL)
     stat_names = ["n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_fliers"]
     box = stats.select("column", LABEL, F.inline(F.array(*[
         F.struct(F.lit(s).alias("stat"), F.col(s).cast("double").alias("v"))
@@ -120,7 +112,7 @@ def chart_data(t: DataFrame) -> DataFrame:
         F.lit(9).alias("figure"), F.lit("box").alias("chart"), F.col("column").alias("series"),
         F.col("stat").alias("item"), F.col(LABEL).cast("double").alias("x"),
         F.lit(None).cast("double").alias("y"), F.col("v").alias("value"))
-    fliers = charts.box_fliers(box_counts, stats, LABEL).select(
+    fliers = charts.box_fliers(t, LABEL, BOX_COLUMNS, stats).select(
         F.lit(9).alias("figure"), F.lit("flier").alias("chart"), F.col("column").alias("series"),
         F.lit(None).cast("string").alias("item"), F.col(LABEL).cast("double").alias("x"),
         F.col("value").alias("y"), F.col("count").cast("double").alias("value"))

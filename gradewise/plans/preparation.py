@@ -59,7 +59,7 @@ from gradewise.sources.tables import (
 
 
 # Rank error of the sketches that the first guess of exact fences comes from.
-GUESS_ERROR = 0.005
+GUESS_ERROR = 0.001
 
 
 class Preparation:

@@ -35,6 +35,18 @@ def test_histogram_equals_numpy_auto_bins(sample):
         assert sum(r["count"] for r in mine) == len(data)
 
 
+def test_histogram_with_a_given_number_of_bins(sample):
+    df, data = sample
+    got = charts.histogram(df, ["hours", "attendance"], bins=7).collect()
+    for i, col in enumerate(["hours", "attendance"]):
+        counts, edges = np.histogram([float(r[i]) for r in data], bins=7)
+        mine = sorted((r for r in got if r["column"] == col), key=lambda r: r["bin"])
+        assert [r["count"] for r in mine] == counts.tolist()
+        assert [r["upper"] for r in mine] == pytest.approx(edges[1:].tolist())
+    constant = charts.histogram(df.selectExpr("1 AS x"), ["x"], bins=4).orderBy("bin").collect()
+    assert [r["count"] for r in constant] == np.histogram([1.0] * len(data), bins=4)[0].tolist()
+
+
 def test_density_equals_direct_sum(sample):
     df, data = sample
     got = {r["point"]: r for r in charts.kde(df, ["attendance"]).collect()}
@@ -52,9 +64,8 @@ def test_density_equals_direct_sum(sample):
 
 def test_box_stats_equal_numpy(sample):
     df, data = sample
-    counts = charts.box_value_counts(df, "grade", ["attendance"])
-    stats = {r["grade"]: r for r in charts.box_stats(counts, "grade").collect()}
-    fliers = charts.box_fliers(counts, charts.box_stats(counts, "grade"), "grade").collect()
+    stats = {r["grade"]: r for r in charts.box_stats(df, "grade", ["attendance"]).collect()}
+    fliers = charts.box_fliers(df, "grade", ["attendance"]).collect()
     for g in range(4):
         v = np.array([r[1] for r in data if r[2] == g])
         q1, med, q3 = np.percentile(v, [25, 50, 75])

@@ -76,7 +76,7 @@ def test_quartile_definitions_and_two_stds(spark):
     df = spark.createDataFrame([(1,), (2,), (3,), (4,)], "a int")
     exact = profiling.quantile_table(df, ["a"], [0.25, 0.5, 0.75], relative_error=0)
     assert [r["value"] for r in exact.orderBy("prob").collect()] == [1.0, 2.0, 3.0]
-    box = charts.box_stats(charts.box_value_counts(df.withColumn("g", F.lit(0)), "g", ["a"]), "g")
+    box = charts.box_stats(df.withColumn("g", F.lit(0)), "g", ["a"])
     r = box.first()
     assert (r["q1"], r["median"], r["q3"]) == (1.75, 2.5, 3.25)
     s = df.agg(safe_std("a").alias("s"), population_std("a").alias("p")).first()
@@ -118,12 +118,12 @@ def test_chart_formulas_on_five_values(spark):
     assert dens[1]["density"] == pytest.approx(0.149488, abs=1e-6)
     assert dens[4]["density"] == pytest.approx(0.106242, abs=1e-6)
     assert dens[7]["density"] == pytest.approx(0.051219, abs=1e-6)
-    counts = charts.box_value_counts(df.withColumn("g", F.lit(0)), "g", ["x"])
-    stats = charts.box_stats(counts, "g")
+    df = df.withColumn("g", F.lit(0))
+    stats = charts.box_stats(df, "g", ["x"])
     s = stats.first()
     assert (s["q1"], s["median"], s["q3"], s["whisker_low"], s["whisker_high"], s["n_fliers"]) \
         == (2.0, 2.0, 3.0, 1.0, 3.0, 1)
-    assert rows(charts.box_fliers(counts, stats, "g"), "value", "count") == [(7.0, 1)]
+    assert rows(charts.box_fliers(df, "g", ["x"], stats), "value", "count") == [(7.0, 1)]
 
 
 def test_empty_and_single_row_tables(spark):

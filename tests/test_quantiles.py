@@ -1,34 +1,57 @@
-"""Exact order statistics from value counts, and fences that always settle."""
+"""Exact order statistics by rank selection, and fences that always settle."""
 
 from __future__ import annotations
 
 import math
-import random
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from gradewise.operators import charts, cleaning
-from gradewise.operators.quantiles import leading_quartiles
+from gradewise.operators import cleaning
+from gradewise.operators.quantiles import exact_quantiles
 from gradewise.plans import student_jobs
 from gradewise.plans.refresh import refresh_models_and_scores
 from gradewise.plans.request_jobs import repeated_uploads
 
 
-def test_quartiles_of_a_continuous_column(spark):
-    rng = random.Random(0)
-    values = [rng.gauss(0, 1) for _ in range(20_001)] + [None] * 5
-    df = spark.createDataFrame([(v, i % 3) for i, v in enumerate(values)], "x double, g int").repartition(6)
-    df = df.selectExpr("x", "x AS y", "if(g = 1, 2, 1) AS depth")
-    whole, part, none = leading_quartiles(df, ["x", "y"], F.col("depth"))
-    known = sorted(v for v in values if v is not None)
-    some = sorted(v for i, v in enumerate(values) if i % 3 == 1 and v is not None)
-    assert whole == {"item": 0, "rows": len(values), "known": len(known),
-                     "q1": known[math.ceil(len(known) / 4) - 1], "q3": known[math.ceil(len(known) * 0.75) - 1]}
-    assert (part["q1"], part["q3"]) == (some[math.ceil(len(some) / 4) - 1], some[math.ceil(len(some) * 0.75) - 1])
-    assert none["rows"] == 0 and none["q1"] is None
-    profile = charts.column_profiles(df.where("x IS NOT NULL").limit(4).coalesce(1), ["x"])[0]
-    assert profile.n == 4 and profile.lo <= profile.q1 <= profile.q3 <= profile.hi
+def at_rank(values, share):
+    return sorted(values)[max(math.ceil(share * len(values)), 1) - 1]
+
+
+def test_quartiles_by_rank_selection(spark):
+    """Continuous, clustered, constant and empty columns, whole and per group."""
+    rng = np.random.default_rng(0)
+    n = 60_000
+    data = {"a": rng.normal(size=n), "b": np.where(rng.random(n) < 0.4, 5.0, rng.integers(0, 9, n)),
+            "c": np.full(n, 2.5), "d": np.exp(rng.normal(size=n) * 6)}
+    df = spark.createDataFrame(pd.DataFrame({**data, "g": np.arange(n) % 3})).repartition(6)
+    df = df.withColumn("a", F.expr("if(g = 2, null, a)")).withColumn("e", F.lit(None).cast("double")).checkpoint()
+    columns, shares = ["a", "b", "c", "d", "e"], [0.0, 0.25, 0.5, 0.75, 1.0]
+    whole = exact_quantiles(df, columns, shares)[None]
+    known = {**data, "a": data["a"][np.arange(n) % 3 != 2], "e": []}
+    for c in columns[:4]:
+        assert [r.guess for r in whole[c]] == [at_rank(known[c], s) for s in shares]
+    assert [r.guess for r in whole["e"]] == [None] * 5
+    grouped = exact_quantiles(df, ["a", "d"], shares, by="g", between=True)
+    for g in range(3):
+        part = data["d"][np.arange(n) % 3 == g]
+        assert [r.interpolated for r in grouped[g]["d"]] == pytest.approx(np.quantile(part, shares).tolist(), rel=1e-12)
+    assert grouped[2]["a"][0].known == 0
+
+
+def test_sequential_fences_of_continuous_columns(spark):
+    """Every step's quartiles equal those of the sorted rows that entered it."""
+    df = spark.range(200_000).select(F.randn(1).alias("a"), F.exp(F.randn(2) + F.randn(1)).alias("b"),
+                                     (F.rand(3) * F.randn(1)).alias("c")).checkpoint()
+    steps, after = cleaning.fit_with(df, ["a", "b", "c"])
+    rows = df.toPandas()
+    for step in steps:
+        assert step.n_before == len(rows)
+        assert (step.q1, step.q3) == (at_rank(rows[step.column], 0.25), at_rank(rows[step.column], 0.75))
+        rows = rows[rows[step.column].between(step.lower, step.upper)]
+    assert after == len(rows) < 200_000
 
 
 def test_fits_end_when_sketches_vary(spark, monkeypatch):
