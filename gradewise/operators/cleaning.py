@@ -23,7 +23,7 @@ from gradewise.functions.stats import (
     quote,
     safe_std,
 )
-from gradewise.operators.quantiles import Rank, open_shares, rank_aggregates, LADDER
+from gradewise.operators.quantiles import LADDER, Rank, number, open_shares, rank_aggregates
 
 # The types treated as measures. Wider integers are identifiers, not measures.
 NUMERIC_TYPES = (IntegerType, DoubleType)
@@ -233,22 +233,22 @@ def _fit_exact(df: DataFrame, columns: Sequence[str], k: float, skip_zero_iqr: b
     quartiles = [[Rank(share, guess=guess) for share, guess in ((0.25, g and g.q1), (0.75, g and g.q3))]
                  for g in guesses]
     start = open_shares([0.25, 0.75])
-    value = lambda v: F.lit(v).cast("double")
+    doubles = [F.col(c).cast("double").alias(f"c{j}") for j, c in enumerate(columns)]
     while True:
-        depth = F.lit(len(columns) + 1)  # a row counts up to the first fence it is outside of
+        depth = str(len(columns) + 1)  # a row counts up to the first fence it is outside of
         for j in reversed(range(len(columns))):
             if guesses[j] is not None:
-                depth = F.when(F.expr(guesses[j].sql()), depth).otherwise(j + 1)
-        aggregates, shares = [F.count_if(F.col("__depth") > len(columns)).alias("after")], {}
-        for j, c in enumerate(columns):
-            aggregates.append(F.count_if(F.col("__depth") > j).alias(f"n{j}"))
-            counted = F.when(F.col("__depth") > j, F.col(c).cast("double"))
+                depth = f"CASE WHEN {guesses[j].sql()} THEN {depth} ELSE {j + 1} END"
+        aggregates, shares = [f"count_if(depth > {len(columns)}) AS after"], {}
+        for j in range(len(columns)):
+            aggregates.append(f"count_if(depth > {j}) AS n{j}")
             for i, q in enumerate(quartiles[j]):
                 name = f"r{j}_{i}"
                 shares[name] = None if not q.unsure else LADDER if q.bounded else start
-                bracket = (value(q.low), value(q.high)) if q.bounded else None
-                aggregates += rank_aggregates(name, counted, value(q.guess), bracket, shares[name])
-        row = df.select(*columns, depth.alias("__depth")).agg(*aggregates).first().asDict()
+                bracket = (number(q.low), number(q.high)) if q.bounded else None
+                aggregates += rank_aggregates(name, f"(CASE WHEN depth > {j} THEN c{j} END)", number(q.guess), bracket,
+                                              shares[name])
+        row = df.select(*doubles, F.expr(depth).alias("depth")).agg(*map(F.expr, aggregates)).first().asDict()
         steps = []
         for j, c in enumerate(columns):
             for i, q in enumerate(quartiles[j]):

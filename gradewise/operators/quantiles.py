@@ -16,7 +16,7 @@ from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 # Sketches err by about one rank in so many.
@@ -91,22 +91,32 @@ def open_shares(shares: Sequence[float]) -> list[float]:
     return sorted({min(max(s + d / ACCURACY, 0.0), 1.0) for s in shares for d in (-2, 0, 2)})
 
 
-def rank_aggregates(name: str, values: Column, guess: Column, bracket: tuple[Column, Column] | None,
-                    shares: Sequence[float] | None, following: bool = False) -> list[Column]:
-    """What ``Rank.advance`` learns from, for the non-null ``values`` of type double. Without
-    ``shares`` to sketch at, only whether the guess is right."""
-    found = [F.count(values).alias(f"{name}_known"), F.count_if(values < guess).alias(f"{name}_below"),
-             F.count_if(values <= guess).alias(f"{name}_upto")]
+def number(value: float | None) -> str:
+    """A double as SQL text."""
+    return f"DOUBLE({str(value)!r})" if value is not None else "DOUBLE(NULL)"
+
+
+def rank_aggregates(name: str, values: str, guess: str, bracket: tuple[str, str] | None,
+                    shares: Sequence[float] | None, following: bool = False) -> list[str]:
+    """What ``Rank.advance`` learns from, as SQL text, for the non-null ``values`` of type double.
+
+    Without ``shares`` to sketch at, only whether the guess is right. Text keeps hundreds of
+    aggregates cheap to build.
+    """
+    found = [f"count({values}) AS {name}_known", f"count_if({values} < {guess}) AS {name}_below",
+             f"count_if({values} <= {guess}) AS {name}_upto"]
     if following:
-        found.append(F.min(F.when(values > guess, values)).alias(f"{name}_next"))
+        found.append(f"min(CASE WHEN {values} > {guess} THEN {values} END) AS {name}_next")
     if not shares:
         return found
     inside = values
     if bracket:
         low, high = bracket
-        inside = F.when((low.isNull() | (values >= low)) & (high.isNull() | (values <= high)), values)
-        found += [F.count_if(values < low).alias(f"{name}_before"), F.count(inside).alias(f"{name}_inside")]
-    return [*found, F.percentile_approx(inside, list(shares), ACCURACY).alias(f"{name}_sketch")]
+        inside = (f"CASE WHEN coalesce({values} >= {low}, {values} IS NOT NULL) AND coalesce({values} <= {high}, "
+                  f"{values} IS NOT NULL) THEN {values} END")
+        found += [f"count_if({values} < {low}) AS {name}_before", f"count({inside}) AS {name}_inside"]
+    at = ", ".join(f"{s!r}D" for s in shares)
+    return [*found, f"percentile_approx({inside}, array({at}), {ACCURACY}) AS {name}_sketch"]
 
 
 def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float], by: str | None = None,
@@ -118,32 +128,35 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[floa
     """
     groups: dict[object, dict[str, list[Rank]]] = {}
     start = open_shares(shares)
+    doubles = [F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)]
     while True:
+        group = F.lit(0)
+        for g, key in enumerate(groups if by else ()):
+            group = F.when(F.col(by).eqNullSafe(F.lit(key)), g).otherwise(group)
         aggregates, ladders = [], {}
         for i, column in enumerate(columns):
             for j in range(len(shares)):
-                sought = {key: found[column][j] for key, found in groups.items()}
+                sought = [found[column][j] for found in groups.values()]
 
-                def given(field: str) -> Column:
-                    value = F.lit(None).cast("double")
-                    for key, rank in sought.items():
-                        bound = F.lit(getattr(rank, field)).cast("double")
-                        value = bound if by is None else F.when(F.col(by).eqNullSafe(F.lit(key)), bound).otherwise(value)
-                    return value
+                def given(field: str) -> str:
+                    values = [number(getattr(rank, field)) for rank in sought]
+                    if len(values) < 2:
+                        return values[0] if values else number(None)
+                    return f"CASE g {' '.join(f'WHEN {g} THEN {v}' for g, v in enumerate(values))} END"
 
                 name = f"r{i}_{j}"
-                narrow = any(r.bounded for r in sought.values())
-                unsure = not sought or any(r.unsure for r in sought.values())
+                narrow = any(r.bounded for r in sought)
+                unsure = not sought or any(r.unsure for r in sought)
                 ladders[name] = None if not unsure else LADDER if narrow else start
-                aggregates += rank_aggregates(name, F.col(column).cast("double"), given("guess"),
-                                              (given("low"), given("high")) if narrow else None, ladders[name], between)
-        keys = [by] if by else []
-        rows = df.groupBy(*keys).agg(*aggregates).collect()
-        for row in rows:
-            found = groups.setdefault(row[by] if by else None,
-                                      {c: [Rank(s, between) for s in shares] for c in columns})
+                aggregates += rank_aggregates(name, f"c{i}", given("guess"), (given("low"), given("high")) if narrow else None,
+                                              ladders[name], between)
+        keys = [F.col(by).alias("k")] if by else []
+        rows = df.select(*keys, group.alias("g"), *doubles).groupBy(*["k"] * len(keys)).agg(
+            *map(F.expr, aggregates)).collect()
+        for row in map(Row.asDict, rows):
+            found = groups.setdefault(row.get("k"), {c: [Rank(s, between) for s in shares] for c in columns})
             for i, column in enumerate(columns):
                 for j, rank in enumerate(found[column]):
-                    rank.advance(row.asDict(), f"r{i}_{j}", ladders[f"r{i}_{j}"])
+                    rank.advance(row, f"r{i}_{j}", ladders[f"r{i}_{j}"])
         if all(r.found for found in groups.values() for ranks in found.values() for r in ranks):
             return groups

@@ -333,6 +333,21 @@ def holdout_ablation(df: DataFrame, key: str, label: str, features: Sequence[str
     return out
 
 
+def class_moments(df: DataFrame, key: str, label: str, features: Sequence[str], runs: int = 10, seed_step: int = 42,
+                  train: float = 0.8) -> dict[int, dict[int, tuple[Moments, Moments]]]:
+    """Training and test moments of every seeded run and class of the label."""
+    in_test = [F.when(~is_train(seed, key, train), F.lit(run)) for run, seed in seeds(runs, seed_step)]
+    # Run 0 stands for all rows.
+    copies = df.select(F.explode(F.array_compact(F.array(F.lit(0), *in_test))).alias("run"),
+                       F.col(label).alias("class"), label, *features)
+    found = {(r["run"], r["class"]): Moments.from_row(r, len(features))
+             for r in moments_by(copies, ["run", "class"], features, [label])}
+    empty = Moments.empty(len(features))
+    classes = sorted(c for run, c in found if run == 0)
+    return {run: {c: (found[0, c].less(found.get((run, c), empty)), found.get((run, c), empty)) for c in classes}
+            for run, _ in seeds(runs, seed_step)}
+
+
 def balanced_holdout(df: DataFrame, key: str, label: str, features: Sequence[str], runs: int = 10,
                      seed_step: int = 42, train: float = 0.8, reg: float = 0.01
                      ) -> list[tuple[RunResult, RunResult]]:
@@ -341,23 +356,13 @@ def balanced_holdout(df: DataFrame, key: str, label: str, features: Sequence[str
     With n training rows in k classes, a row of a class of m rows weighs n / (k m). Weights
     depend on the class alone, so sums per class and run serve both fits.
     """
-    p = len(features)
-    in_test = [F.when(~is_train(seed, key, train), F.lit(run)) for run, seed in seeds(runs, seed_step)]
-    # Run 0 stands for all rows.
-    copies = df.select(F.explode(F.array_compact(F.array(F.lit(0), *in_test))).alias("run"),
-                       F.col(label).alias("class"), label, *features)
-    found = {(r["run"], r["class"]): Moments.from_row(r, p)
-             for r in moments_by(copies, ["run", "class"], features, [label])}
-    classes = sorted(c for run, c in found if run == 0)
-    empty = Moments.empty(p)
-    results = []
-    for run, seed in seeds(runs, seed_step):
-        tests = [found.get((run, c), empty) for c in classes]
-        trains = [t for c, test in zip(classes, tests) if (t := found[0, c].less(test)).n > 0]
-        plain, test = reduce(Moments.plus, trains, empty), reduce(Moments.plus, tests, empty)
+    empty, results = Moments.empty(len(features)), []
+    for run, classes in class_moments(df, key, label, features, runs, seed_step, train).items():
+        trains = [t for t, _ in classes.values() if t.n > 0]
+        plain, test = reduce(Moments.plus, trains, empty), reduce(Moments.plus, [t for _, t in classes.values()], empty)
         balanced = reduce(Moments.plus, [t.times(plain.n / (len(trains) * t.n)) for t in trains], empty)
         fits = [solve_ridge(m, reg) for m in (plain, balanced)]
-        results.append(tuple(RunResult(run, seed, plain.n, test.n, fit, Metrics(test.n, None, None) if fit is None
+        results.append(tuple(RunResult(run, run * seed_step, plain.n, test.n, fit, Metrics(test.n, None, None) if fit is None
                                        else evaluate_linear(test, fit.coefficients, fit.intercept)) for fit in fits))
     return results
 

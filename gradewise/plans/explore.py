@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.operators import charts, profiling
-from gradewise.plans.student_jobs import HEATMAP_COLUMNS, prepare
+from gradewise.plans.prepared import prepared
+from gradewise.plans.student_jobs import HEATMAP_COLUMNS
 from gradewise.sources.tables import LABEL
 
 # Attributes drawn as histograms with a density curve.
@@ -26,7 +27,7 @@ BOX_COLUMNS = ("StudyHours", "Attendance", "AssignmentCompletion", "ExamScore")
 
 
 def _trimmed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare(spark, data_dir).trimmed_measures()
+    return prepared(spark, data_dir).trimmed
 
 
 def feature_histograms(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Jobs that train, store, evaluate and apply grade models, each a function of (spark, data_dir).
 
-Training reads the z-scored table Z from the shared preparation. All ten
-seeded runs are fitted and evaluated from one aggregate of sufficient
-statistics grouped by (run, side); see ``operators.regression``.
+Training reads the saved prepared table (see ``prepared``), which the first job
+on a source makes and later ones reuse. All ten seeded runs are fitted and
+evaluated from one aggregate of co-moments per run; see ``operators.regression``.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gradewise.functions.stats import varies
 from gradewise.operators import regression as reg
 from gradewise.operators.scoring import form_score, raw_score, score_records, standardise_inputs
-from gradewise.plans.preparation import Preparation
+from gradewise.plans.prepared import PreparedTable, prepared, scaling
 from gradewise.plans.student_jobs import latest_versions, prepare
 from gradewise.session import stable_path
 from gradewise.sources import csv as csv_io
@@ -47,31 +47,23 @@ SPLIT_KEY = "RecordId"
 
 @dataclass
 class Training:
-    """Ten fitted runs with the preparation whose rows they saw."""
-    prep: Preparation
+    """Fitted runs with the prepared table whose rows they saw."""
+    table: PreparedTable
     results: list[reg.RunResult]
 
     def model_table(self, spark: SparkSession) -> DataFrame:
-        scaler = {s.column: s for s in self.prep.scaler}
-        return reg.model_table(spark, self.results, LABEL, list(FEATURES),
-                               [scaler[c].mean for c in MODEL_INPUTS],
-                               [scaler[c].std for c in MODEL_INPUTS], self.prep.flipped)
+        return reg.model_table(spark, self.results, LABEL, list(FEATURES), *scaling(self.table, MODEL_INPUTS),
+                               self.table.flipped)
 
     def metrics(self, spark: SparkSession) -> DataFrame:
         return reg.run_metrics(spark, self.results)
 
 
-def _zscored(prep: Preparation) -> DataFrame:
-    return prep.zscored_measures()
-
-
-def fit_runs(spark: SparkSession, data_dir: str, runs: int = RUNS, prep: Preparation | None = None,
-             zscored: DataFrame | None = None) -> Training:
-    """Fit seeded runs; ``zscored`` may be the saved output of ``prep`` to train from."""
-    prep = prep or prepare(spark, data_dir)
-    results = reg.repeated_holdout(zscored if zscored is not None else _zscored(prep), SPLIT_KEY, LABEL, list(FEATURES), runs,
-                                   SEED_STEP, TRAIN_SHARE, REG_PARAM)
-    return Training(prep, results)
+def fit_runs(spark: SparkSession, data_dir: str, runs: int = RUNS, table: PreparedTable | None = None) -> Training:
+    """Fit seeded runs on the prepared table of ``data_dir``, or on a given one."""
+    table = table or prepared(spark, data_dir)
+    return Training(table, reg.repeated_holdout(table.zscored, SPLIT_KEY, LABEL, list(FEATURES), runs, SEED_STEP,
+                                                TRAIN_SHARE, REG_PARAM))
 
 
 def train_grade_models(spark: SparkSession, data_dir: str, output: str | None = None
@@ -105,13 +97,13 @@ def write_grade_model_table(spark: SparkSession, data_dir: str, output: str | No
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Side of every prepared row in each of the ten seeded runs."""
-    z = _zscored(prepare(spark, data_dir))
+    z = prepared(spark, data_dir).zscored
     return reg.holdout_sides(z, SPLIT_KEY, RUNS, SEED_STEP, TRAIN_SHARE, keep=list(STUDENT_KEY))
 
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven z-scores of each prepared row as one ordered array, with the label."""
-    z = _zscored(prepare(spark, data_dir))
+    z = prepared(spark, data_dir).zscored
     return reg.assemble_features(z, list(FEATURES), LABEL, keep=list(STUDENT_KEY))
 
 
@@ -128,7 +120,7 @@ def predict_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unclipped predictions of run 1's model for run 1's test rows."""
     training = fit_runs(spark, data_dir, runs=1)
     run = training.results[0]
-    test = _zscored(training.prep).where(~reg.is_train(run.seed, SPLIT_KEY, TRAIN_SHARE))
+    test = training.table.zscored.where(~reg.is_train(run.seed, SPLIT_KEY, TRAIN_SHARE))
     fit = run.fit or reg.RidgeFit([0.0] * len(FEATURES), 0.0)
     return reg.predict(test, list(FEATURES), fit).select(
         *STUDENT_KEY, F.col(LABEL).cast("double").alias("label"), "prediction")
@@ -192,15 +184,14 @@ def evaluate_stored_models(spark: SparkSession, data_dir: str) -> DataFrame:
     moments (with both label directions) evaluates every stored run; the
     number of runs does not add passes over the data.
     """
-    prep = prepare(spark, data_dir)
+    table = prepared(spark, data_dir)
     registry = _registry(spark, data_dir).select(
         "ModelVersion", "Run", "Features", "Coefficients", "Intercept", "Means", "Stds",
         "LabelReversed").collect()
     inputs = sorted({f[:-2] if f.endswith("_z") else f
                      for r in registry for f in r["Features"]})
-    t = prep.trimmed_measures()
-    labels = [LABEL, prep.original]
-    row = t.agg(*reg.moment_aggs(inputs, labels)).first()
+    labels = [LABEL, table.original]
+    row = table.trimmed.agg(*reg.moment_aggs(inputs, labels)).first()
     moments = [reg.Moments.from_row(row, len(inputs), i) for i in range(len(labels))]
     out = []
     for r in registry:
@@ -254,7 +245,7 @@ def grade_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     All eight sets of inputs are fitted and evaluated from the same sums of products, so
     leaving inputs out adds no pass over the data.
     """
-    rows = reg.holdout_ablation(_zscored(prepare(spark, data_dir)), SPLIT_KEY, LABEL, list(FEATURES), RUNS,
+    rows = reg.holdout_ablation(prepared(spark, data_dir).zscored, SPLIT_KEY, LABEL, list(FEATURES), RUNS,
                                 SEED_STEP, TRAIN_SHARE, REG_PARAM)
     return spark.createDataFrame(rows, "removed string, mean_rmse double, mean_r2 double")
 
@@ -266,10 +257,10 @@ def train_balanced_grade_models(spark: SparkSession, data_dir: str, output: str
     are those of ``train_grade_models``. The balanced models are written to ``output``
     (default: a folder of the session's shared directory, replaced on each run), one row per run.
     """
-    prep = prepare(spark, data_dir)
-    z = _zscored(prep)
+    table = prepared(spark, data_dir)
+    z = table.zscored
     models = reg.balanced_holdout(z, SPLIT_KEY, LABEL, list(FEATURES), RUNS, SEED_STEP, TRAIN_SHARE, REG_PARAM)
-    balanced = Training(prep, [weighted for _, weighted in models])
+    balanced = Training(table, [weighted for _, weighted in models])
     save_models(balanced.model_table(spark), output or stable_path(spark, "balanced_grade_models", data_dir))
     return reg.class_errors(z, SPLIT_KEY, LABEL, list(FEATURES), models, ("plain", "weighted"), GRADE_LOW, GRADE_HIGH,
                             TRAIN_SHARE).select("run", LABEL, "n_test", "rmse_plain", "rmse_weighted",

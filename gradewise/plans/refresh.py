@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradewise.operators import regression as reg
+from gradewise.operators.cleaning import apply_scaler
 from gradewise.operators.scoring import score_requests, validate_inputs
 from gradewise.plans.explore import chart_data
 from gradewise.plans.model_jobs import fit_runs
+from gradewise.plans.prepared import PreparedTable
 from gradewise.plans.request_jobs import distinct_requests
 from gradewise.plans.student_jobs import prepare
 from gradewise.session import scratch_path
@@ -24,16 +26,17 @@ def refresh_models_and_scores(spark: SparkSession, data_dir: str, output: str |
     """Prepare the student table once; train, chart and score from what was saved.
 
     Writes below ``output`` (by default a new folder in the session's shared one): ``clean``
-    and ``zscored`` (the prepared rows), ``evaluation`` and ``coefficients`` (reports),
+    and ``zscored`` (the prepared rows with all their columns), ``evaluation`` and ``coefficients`` (reports),
     ``charts``, and ``registry``: the stored model runs and the ten new ones under
     ``version``. Returns every request with the score of the new version's first run; without
     training rows there is no such run, and scores are null.
     """
     out = output or scratch_path(spark, "refresh")
     prep = prepare(spark, data_dir)
-    prep.trimmed_measures().write.mode("overwrite").parquet(f"{out}/clean")
-    prep.zscored_measures().write.mode("overwrite").parquet(f"{out}/zscored")
-    training = fit_runs(spark, data_dir, prep=prep, zscored=spark.read.parquet(f"{out}/zscored"))
+    prep.trimmed().write.mode("overwrite").parquet(f"{out}/clean")
+    apply_scaler(spark.read.parquet(f"{out}/clean"), prep.scaler).write.mode("overwrite").parquet(f"{out}/zscored")
+    training = fit_runs(spark, data_dir, table=PreparedTable(spark.read.parquet(f"{out}/zscored"), prep.scaler,
+                                                             prep.flipped, prep.original, prep.measures))
     models = training.model_table(spark)
     csv_io.write_report(training.metrics(spark), f"{out}/evaluation", ["run"])
     csv_io.write_report(reg.coefficient_summary(models), f"{out}/coefficients", ["position"])

@@ -18,6 +18,7 @@ from gradewise.plans.model_jobs import scoring_model
 from gradewise.plans.preparation import Preparation
 from gradewise.plans.student_jobs import latest_versions, prepare, write_preparation
 from gradewise.sources.tables import (
+    FOLLOWUP_TABLE,
     LABEL,
     MODEL_INPUTS,
     REQUEST_TABLE,
@@ -28,6 +29,7 @@ from gradewise.session import stable_path
 from gradewise.sources.uploads import (
     UPLOAD_COLUMNS,
     attach_headers,
+    classify_lines,
     parse_with_lines,
     read_ingested_rows,
     upload_quality,
@@ -188,3 +190,24 @@ def prepare_uploaded_results(spark: SparkSession, data_dir: str, output: str | N
     values = [F.when(F.abs(c) < float("inf"), F.col(c)).alias(c) for c in UPLOAD_COLUMNS]
     prep = Preparation(lines.where(~F.col("malformed")).select(*values), key=(), never_null=(), group_columns=())
     return write_preparation(prep, prep.trimmed_measures, out)
+
+
+def upload_grade_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Results that two or more uploaded files of a school hold, with those files.
+
+    Schools export overlapping periods, so the same result arrives in files that differ. Lines
+    are compared by their parsed numbers. A file counts once however often it repeats a
+    result; those repetitions are combined before files are listed.
+    """
+    def results(table: str, source: int) -> DataFrame:
+        lines = classify_lines(attach_headers(read_table(spark, data_dir, table)), keep=["SchoolId", "UploadedAt"])
+        held = lines.where("kind = 'data' AND NOT malformed").where(F.coalesce(*UPLOAD_COLUMNS).isNotNull())
+        return held.select("SchoolId", *UPLOAD_COLUMNS, F.lit(source).alias("source"), "UploadId", "UploadedAt")
+
+    result = ["SchoolId", *UPLOAD_COLUMNS]
+    files = results(UPLOAD_TABLE, 0).unionByName(results(FOLLOWUP_TABLE, 1)).groupBy(*result, "source", "UploadId").agg(
+        F.min("UploadedAt").alias("UploadedAt"))
+    ids = [F.sort_array(F.collect_list(F.when(F.col("source") == source, F.col("UploadId")))).alias(name)
+           for source, name in ((0, "raw_ids"), (1, "followup_ids"))]
+    return files.groupBy(*result).agg(*ids, F.min("UploadedAt").alias("first_uploaded_at"),
+                                      F.count(F.lit(1)).alias("files")).where("files > 1").drop("files")

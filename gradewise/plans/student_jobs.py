@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradewise.functions.dates import utc_date
+from gradewise.functions.stats import pearson
 from gradewise.functions.text import strip_space
 from gradewise.operators import cleaning, profiling
 from gradewise.plans.preparation import Preparation
@@ -468,3 +469,43 @@ def grade_distribution_by_course(spark: SparkSession, data_dir: str) -> DataFram
     white space of the course code."""
     rows = prepare(spark, data_dir).trimmed(["CourseCode"])
     return _distribution_by(rows.withColumn("CourseCode", F.upper(strip_space("CourseCode"))), "CourseCode")
+
+
+def explain_dropped_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct result that preparation left out, with the missing column or the fence it broke.
+
+    The reason depends on the row alone once the fences are known. It is found before copies
+    are removed, so only dropped rows are shuffled, and without their texts.
+    """
+    prep = prepare(spark, data_dir)
+    raw, value = prep.raw, lambda c: F.col(c).cast("double")
+    reason = F.lit(None)
+    for step in reversed(prep.steps):
+        if step.applied and step.q1 is not None:
+            reason = F.when(~step.predicate(), F.struct(
+                F.lit("outlier").alias("reason"), F.lit(step.column).alias("column"), value(step.column).alias("value"),
+                F.lit(step.lower).alias("lower"), F.lit(step.upper).alias("upper"))).otherwise(reason)
+    nothing = F.lit(None).cast("double")
+    for field in reversed(raw.schema.fields):
+        missing = F.col(field.name).isNull()
+        if field.dataType.typeName() in ("double", "float"):
+            missing = missing | F.isnan(field.name)
+        reason = F.when(missing, F.struct(F.lit("missing").alias("reason"), F.lit(field.name).alias("column"),
+                                          nothing.alias("value"), nothing.alias("lower"), nothing.alias("upper"))).otherwise(reason)
+    dropped = raw.select(*STUDENT_KEY, "SchoolId", reason.alias("why")).where(F.col("why").isNotNull())
+    return dropped.select(*STUDENT_KEY, "SchoolId", "why.*").distinct()
+
+
+def course_grade_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every two courses that some student took both: correlation of the students' mean grades.
+
+    Results are first reduced to one grade per student and course. What is then paired is a
+    student's courses, at most as many as the catalogue has, however many results were sent.
+    """
+    results = latest_versions(prepare(spark, data_dir).trimmed(["StudentId", "CourseCode"]))
+    grades = results.groupBy("StudentId", F.upper(strip_space("CourseCode")).alias("course")).agg(F.avg(LABEL).alias("grade"))
+    taken = grades.groupBy("StudentId").agg(F.sort_array(F.collect_list(F.struct("course", "grade"))).alias("taken"))
+    first = taken.select("taken", F.posexplode("taken").alias("at", "x"))
+    pairs = first.select("x", F.explode(F.slice("taken", F.col("at") + 2, F.size("taken"))).alias("y"))
+    return pairs.groupBy(F.col("x.course").alias("course_x"), F.col("y.course").alias("course_y")).agg(
+        F.count(F.lit(1)).alias("n_students"), F.round(pearson(F.col("x.grade"), F.col("y.grade")), 6).alias("corr"))

@@ -80,13 +80,18 @@ def model_features(model: DataFrame) -> DataFrame:
 
 
 def collect_model(model: DataFrame) -> StoredModel | None:
-    """Bring one selected run's parameters to the driver (a single row of a few arrays)."""
+    """Bring one selected run's parameters to the driver (a single row of a few arrays).
+
+    A run that had no rows to train on has no coefficients, so there is no model: None.
+    """
     rows = model.limit(2).collect()
     if not rows:
         return None
     if len(rows) > 1:
         raise ValueError("the model selection matched more than one row")
     get = {_norm(k): v for k, v in rows[0].asDict().items()}
+    if get["coefficients"] is None:
+        return None
     return StoredModel(list(get["features"]), [float(x) for x in get["coefficients"]],
                        float(get["intercept"]), [float(x) for x in get["means"]],
                        [float(x) for x in get["stds"]], bool(get["labelreversed"]))

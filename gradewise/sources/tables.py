@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 STUDENT_TABLE = "student_performance"
 UPLOAD_TABLE = "raw_uploads"
+FOLLOWUP_TABLE = "followup_uploads"
 REQUEST_TABLE = "scoring_requests"
 MODEL_TABLE = "grade_models"
 TERM_TABLE = "term_calendar"

@@ -139,8 +139,8 @@ def write_ingested(parsed: DataFrame, path: str) -> None:
 def read_ingested_rows(spark: SparkSession, path: str,
                        columns: Sequence[str] = UPLOAD_COLUMNS) -> DataFrame:
     """Typed rows and quarantined lines read back as (UploadId, LineNo, <columns>, malformed)."""
-    return spark.read.parquet(path).select("UploadId", "LineNo", *columns,
-                                           F.col("malformed").cast("boolean"))
+    schema = f"UploadId bigint, LineNo int, {', '.join(f'`{c}` double' for c in columns)}, Line string, malformed boolean"
+    return spark.read.schema(schema).parquet(path).select("UploadId", "LineNo", *columns, "malformed")
 
 
 def upload_quality(lines_with_header: DataFrame, columns: Sequence[str] = UPLOAD_COLUMNS
