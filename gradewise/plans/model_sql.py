@@ -100,3 +100,10 @@ PREDICT_MISSING_GRADES_SQL = (
     "SELECT v.RecordId, v.StudentId, v.SchoolId, v.Term, v.CourseCode, "
     f"CASE WHEN ({linear_raw('v')}) IS NOT NULL THEN round(greatest(0.0, least(3.0, {linear_raw('v')})), 2) END AS score "
     "FROM v, m WHERE v.FinalGrade IS NULL")
+
+SCHOOL_MODEL_DRIFT_SQL = (
+    f"{TRIMMED_PREFIX},\n{SCORING_MODEL_CTE},\n"
+    f"e AS (SELECT t.SchoolId, t.Term, {linear_raw('t')} - t.FinalGrade AS error FROM t, m),\n"
+    "a AS (SELECT Term, sqrt(avg(error * error)) AS term_rmse FROM e GROUP BY Term)\n"
+    "SELECT SchoolId, e.Term, count(*) AS n, sqrt(avg(error * error)) AS rmse, avg(error) AS mean_error, any_value(term_rmse) AS term_rmse, "
+    "count(*) >= 30 AS reliable FROM e JOIN a USING (Term) GROUP BY SchoolId, e.Term")

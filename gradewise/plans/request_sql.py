@@ -6,7 +6,7 @@ Views: ``scoring_requests``, ``grade_models`` and ``raw_uploads``.
 from __future__ import annotations
 
 from gradewise.plans.model_sql import INPUTS, SCORING_MODEL_CTE, linear_raw
-from gradewise.plans.student_sql import ORIENTED_PREFIX
+from gradewise.plans.student_sql import ORIENTED_PREFIX, TRIMMED_PREFIX
 
 # Optional sign, digits with at most one decimal point, optional exponent (full match).
 NUMBER_RE = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
@@ -142,3 +142,39 @@ COMPARE_SCORES_SQL = (
     "SELECT q.RequestId, q.StudentId, q.Channel, q.score, e.RecordId, e.Term, e.FinalGrade, q.score - e.FinalGrade AS error "
     "FROM q LEFT JOIN e ON q.StudentId = e.StudentId AND e.first_at > q.ReceivedAt "
     "QUALIFY row_number() OVER (PARTITION BY q.RequestId ORDER BY e.first_at, e.RecordId) = 1")
+
+
+def _upload_results(table: str) -> str:
+    """The results of one table of uploaded lines, with their school, file and time."""
+    values = ", ".join(f"CASE WHEN regexp_full_match(u_{c}, '{NUMBER_RE}') AND NOT lower(u_{c}) IN ('na', 'null') "
+                       f"THEN TRY_CAST(u_{c} AS DOUBLE) END AS {c}" for c in UPLOAD_COLUMNS)
+    return (f"(WITH {UPLOAD_LINES_CTE.replace('raw_uploads', table)}\n"
+            f"SELECT '{table}' AS source, SchoolId, UploadId, UploadedAt, {values} FROM g WHERE kind = 'data' AND NOT malformed)")
+
+
+UPLOAD_DUPLICATES_SQL = (
+    f"WITH r AS (SELECT * FROM {_upload_results('raw_uploads')} UNION ALL SELECT * FROM {_upload_results('followup_uploads')})\n"
+    f"SELECT SchoolId, {', '.join(UPLOAD_COLUMNS)}, "
+    "coalesce(list_sort(list(DISTINCT UploadId) FILTER (source = 'raw_uploads')), []) AS raw_ids, "
+    "coalesce(list_sort(list(DISTINCT UploadId) FILTER (source = 'followup_uploads')), []) AS followup_ids, "
+    f"min(UploadedAt) AS first_uploaded_at FROM r WHERE coalesce({', '.join(UPLOAD_COLUMNS)}) IS NOT NULL "
+    f"GROUP BY SchoolId, {', '.join(UPLOAD_COLUMNS)} HAVING count(DISTINCT (source, UploadId)) > 1")
+
+SCORING_INPUT_DRIFT_SQL = (
+    f"{TRIMMED_PREFIX},\n"
+    f"q AS (WITH {REQUESTS_CTE} SELECT CAST(date_trunc('month', {_utc_date('ReceivedAt')}) AS DATE) AS month, * FROM p "
+    f"WHERE ({_N_INVALID}) = 0),\n"
+    "b AS (" + " UNION ALL ".join(f"SELECT '{c}' AS feature, min({c})::DOUBLE AS lo, max({c})::DOUBLE AS hi FROM t" for c in INPUTS)
+    + "),\nv AS ("
+    + " UNION ALL ".join(f"SELECT month, '{c}' AS feature, v_{c} AS v FROM q UNION ALL SELECT NULL, '{c}', {c}::DOUBLE FROM t"
+                         for c in INPUTS)
+    + "),\nbinned AS (SELECT month, feature, CASE WHEN v < lo THEN -1 WHEN v > hi THEN 10 WHEN lo = hi THEN 0 "
+    "ELSE least(floor(10 * (v - lo) / (hi - lo)), 9) END AS bin, count(*) AS rows FROM v JOIN b USING (feature) GROUP BY ALL),\n"
+    "shares AS (SELECT *, rows / sum(rows) OVER (PARTITION BY month, feature) AS share, "
+    "sum(rows) OVER (PARTITION BY month, feature) AS n FROM binned),\n"
+    "k AS (SELECT DISTINCT month, feature, n, unnest(range(-1, 11)) AS bin FROM shares WHERE month IS NOT NULL)\n"
+    "SELECT k.month, k.feature, CAST(any_value(k.n) AS BIGINT) AS n, "
+    "sum(abs(coalesce(a.share, 0) - coalesce(t.share, 0))) / 2 AS distance, "
+    "coalesce(sum(a.share) FILTER (k.bin IN (-1, 10)), 0) AS outside_share FROM k "
+    "LEFT JOIN shares a ON a.month = k.month AND a.feature = k.feature AND a.bin = k.bin "
+    "LEFT JOIN shares t ON t.month IS NULL AND t.feature = k.feature AND t.bin = k.bin GROUP BY k.month, k.feature")

@@ -295,3 +295,27 @@ GRADE_DISTRIBUTION_BY_GENDER_SQL = _distribution_sql(
               "WHEN lower(trim(Gender, e' \\t\\r\\n')) IN ('male', 'm') THEN 'Male' ELSE 'Other' END")
 
 GRADE_DISTRIBUTION_BY_COURSE_SQL = _distribution_sql("CourseCode", "upper(trim(CourseCode, e' \\t\\r\\n'))")
+
+
+def _explain_dropped_sql() -> str:
+    """Each dropped row at the trimming step that it entered but did not leave."""
+    missing = " ".join(f"WHEN {c} IS NULL{' OR isnan(Attendance)' if c == 'Attendance' else ''} THEN '{c}'"
+                       for c in STUDENT_COLUMNS)
+    parts = [f"SELECT RecordId, SubmittedAt, SchoolId, 'missing' AS reason, CASE {missing} END AS \"column\", "
+             f"NULL::DOUBLE AS value, NULL::DOUBLE AS lower, NULL::DOUBLE AS upper FROM d WHERE NOT ({_complete_condition()})"]
+    for i, c in enumerate(TRIM_COLUMNS, start=1):
+        before = f"t{i - 1}" if i > 1 else "o"
+        parts.append(f"SELECT RecordId, SubmittedAt, SchoolId, 'outlier', '{c}', {c}::DOUBLE, q1 - 1.5 * (q3 - q1), "
+                     f"q3 + 1.5 * (q3 - q1) FROM {before}, f{i} WHERE (RecordId, SubmittedAt) NOT IN (SELECT (RecordId, SubmittedAt) FROM t{i})")
+    return f"{TRIMMED_PREFIX}\n" + "\nUNION ALL\n".join(parts)
+
+
+EXPLAIN_DROPPED_SQL = _explain_dropped_sql()
+
+COURSE_CORRELATIONS_SQL = (
+    f"{TRIMMED_PREFIX},\n"
+    "v AS (SELECT * FROM t QUALIFY row_number() OVER (PARTITION BY RecordId ORDER BY SubmittedAt DESC) = 1),\n"
+    "g AS (SELECT StudentId, upper(trim(CourseCode, e' \\t\\r\\n')) AS course, avg(FinalGrade) AS grade FROM v GROUP BY ALL)\n"
+    "SELECT x.course AS course_x, y.course AS course_y, count(*) AS n_students, "
+    "CASE WHEN min(x.grade) < max(x.grade) AND min(y.grade) < max(y.grade) THEN round(corr(x.grade, y.grade), 6) END AS corr "
+    "FROM g x JOIN g y ON x.StudentId = y.StudentId AND x.course < y.course GROUP BY ALL")

@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("student_performance", "grade_models", "scoring_requests", "raw_uploads", "term_calendar")
+TABLES = ("student_performance", "grade_models", "scoring_requests", "raw_uploads", "followup_uploads", "term_calendar")
 
 
 def norm(value, digits: int = 6):

@@ -11,6 +11,7 @@ from gradewise.plans import (
     explore_sql,
     model_jobs,
     model_sql,
+    monitoring,
     request_jobs,
     request_sql,
     student_jobs,
@@ -81,6 +82,11 @@ CASES = [
     (request_jobs.upload_quality_report, request_sql.UPLOAD_QUALITY_SQL),
     (request_jobs.upload_school_quality, request_sql.UPLOAD_SCHOOL_QUALITY_SQL),
     (request_jobs.score_request_volume, request_sql.SCORE_REQUEST_VOLUME_SQL),
+    (request_jobs.upload_grade_duplicates, request_sql.UPLOAD_DUPLICATES_SQL),
+    (student_jobs.explain_dropped_records, student_sql.EXPLAIN_DROPPED_SQL),
+    (student_jobs.course_grade_correlations, student_sql.COURSE_CORRELATIONS_SQL),
+    (monitoring.school_model_drift, model_sql.SCHOOL_MODEL_DRIFT_SQL),
+    (monitoring.scoring_input_drift, request_sql.SCORING_INPUT_DRIFT_SQL),
 ]
 
 # Jobs that write and read back, or run a stream; checked on one folder only.
