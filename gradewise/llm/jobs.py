@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewise.llm import mixing, neighbours, packing, pii, quality, sampling, simhash, token_files, toxicity, urls
+from gradewise.llm import infilling, mixing, neighbours, packing, pii, quality, quality_rules, sampling, simhash, token_files, toxicity, urls
 from gradewise.llm.tokens import vocabulary_path
 from gradewise.llm.vector_dedup import near_duplicate_vectors
 from gradewise.session import scratch_path
@@ -19,6 +19,7 @@ DECISION_SCORE = 0.3
 #: Hosts and paths that are always taken or never.
 PAGE_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"),
               ("allow", "com/fr/"), ("block", "com/de/"))
+INFILLING_SEED = 7
 #: One row in so many is searched for, among all others.
 QUERY_EVERY = 100
 
@@ -105,3 +106,19 @@ def stored_tokens(spark: SparkSession, data_dir: str, output: str | None = None)
     folder = output or scratch_path(spark, "token-files")
     manifest = token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, vocabulary_path())
     return token_files.read_token_files(spark, folder, manifest, with_ids=False)
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every document is cut for fill-in-the-middle training, with digests of its output and
+    of the text restored from it."""
+    docs = read_table(spark, data_dir, "documents")
+    cut = infilling.fill_in_middle(docs, seed=INFILLING_SEED, rate=100, suffix_first=50)
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                      F.sha2(infilling.restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality measurements, the rules it fails, and whether the latest policy keeps it."""
+    entries = quality_rules.judged(quality_rules.ledger(read_table(spark, data_dir, "documents")))
+    return entries.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                          quality_rules.fails(quality_rules.BASE_RULES).alias("base_failed"), "kept", "failed")
