@@ -22,14 +22,14 @@ from pyspark.sql import functions as F
 
 from gradewise.llm.common import beside, cut, saved, text_or_empty
 
-LETTERS = r"[A-Za-zÀ-ÿ]+"
+LETTERS = "[A-Za-zÀ-ÿ]"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 MIN_LENGTH, MIN_COUNT = 5, 3
 #: A usual form occurs at least so many times as often as its variant.
 DOMINANCE = 2
 WORDS_PER_INDEX = 20_000
 #: Words are searched for in portions of about so many letters.
-LETTERS_AT_ONCE = 1_000_000
+LETTERS_AT_ONCE = 100_000
 BORDER = 0
 
 
@@ -129,10 +129,12 @@ class WordIndex:
         return tuple(np.concatenate(column) for column in zip(*pairs)) if pairs else (np.zeros(0, int), np.zeros(0, int))
 
 
-def words_of(docs: DataFrame, text: str = "text", *keep: str) -> DataFrame:
-    """One row per run of letters of every whole text, as ``word`` with A-Z in lower case."""
-    runs = F.regexp_extract_all(text_or_empty(text), F.lit(LETTERS), F.lit(0))
-    return docs.select(*keep, F.explode(runs).alias("word")).withColumn("word", F.translate("word", UPPER, LOWER))
+def words_of(docs: DataFrame, text: str = "text", *keep: str, min_length: int = 1) -> DataFrame:
+    """One row per run of ``min_length`` letters or more of every whole text, as ``word`` with A-Z in lower case."""
+    runs = F.regexp_extract_all(text_or_empty(text), F.lit(f"{LETTERS}{{{min_length},}}"), F.lit(0))
+    word = F.col("word")  # most words are in lower case already, which is quick to see
+    return docs.select(*keep, F.explode(runs).alias("word")).withColumn(
+        "word", F.when(word == F.lower("word"), word).otherwise(F.translate("word", UPPER, LOWER)))
 
 
 def vocabulary(occurrences: DataFrame, word: str = "word", min_length: int = MIN_LENGTH, min_count: int = MIN_COUNT) -> DataFrame:
