@@ -163,18 +163,26 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, count: int = 10, ke
     Columns: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance.
     Ties go to the smaller key. A query with fewer candidates has fewer rows. Unusable
     vectors (see ``usable_vectors``) are neither found nor searched for; rows that share a
-    key count once, so equal vectors under different keys are all found. ``queries`` must be
+    key count once, so equal vectors under different keys are all found. Vectors of different
+    length, as of several embedding models, have lists of their own. ``queries`` must be
     rows of the same table. Other columns do not matter.
     """
     names = F.col(key).cast("long").alias("id"), F.col(vector).alias("vector")
     vectors = cut(usable_vectors(table, key, vector).select(*names))
-    asked = cut(usable_vectors(queries, key, vector).select(*names))
+    asked = cut(vectors.join(queries.select(F.col(key).cast("long").alias("id")).distinct(), "id"))
+    found = vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    for (size,) in sorted(map(tuple, asked.select(F.size("vector")).distinct().collect())):
+        same = F.size("vector") == size
+        found = found.union(_nearest_alike(vectors.where(same), asked.where(same), count, recall))
+    return found
+
+
+def _nearest_alike(vectors: DataFrame, asked: DataFrame, count: int, recall: float) -> DataFrame:
+    """``nearest_neighbours`` for vectors of one length."""
     total = vectors.count()
     order = F.xxhash64("id")
     sample = vectors.where(F.pmod(order, F.lit(1 << 20)) < 2 * FITTED_VECTORS * (1 << 20) / max(total, 1)) \
         .orderBy(order).limit(FITTED_VECTORS).toArrow()
-    if not len(sample):
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     random = np.random.default_rng(5)
     lists = int(min(MOST_LISTS, np.ceil(total / LIST_SIZE), np.ceil(len(sample) / 4)))
     graph = CentroidGraph.build(balanced_centroids(matrix(sample["vector"]), lists, random), random)

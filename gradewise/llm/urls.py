@@ -67,7 +67,8 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps:
     """Trust along links and distrust against them, from each host's ``trusted`` and
     ``blocked`` seed shares; one row per host with ``trust`` and ``distrust``.
 
-    Stops early once no host's value moves by more than a millionth.
+    Stops early once no host's value moves by more than a millionth of itself, which does not
+    depend on how many other hosts there are.
     """
     out = links.groupBy("source").agg(F.sum("links").alias("all_out"))
     into = links.groupBy("target").agg(F.sum("links").alias("all_in"))
@@ -97,10 +98,11 @@ def spread(links: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps:
         if step % STEPS_PER_CUT == 0:
             ranks = cut(ranks)
             old = before.select("host", F.col("trust").alias("t"), F.col("distrust").alias("d"))
-            moved = ranks.join(old, "host").agg(F.max(F.greatest(
-                F.abs(F.col("trust") - F.col("t")), F.abs(F.col("distrust") - F.col("d"))))).first()[0]
+            moving = ranks.join(old, "host").where(
+                (F.abs(F.col("trust") - F.col("t")) > F.lit(SETTLED) * F.col("trust"))
+                | (F.abs(F.col("distrust") - F.col("d")) > F.lit(SETTLED) * F.col("distrust")))
             before = ranks
-            if moved is None or moved <= SETTLED:
+            if moving.isEmpty():
                 break
     return ranks
 

@@ -11,17 +11,15 @@ from pyspark.sql import functions as F
 def usable_vectors(table: DataFrame, key: str, vector: str, *more: str) -> DataFrame:
     """``key``, ``vector`` and the columns of ``more`` for rows with a usable vector.
 
-    Left out are rows without a key, vectors that are null, hold nothing but zeros, or hold a
-    null or a value that is not finite, and vectors whose size is not the table's usual one.
-    Of rows that share a key one is used.
+    Left out are rows without a key, and vectors that are null, hold nothing but zeros, or hold a
+    null or a value that is not finite. Of rows that share a key one is used. Vectors may differ
+    in length; only those of equal length can be compared.
     """
     values = F.col(vector)
-    rows = table.select(key, vector, *more).where(
+    return table.select(key, vector, *more).where(
         F.col(key).isNotNull() & values.isNotNull()
         & F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        & F.exists(values, lambda x: x != 0))
-    usual = rows.agg(F.mode(F.size(vector))).first()[0]
-    return rows.where(F.size(vector) == F.lit(usual)).dropDuplicates([key])
+        & F.exists(values, lambda x: x != 0)).dropDuplicates([key])
 
 
 def matrix(column: pa.Array | pa.ChunkedArray, kind: type = np.float64) -> np.ndarray:

@@ -80,9 +80,7 @@ def test_vector_links_equal_brute_force(spark):
 
 
 def test_lone_pairs_beside_a_dense_group_are_all_found(spark, monkeypatch):
-    monkeypatch.setattr(vector_dedup, "PART_SIZE", 700)
-    monkeypatch.setattr(vector_dedup, "TILE_SIZE", 300)
-    monkeypatch.setattr(vector_dedup, "STRIPE_VALUES", 1500 * 64)
+    monkeypatch.setattr(vector_dedup, "GROUP_SIZE", 300)
     rng = np.random.default_rng(6)
     dense = rng.standard_normal(64) + 0.03 * rng.standard_normal((1500, 64))
     lone = rng.standard_normal((3000, 64))
@@ -98,6 +96,41 @@ def test_lone_pairs_beside_a_dense_group_are_all_found(spark, monkeypatch):
     assert got == {i: (int(close[i].sum()), groups[i]) for i in range(len(rows))}
 
 
+def test_exact_comparison_when_descent_finds_too_little(spark, monkeypatch):
+    """With lists too short and no planes that help, the comparison in blocks takes over."""
+    monkeypatch.setattr(vector_dedup, "GROUP_SIZE", 50)
+    monkeypatch.setattr(vector_dedup, "MOST_ROUNDS", 0)
+    rng = np.random.default_rng(8)
+    rows = np.repeat(rng.standard_normal((60, 16)), 5, axis=0) + 0.05 * rng.standard_normal((300, 16))
+    check_links(spark, rows.astype(np.float32), vector_dedup)
+
+
+def check_links(spark, rows, module):
+    got = {r["vec_id"]: (r["n_links"], r["component_id"])
+           for r in module.near_duplicate_vectors(table(spark, rows, [1] * len(rows), odd=[])).collect()}
+    unit = rows.astype(np.float64) / np.linalg.norm(rows.astype(np.float64), axis=1, keepdims=True)
+    close = unit @ unit.T >= 0.98
+    np.fill_diagonal(close, False)
+    groups = smallest_reachable(range(len(rows)), zip(*(x.tolist() for x in np.nonzero(close))))
+    assert close.any() and got == {i: (int(close[i].sum()), groups[i]) for i in range(len(rows))}
+
+
+def test_vectors_of_several_lengths(spark):
+    """Vectors are searched and linked among those of their own length."""
+    rng = np.random.default_rng(9)
+    rows = [(i, rng.standard_normal(8 if i % 3 else 5).astype(np.float32)) for i in range(90)]
+    rows += [(100 + i, rows[i][1] * 2) for i in range(6)]
+    df = spark.createDataFrame([(i, v.tolist(), 1, 0) for i, v in rows], SCHEMA)
+    got = {}
+    for r in neighbours.nearest_neighbours(df, df, count=3).orderBy("query_id", "rank").collect():
+        got.setdefault(r["query_id"], []).append(r["vec_id"])
+    for i, v in rows:
+        others = sorted((float(np.linalg.norm(v.astype(float) - w.astype(float))), j) for j, w in rows if j != i and len(w) == len(v))
+        assert got[i] == [j for _, j in others[:3]]
+    links = {r["vec_id"]: r["component_id"] for r in vector_dedup.near_duplicate_vectors(df).collect()}
+    assert all(links[100 + i] == i for i in range(6)) and sum(i == c for i, c in links.items()) == 90
+
+
 def test_no_vectors(spark):
     df = table(spark, [], [], odd=[])
     assert vector_dedup.near_duplicate_vectors(df).count() == 0
