@@ -10,6 +10,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -202,6 +205,26 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _inline(agg, structs)
 
 
+def wide_correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``correlation_matrix`` for hundreds of columns, over the rows without a missing value.
+
+    The pairwise form adds aggregates for every pair to one plan, which soon outgrows what
+    Spark can compile. Here each row becomes one vector, and MLlib sums vectors. The matrix
+    reaches the driver: eight bytes for each pair of columns. Pairs with a constant column
+    are null.
+    """
+    vectors = VectorAssembler(inputCols=list(columns), outputCol="__x", handleInvalid="skip").transform(
+        df.select(*[F.col(c).cast("double").alias(c) for c in columns])).select("__x")
+    found = np.full((len(columns), len(columns)), np.nan)
+    if not vectors.isEmpty():
+        low, high = vectors.agg(Summarizer.min(F.col("__x")), Summarizer.max(F.col("__x"))).first()
+        varying = low.toArray() < high.toArray()
+        if varying.any():
+            found = np.where(np.outer(varying, varying), Correlation.corr(vectors, "__x").first()[0].toArray(), np.nan)
+    rows = [(a, b, None if np.isnan(r) else float(r)) for a, line in zip(columns, found) for b, r in zip(columns, line)]
+    return df.sparkSession.createDataFrame(rows, "column_x string, column_y string, corr double")
+
+
 def preview(df: DataFrame, order_by: Sequence[str], n: int = 5,
             columns: Sequence[str] | None = None) -> DataFrame:
     """The first ``n`` rows in a repeatable order (a top-n, not a full sort)."""
