@@ -71,10 +71,15 @@ class Rank:
         self.found = row[f"{name}_below"] < rank <= row[f"{name}_upto"]
         self.missed = not self.found
         if self.found:
-            self.following = self.guess if rank < row[f"{name}_upto"] else row.get(f"{name}_next")
+            self.following = self.guess if rank < row[f"{name}_upto"] else row[f"{name}_next"]
+            return
+        below, upto = row[f"{name}_below"], row[f"{name}_upto"]
+        if max(below - rank + 1, rank - upto) <= upto - below:  # near enough that the next value is likely the one
+            self.guess, self.missed = row[f"{name}_{'previous' if rank <= below else 'next'}"], False
             return
         if f"{name}_sketch" not in row:
             return
+        self.missed = self.bounded  # a first guess may well be right
         inside, within = row.get(f"{name}_inside", self.known), rank - row.get(f"{name}_before", 0)
         if not 0 < within <= inside:  # the rank lies outside: start again, with a wider bracket next
             self.low, self.high, self.reach = None, None, self.reach * 2
@@ -97,16 +102,15 @@ def number(value: float | None) -> str:
 
 
 def rank_aggregates(name: str, values: str, guess: str, bracket: tuple[str, str] | None,
-                    shares: Sequence[float] | None, following: bool = False) -> list[str]:
+                    shares: Sequence[float] | None) -> list[str]:
     """What ``Rank.advance`` learns from, as SQL text, for the non-null ``values`` of type double.
 
     Without ``shares`` to sketch at, only whether the guess is right. Text keeps hundreds of
     aggregates cheap to build.
     """
     found = [f"count({values}) AS {name}_known", f"count_if({values} < {guess}) AS {name}_below",
-             f"count_if({values} <= {guess}) AS {name}_upto"]
-    if following:
-        found.append(f"min(CASE WHEN {values} > {guess} THEN {values} END) AS {name}_next")
+             f"count_if({values} <= {guess}) AS {name}_upto", f"max(CASE WHEN {values} < {guess} THEN {values} END) AS {name}_previous",
+             f"min(CASE WHEN {values} > {guess} THEN {values} END) AS {name}_next"]
     if not shares:
         return found
     inside = values
@@ -149,7 +153,7 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[floa
                 unsure = not sought or any(r.unsure for r in sought)
                 ladders[name] = None if not unsure else LADDER if narrow else start
                 aggregates += rank_aggregates(name, f"c{i}", given("guess"), (given("low"), given("high")) if narrow else None,
-                                              ladders[name], between)
+                                              ladders[name])
         keys = [F.col(by).alias("k")] if by else []
         rows = df.select(*keys, group.alias("g"), *doubles).groupBy(*["k"] * len(keys)).agg(
             *map(F.expr, aggregates)).collect()
