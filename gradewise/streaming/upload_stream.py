@@ -13,12 +13,14 @@ restart replays the batch, so the table never holds a row twice.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gradewise.sources.uploads import (
     attach_headers,
     number_lines,
+    parse_upload_lines,
     parse_with_lines,
     read_ingested_rows,
     text_lines,
@@ -54,5 +56,10 @@ def start_upload_ingest(files: DataFrame, output: str, checkpoint: str,
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
-    """The ingested table: all batches' rows and quarantined lines, typed."""
-    return read_ingested_rows(spark, output)
+    """The ingested table: all batches' rows and quarantined lines, typed. Empty before the first file."""
+    try:
+        return read_ingested_rows(spark, output)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return parse_upload_lines(attach_headers(spark.createDataFrame([], "UploadId bigint, LineNo int, Line string")))
