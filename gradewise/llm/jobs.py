@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradewise.llm import infilling, mixing, neighbours, packing, pii, quality, quality_rules, sampling, simhash, token_files, toxicity, urls
+from gradewise.llm import (
+    infilling,
+    mixing,
+    neighbours,
+    packing,
+    pii,
+    quality,
+    quality_rules,
+    sampling,
+    simhash,
+    token_files,
+    toxicity,
+    urls,
+)
 from gradewise.llm.tokens import vocabulary_path
 from gradewise.llm.vector_dedup import near_duplicate_vectors
 from gradewise.session import scratch_path
