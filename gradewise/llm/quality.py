@@ -1,7 +1,8 @@
 """Text quality by a vote of the most similar labelled texts.
 
 A text becomes a row of term shares: pairs of neighbouring characters (letters, and classes
-of everything else) and words that repeat the word before them. A truncated singular value
+of everything else), groups of four bytes in hashed buckets, which tell the letters of every
+script apart, and words that repeat the word before them. A truncated singular value
 decomposition of a bounded labelled sample gives latent axes; the sample's own positions on
 them are sent to every task. Each text is compared with all of them by cosine, in blocks,
 and its most similar neighbours vote with weights that grow with similarity.
@@ -41,7 +42,22 @@ def _symbols() -> np.ndarray:
 
 SYMBOLS = _symbols()
 KINDS = 40
-TERMS = KINDS * KINDS + 2
+PAIRS = KINDS * KINDS
+#: Buckets of byte groups, and the odd factor that deals groups into them.
+GROUPS = 1 << 10
+FACTOR = np.uint32(0x9E3779B1)
+TERMS = PAIRS + GROUPS + 2
+#: Steps that turn a random subspace into the leading axes.
+AXIS_STEPS = 12
+
+
+def group_buckets(data: np.ndarray) -> np.ndarray:
+    """The bucket of the four bytes from each place on, but for the last three."""
+    if len(data) < 4:
+        return np.zeros(0, np.int64)
+    wide = data.astype(np.uint32)
+    code = wide[:-3] | wide[1:-2] << 8 | wide[2:-1] << 16 | wide[3:] << 24
+    return (code * FACTOR >> np.uint32(32 - GROUPS.bit_length() + 1)).astype(np.int64)
 
 
 def term_shares(texts: pa.Array) -> np.ndarray:
@@ -52,13 +68,16 @@ def term_shares(texts: pa.Array) -> np.ndarray:
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets, data = texts.buffers()
     cuts = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
-    data = SYMBOLS[np.frombuffer(data or b"", np.uint8)[cuts[0]:cuts[-1]]]
+    data = np.frombuffer(data or b"", np.uint8)[cuts[0]:cuts[-1]]
     cuts = cuts - cuts[0]
-    pairs = data[:-1] * KINDS + data[1:]
+    symbols, groups = SYMBOLS[data], group_buckets(data)
+    pairs = symbols[:-1] * KINDS + symbols[1:]
     shares = np.zeros((len(texts), TERMS), np.float32)
     for i, (begin, end) in enumerate(zip(cuts[:-1], cuts[1:])):
         if end - begin > 1:
-            shares[i, :-2] = np.bincount(pairs[begin:end - 1], minlength=KINDS * KINDS) / (2 * (end - begin - 1))
+            shares[i, :PAIRS] = np.bincount(pairs[begin:end - 1], minlength=PAIRS) / (end - begin - 1)
+        if end - begin > 3:
+            shares[i, PAIRS:-2] = np.bincount(groups[begin:end - 3], minlength=GROUPS) / (end - begin - 3)
     split = pc.ascii_split_whitespace(texts)
     words = split.flatten()
     ends = split.offsets.to_numpy()
@@ -68,15 +87,24 @@ def term_shares(texts: pa.Array) -> np.ndarray:
         same[2:] = np.cumsum(pc.equal(words[1:], words[:-1]).to_numpy(zero_copy_only=False))
     count = np.diff(ends)
     repeated = (same[ends[1:]] - same[np.minimum(ends[:-1] + 1, ends[1:])]) / np.maximum(count - 1, 1)
-    shares[:, -2], shares[:, -1] = repeated / 2, (1 - repeated) / 2
+    shares[:, -2], shares[:, -1] = repeated, 1 - repeated
     shares[np.diff(cuts) < 2] = 0
-    return np.sqrt(shares)
+    return np.sqrt(shares / np.maximum(shares.sum(axis=1, keepdims=True), 1e-12))
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
     return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
 
+def leading_axes(rows: np.ndarray, count: int, seed: int = 0) -> np.ndarray:
+    """The first right singular vectors of ``rows``, as columns, by subspace iteration."""
+    axes = np.random.default_rng(seed).standard_normal((rows.shape[1], count + 8)).astype(np.float32)
+    for _ in range(AXIS_STEPS):
+        axes, _ = np.linalg.qr(rows.T @ (rows @ axes))
+    _, _, turn = np.linalg.svd(rows @ axes, full_matrices=False)
+    return axes @ turn[:count].T
+
+
 @dataclass
 class NeighbourVote:
     """Latent axes and the labelled positions that vote."""
@@ -95,8 +123,7 @@ class NeighbourVote:
         seen = np.count_nonzero(terms, axis=0)
         weights = (np.log((1 + len(terms)) / (1 + seen)) + 1).astype(np.float32)
         weighted = terms * weights
-        values, vectors = np.linalg.eigh(weighted.T @ weighted)
-        vectors = vectors[:, ::-1][:, :axes].astype(np.float32)
+        vectors = leading_axes(weighted, axes)
         return cls(weights, vectors, _unit(weighted @ vectors), labels, float(labels.mean()) if len(labels) else 0.5)
 
     def scores(self, texts: pa.Array) -> np.ndarray:

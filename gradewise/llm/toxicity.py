@@ -5,12 +5,14 @@ texts, and the mean vector of its character groups, so unseen forms of a known s
 recognised. Two gated recurrent layers
 read windows of words in both directions, attention weighs the words of a window, and a
 text's score is that of its most toxic window. All overlapping windows of every text are
-scored, however long it is.
+scored, however long it is; each begins half a window after the one before it, so one of them
+holds any passage of up to 20 words whole.
 
 Only whole texts are labelled, so fitting has to find out which window makes a text toxic:
 it starts with the window whose words and character groups are most over-represented in
-toxic texts, and then takes the window that the network itself finds most toxic. A part of
-the sample is kept back to turn the network's output into a probability.
+toxic texts, and then takes the window that the network itself finds most toxic. The same
+surplus is the first component that vectors start with, so that few labelled texts are enough
+to learn from. A part of the sample is kept back to turn the network's output into a probability.
 """
 
 from __future__ import annotations
@@ -28,13 +30,15 @@ from gradewise.llm.common import portions
 
 #: Labelled texts of either class that the network is fitted on.
 SAMPLE_PER_CLASS = 2_000
-WINDOW, STRIDE = 40, 30
+WINDOW, STRIDE = 40, 20
 INPUTS, UNITS, ATTENTION = 16, 8, 8
 BUCKETS = 1 << 16
 #: Fitted texts that a word has to occur in to get a vector of its own.
 KNOWN_TEXTS = 3
 CHARACTER_GROUPS = (3, 5)
-EPOCHS, BATCH = 10, 100
+EPOCHS = 10
+#: Texts learnt from at once: a tenth of the sample within these bounds.
+SMALLEST_BATCH, BATCH = 25, 100
 #: Share of the sample that scores are calibrated on, if it holds enough toxic texts.
 CALIBRATION_SHARE, FEWEST_CALIBRATED = 0.15, 10
 #: Epochs that begin by choosing each text's window anew.
@@ -305,9 +309,9 @@ def _sums(rows: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 
 
 def _evidence(groups: np.ndarray, starts: np.ndarray, index: np.ndarray, cuts: np.ndarray, labels: np.ndarray,
-              fitted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each distinct word the number of fitted texts that hold it, and how much more often
-    toxic texts hold it, or one of its character groups, than others do (a log ratio)."""
+              fitted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each distinct word the number of fitted texts that hold it; for each word and each
+    bucket of character groups, how far more toxic texts hold it than chance would explain."""
     word_hits = np.zeros((2, len(starts)))
     group_hits = np.zeros((2, BUCKETS))
     sizes = np.diff(starts, append=len(groups))
@@ -318,13 +322,14 @@ def _evidence(groups: np.ndarray, starts: np.ndarray, index: np.ndarray, cuts: n
         side = int(labels[number] > 0)
         word_hits[side, held] += 1
         group_hits[side, np.unique(groups[at])] += 1
-    count = [np.count_nonzero(labels[fitted] == side) + 1 for side in (0, 1)]
+    toxic = labels[fitted].mean()
 
-    def ratio(hits: np.ndarray) -> np.ndarray:
-        return np.log((hits[1] + 0.5) / count[1]) - np.log((hits[0] + 0.5) / count[0])
+    def surplus(hits: np.ndarray) -> np.ndarray:
+        expected = toxic * hits.sum(axis=0)
+        off = (hits[1] - expected) / np.sqrt(expected * (1 - toxic) + 1)
+        return np.sign(off) * np.log1p(np.abs(off))
 
-    best = np.maximum(ratio(word_hits), np.maximum.reduceat(ratio(group_hits)[groups], starts))
-    return word_hits.sum(axis=0), best
+    return word_hits.sum(axis=0), surplus(word_hits), surplus(group_hits)
 
 
 def fit(sample: pa.Table, epochs: int = EPOCHS, seed: int = 3) -> ToxicityNetwork:
@@ -348,13 +353,17 @@ def fit(sample: pa.Table, epochs: int = EPOCHS, seed: int = 3) -> ToxicityNetwor
     kept_back = random.random(len(labels)) < CALIBRATION_SHARE
     if min(labels[kept_back].sum(), (1 - labels[kept_back]).sum()) < FEWEST_CALIBRATED:
         kept_back[:] = False
-    texts, evidence = _evidence(groups, starts, index, cuts, labels, ~kept_back)
+    texts, by_word, by_group = _evidence(groups, starts, index, cuts, labels, ~kept_back)
     network = ToxicityNetwork.new(random, np.unique(codes[texts >= KNOWN_TEXTS]))
-    own, evidence = network.rows(codes), evidence[index]
+    own = network.rows(codes)
+    network.words[own, 0], network.groups[:, 0] = by_word, by_group
+    network.words[0] = 0
+    evidence = np.maximum(by_word, np.maximum.reduceat(by_group[groups], starts))[index]
     steps = np.arange(WINDOW)[:, None]
     level = np.array([evidence[a:a + n].max() for a, n in zip(first, size)])
     fitted = ~kept_back[text]
     calm = np.flatnonzero(fitted & (labels[text] == 0))
+    batch = min(max(len(labels) // 10, SMALLEST_BATCH), BATCH)
     for epoch in range(epochs):
         if epoch in REFRESHED:
             level = network.window_logits(words, index, first, size)
@@ -364,8 +373,8 @@ def fit(sample: pa.Table, epochs: int = EPOCHS, seed: int = 3) -> ToxicityNetwor
         chosen = np.concatenate([chosen, random.choice(calm, len(chosen) // 4)])
         chosen = random.permutation(chosen)
         rate = 0.01 * (1 - epoch / epochs) + 0.001
-        for begin in range(0, len(chosen), BATCH):
-            some = chosen[begin:begin + BATCH]
+        for begin in range(0, len(chosen), batch):
+            some = chosen[begin:begin + batch]
             mask = (steps < size[some]).astype(np.float32)[..., None]
             used, windows = np.unique(index[np.minimum(first[some] + steps, len(index) - 1)], return_inverse=True)
             pieces = ends[used] - starts[used]

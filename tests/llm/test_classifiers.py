@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,15 @@ def test_held_out_accuracy(spark, data_root, job, label, least):
     assert ((rows["predicted"].to_numpy() == 1) == truth).mean() > 0.95
 
 
+def test_few_labels_are_enough_to_find_insults(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    rows = jobs.toxicity_scores(spark, folder).where("held_out").join(labels, "doc_id").select("score", "toxic").toArrow()
+    truth, score = rows["toxic"].to_numpy() > 0, rows["score"].to_numpy()
+    assert area_under_curve(truth, score) > 0.75
+    assert (score[truth] >= 0.3).mean() > 0.5 and (score[~truth] >= 0.3).mean() < 0.1
+
+
 def test_sample_counts_repeated_keys_once(spark):
     docs = spark.createDataFrame([(1, "b"), (1, "a"), (2, "c"), (2, "c"), (3, None), (None, "d")], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (2, 0), (3, 0), (None, 1), (4, None)], "doc_id long, toxic int")
@@ -55,6 +65,93 @@ def test_odd_texts_and_samples(fit):
     assert scores[1] > 0.5 > scores[0]
 
 
+def plain_toxicity(network, text):
+    """The score of one text, window by window and word by word."""
+    words = [w.lower() for w in re.findall(rb"[0-9A-Za-z'\x80-\xff]+", text.encode())]
+    inputs = [network.word_inputs(*toxicity.word_buckets(pa.array([w], pa.binary())))[0] for w in words]
+    d, units = network.dense, toxicity.UNITS
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+
+    def states(side, window):
+        state, found = np.zeros(units), []
+        for x in window:
+            given, carried = x @ d[f"{side}_in"] + d[f"{side}_bias"], state @ d[f"{side}_state"]
+            keep, reset = np.split(sigmoid(given[:2 * units] + carried[:2 * units]), 2)
+            state = keep * state + (1 - keep) * np.tanh(given[2 * units:] + reset * carried[2 * units:])
+            found.append(state)
+        return found
+
+    best = -np.inf
+    for begin in range(0, max(len(words) - toxicity.WINDOW + toxicity.STRIDE, 1), toxicity.STRIDE):
+        window = inputs[begin:begin + toxicity.WINDOW]
+        both = np.array([np.concatenate(pair) for pair in zip(states("ahead", window), states("back", window[::-1])[::-1])])
+        share = np.exp(np.tanh(both @ d["attention"]) @ d["attention_out"])
+        best = max(best, (share / share.sum()) @ both @ d["out"] + d["out_bias"][0])
+    return sigmoid(network.slope * best + network.shift)
+
+
+def test_toxicity_equals_plain_windows():
+    rng = np.random.default_rng(2)
+    vocabulary = ["".join(rng.choice(list("abcdeéж'"), 5)) for _ in range(90)]
+    texts = [" ".join(rng.choice(vocabulary, n)) for n in rng.integers(1, 130, 80)]
+    texts += [t + " Scoundrel! " + t for t in texts[:40]]
+    network = toxicity.fit(sample(texts, [0] * 80 + [1] * 40), epochs=2)
+    tried = texts[::7] + ["one", " ".join(vocabulary[:40]), " ".join(vocabulary[:41]), " ".join(vocabulary[:60]), " ".join(vocabulary[:61])]
+    assert network.scores(pa.array(tried)) == pytest.approx([plain_toxicity(network, t) for t in tried], abs=1e-4)
+
+
+def plain_terms(text):
+    """Term shares of one text, counted one by one."""
+    data, found = text.encode(), np.zeros(quality.TERMS)
+    for a, b in zip(data, data[1:]):
+        found[quality.SYMBOLS[a] * quality.KINDS + quality.SYMBOLS[b]] += 1 / (len(data) - 1)
+    for i in range(len(data) - 3):
+        code = int.from_bytes(data[i:i + 4], "little") * int(quality.FACTOR) % 2 ** 32
+        found[quality.PAIRS + code * quality.GROUPS // 2 ** 32] += 1 / (len(data) - 3)
+    words = text.split()
+    found[-2] = sum(a == b for a, b in zip(words, words[1:])) / max(len(words) - 1, 1)
+    found[-1] = 1 - found[-2]
+    return np.sqrt(found / found.sum())
+
+
+def test_quality_equals_plain_vote():
+    rng = np.random.default_rng(4)
+    texts = [" ".join(rng.choice(["tree", "house", "| x |", "été", "река", "no no"], n)) for n in rng.integers(2, 40, 120)]
+    labels = rng.integers(0, 2, 120)
+    vote = quality.NeighbourVote.fit(sample(texts, labels), axes=12)
+    expected = []
+    for text in texts[:30]:
+        place = plain_terms(text) * vote.weights @ vote.axes
+        cosine = vote.positions @ place / np.linalg.norm(place)
+        near = np.argsort(-cosine)[:quality.NEIGHBOURS]
+        weight = np.maximum(cosine[near], 1e-6) ** quality.SHARPNESS
+        expected.append((weight * labels[near]).sum() / weight.sum())
+    # Neighbours at equal distance may be exchanged, so a few votes may differ.
+    off = np.abs(vote.scores(pa.array(texts[:30])) - expected)
+    assert np.count_nonzero(off > 1e-3) <= 1
+
+
+def test_quality_tells_words_of_other_scripts_apart():
+    """Made-up texts of the same shape, so that only their letters differ."""
+    rng = np.random.default_rng(6)
+    good, poor = ["дом", "лес", "сад", "мир"], ["щыъ", "фжэ", "цюю", "ъхз"]
+    texts = [" ".join(rng.choice(words, 30)) for words in (good, poor) for _ in range(60)]
+    scores = quality.NeighbourVote.fit(sample(texts[:50] + texts[60:110], [1] * 50 + [0] * 50)).scores(pa.array(texts))
+    assert scores[50:60].min() > 0.9 and scores[110:].max() < 0.1
+
+
+def test_leading_axes_equal_a_full_decomposition():
+    rows = np.random.default_rng(1).standard_normal((200, 60)) * np.linspace(3, 0.1, 60)
+    exact = np.linalg.svd(rows)[2][:5]
+    assert np.abs((quality.leading_axes(rows.astype(np.float32), 5).T * exact).sum(axis=1)) == pytest.approx(np.ones(5), abs=1e-3)
+
+
+def test_a_window_holds_any_short_passage():
+    first, size, _ = toxicity.window_words(np.array([0, 333]))
+    for begin in range(333 - 20):
+        assert ((first <= begin) & (begin + 20 <= first + size)).any()
+
+
 def test_windows_cover_every_word():
     sizes = np.array([0, 1, toxicity.WINDOW, toxicity.WINDOW + 1, 500, 0])
     cuts = np.concatenate([[0], np.cumsum(sizes)])

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 
 from gradewise.llm import mixing, urls
+from gradewise.llm.common import uniform
 
 
 def test_repetitions_follow_the_distribution(spark):
@@ -31,6 +32,22 @@ def test_repetitions_follow_the_distribution(spark):
     assert order != sorted(order)
 
 
+def test_repetitions_equal_plain_inversion(spark):
+    """Each document's number of copies, from its own draw and the distribution added up."""
+    docs = spark.range(3_000).selectExpr("id AS doc_id", "concat('s', id % 3) AS source")
+    rates = mixing.repetition_rates(docs, weights={"s0": 0.2, "s1": 1.0, "s2": 5.0})
+    rate = {r["group"]: r["rate"] for r in rates.collect()}
+    times = Counter(r["doc_id"] for r in mixing.mix(docs, rates, seed=9).select("doc_id").collect())
+    for r in docs.select("doc_id", "source", uniform("doc_id", seed=9).alias("draw")).collect():
+        k, chance = 0, math.exp(-rate[r["source"]])
+        below = chance
+        while below <= r["draw"]:
+            k += 1
+            chance *= rate[r["source"]] / k
+            below += chance
+        assert times[r["doc_id"]] == k
+
+
 def test_large_rates_and_no_documents(spark):
     docs = spark.range(300).selectExpr("id AS doc_id", "'s' AS source")
     rates = mixing.repetition_rates(docs, total=300 * 900)

@@ -56,4 +56,11 @@ def test_no_documents(spark, corpus):
 
 
 def test_run(spark, corpus):
-    assert corpus_pipeline.run(spark, corpus).where("length > 4096 OR offset < 0").count() == 0
+    """Toxic documents are gone, and every sequence is filled without gaps."""
+    rows = corpus_pipeline.run(spark, corpus).orderBy("sequence_id", "offset").collect()
+    assert len(rows) > 300 and not [r for r in rows if r["doc_id"] % 6 == 0 and r["doc_id"] < 600]
+    filled = {}
+    for r in rows:
+        assert r["offset"] == filled.get(r["sequence_id"], 0) and r["length"] > 0
+        filled[r["sequence_id"]] = r["offset"] + r["length"]
+    assert max(filled.values()) <= 4096
