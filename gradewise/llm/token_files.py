@@ -43,7 +43,6 @@ DICTIONARY_FILE = "dictionary.zstd"
 DICTIONARY_BYTES = 64_000
 #: Texts, and characters of all of them, that the dictionary is trained on.
 SAMPLE_TEXTS, SAMPLE_LONGEST = 2_000, 5_000
-FEWEST_SAMPLES = 50
 LEVEL = 3
 #: The id that ends each document.
 END_ID = 2
@@ -69,13 +68,11 @@ def _read(folder: str, name: str, begin: int = 0, size: int | None = None) -> by
 
 
 def train_dictionary(samples: list[bytes], size: int = DICTIONARY_BYTES) -> bytes:
-    """A zstandard dictionary, or one without content where the samples are too few."""
-    total = sum(map(len, samples))
-    if len(samples) < FEWEST_SAMPLES or total < 10 * size // 8:
-        return b""
+    """A zstandard dictionary of up to an eighth of the samples' size, or one without content
+    where zstandard finds the samples too few or without anything in common."""
     try:
-        return zstandard.train_dictionary(min(size, total // 8), samples).as_bytes()
-    except zstandard.ZstdError:  # samples without anything in common
+        return zstandard.train_dictionary(min(size, sum(map(len, samples)) // 8), samples).as_bytes()
+    except (zstandard.ZstdError, ValueError):
         return b""
 
 

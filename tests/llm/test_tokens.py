@@ -108,3 +108,13 @@ def test_token_files_of_no_documents(spark, scratch):
     manifest = token_files.write_token_files(df, scratch, vocabulary_path())
     assert token_files.read_token_files(spark, scratch, manifest).count() == 0
     assert packing.pack(packing.token_pieces(df, vocabulary_path())).count() == 0
+
+
+def test_small_samples_have_a_dictionary_too():
+    """Few short made-up texts with words in common are enough; none or single bytes are not."""
+    rng = np.random.default_rng(3)
+    words = [rng.integers(0, 49_000, 6).astype("<u2").tobytes() for _ in range(30)]
+    samples = [b"".join(words[i] for i in rng.integers(0, 30, 40)) for _ in range(30)]
+    dictionary = token_files.train_dictionary(samples)
+    assert 0 < len(dictionary) <= sum(map(len, samples)) // 8
+    assert token_files.train_dictionary([]) == token_files.train_dictionary([b"a"]) == b""
