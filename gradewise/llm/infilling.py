@@ -2,13 +2,13 @@
 
 A model that reads ``prefix, suffix, middle`` learns to write what fits between two given
 parts. All texts of a batch are rearranged at once: where a part begins, the displacement of
-its bytes changes, so a running sum over a few changes per text gives every byte its place in
-the output, and one scatter moves them all. Restoring finds the three marks, derives the same
-displacements and gathers the bytes back.
+its bytes changes, so running sums over the few parts of each text give every part its place in
+the output, and each part's bytes move there as one block. Restoring finds the three marks,
+which part the output again, and moves the blocks back.
 
 Texts that hold a mark already, and empty ones, stay as they are ("plain"), as their output
 could not be told apart. Null texts count as empty. Cuts depend on a row's key and the seed
-alone; rows with a null key or equal keys are cut at equal shares. Work takes about 20 bytes
+alone; rows with a null key or equal keys are cut at equal shares. Work takes about five bytes
 of memory for each byte of a text, however long.
 """
 
@@ -25,13 +25,12 @@ from pyspark.sql import functions as F
 from gradewise.llm.common import portions, text_or_empty
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
-MARKS = np.frombuffer((PREFIX + SUFFIX + MIDDLE).encode(), np.uint8).reshape(3, 3)
+#: The mark before each part, in reading order, and what stands there in plain texts.
+PART_MARKS = pa.array([PREFIX, MIDDLE, SUFFIX, ""], pa.large_string())
 PLAIN, PREFIX_FIRST, SUFFIX_FIRST = "plain", "psm", "spm"
 FORMS = np.array([PLAIN, PREFIX_FIRST, SUFFIX_FIRST])
 #: Which part comes where in the output, by form; parts are counted in reading order.
 ORDERS = np.array([[0, 1, 2], [0, 2, 1], [2, 0, 1]])
-#: The mark before each part, in reading order.
-PART_MARKS = MARKS[[0, 2, 1]]
 NEWLINE = 10
 
 
@@ -44,86 +43,68 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[begins[0]:begins[-1]], begins - begins[0]
 
 
-def texts_of(values: np.ndarray, begins: np.ndarray) -> pa.Array:
+def texts_of(values: np.ndarray | pa.Buffer, begins: np.ndarray) -> pa.Array:
     """The reverse of ``text_bytes``."""
     return pa.Array.from_buffers(pa.large_string(), len(begins) - 1,
-                                 [None, pa.py_buffer(begins.astype(np.int64)), pa.py_buffer(values)])
+                                 [None, pa.py_buffer(np.ascontiguousarray(begins, np.int64)), pa.py_buffer(values)])
 
 
-def places(source: np.ndarray, lengths: np.ndarray, target: np.ndarray) -> np.ndarray:
-    """For bytes in parts that lie one after another from ``source`` on: each one's place when the
-    parts begin at ``target``. Displacements are summed up from their changes."""
-    filled = lengths > 0
-    shift = (target - source)[filled]
-    total = int(lengths.sum())
-    change = np.zeros(total, np.int64)
-    change[np.cumsum(lengths[filled]) - lengths[filled]] = np.diff(shift, prepend=0)
-    return np.cumsum(change, out=change) + np.arange(total)
+def moved(blocks: pa.Array, order: np.ndarray) -> pa.Array:
+    """One text for each row of ``order``: the blocks that it numbers, one after another."""
+    taken = blocks.take(pa.array(order.ravel()))
+    _, places, values = taken.buffers()
+    begins = np.frombuffer(places, np.int64)[taken.offset:taken.offset + len(taken) + 1]
+    return texts_of(values if values is not None else b"", begins[::order.shape[1]]).cast(pa.string())
 
 
-def part_targets(lengths: np.ndarray, form: np.ndarray, begins: np.ndarray) -> np.ndarray:
-    """Where each text's three parts begin in the output, given where the text's output begins."""
-    order, mark = ORDERS[form], np.where(form > 0, 3, 0)[:, None]
-    moved = np.take_along_axis(lengths, order, 1) + mark
-    at = begins[:, None] + np.cumsum(moved, 1) - moved + mark
-    target = np.empty_like(at)
-    np.put_along_axis(target, order, at, 1)
-    return target
+def find_marks(values: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where marks begin, and the number of the text that holds each."""
+    at = np.flatnonzero(values[:-2] == ord("<"))
+    at = at[(values[at + 2] == ord(">")) & np.isin(values[at + 1], list(b"PSM"))]
+    text = np.searchsorted(begins, at, side="right") - 1
+    whole = at + 3 <= begins[text + 1]
+    return at[whole], text[whole]
 
 
 def cut_lines(values: np.ndarray, begins: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's number of lines, and the lengths of its prefix, middle and suffix."""
-    ends = np.flatnonzero(values == NEWLINE) + 1
-    first = np.searchsorted(ends, begins[:-1], side="right")
-    closed = np.searchsorted(ends, begins[1:], side="right") - first
-    open_line = (begins[1:] > begins[:-1]) & (np.append(values, 0)[begins[1:] - 1] != NEWLINE)
-    lines = closed + open_line
+    """Each text's number of lines, and where its prefix, middle and suffix begin."""
+    ends = np.append(0, np.flatnonzero(values == NEWLINE) + 1)
+    first, last = (np.searchsorted(ends, at, side="right") for at in (begins[:-1], begins[1:]))
+    lines = last - first + ((begins[1:] > begins[:-1]) & (ends[last - 1] != begins[1:]))
     cuts = np.sort(hashes[:, :2] % (lines + 1)[:, None], axis=1)
-    known = np.append(ends, 0)
     at = np.where(cuts == 0, begins[:-1, None], np.where(
-        cuts == lines[:, None], begins[1:, None], known[np.minimum(first[:, None] + cuts - 1, len(ends))]))
-    return lines, np.diff(np.concatenate([begins[:-1, None], at, begins[1:, None]], 1), axis=1)
+        cuts == lines[:, None], begins[1:, None], ends[np.minimum(first[:, None] + cuts - 1, len(ends) - 1)]))
+    return lines, np.concatenate([begins[:-1, None], at], 1)
 
 
 def rearrange(texts: pa.Array, hashes: np.ndarray, rate: int, suffix_first: int) -> dict[str, pa.Array]:
     """The outputs of a batch with each text's ``n``, ``form`` and the sizes of its parts."""
     values, begins = text_bytes(texts)
-    lines, lengths = cut_lines(values, begins, hashes)
-    marked = pc.match_substring_regex(texts, "<[PSM]>").to_numpy(zero_copy_only=False)
-    plain = (begins[1:] == begins[:-1]) | marked | (hashes[:, 2] % 100 >= rate)
+    lines, starts = cut_lines(values, begins, hashes)
+    plain = (begins[1:] == begins[:-1]) | (hashes[:, 2] % 100 >= rate)
+    plain[find_marks(values, begins)[1]] = True
     form = np.where(plain, 0, np.where(hashes[:, 3] % 100 < suffix_first, 2, 1))
-    sizes = np.diff(begins) + np.where(plain, 0, 9)
-    outs = np.concatenate([[0], np.cumsum(sizes)])
-    target = part_targets(lengths, form, outs[:-1])
-    output = np.empty(outs[-1], np.uint8)
-    source = begins[:-1, None] + np.cumsum(lengths, 1) - lengths
-    output[places(source.ravel(), lengths.ravel(), target.ravel())] = values
-    for part in range(3):
-        output[target[~plain, part, None] + [-3, -2, -1]] = PART_MARKS[part]
-    letters = np.concatenate([[0], np.cumsum((values & 0xC0) != 0x80)])
-    chars = [pa.array(letters[source[:, p] + lengths[:, p]] - letters[source[:, p]], pa.int64(), mask=plain) for p in (0, 1)]
+    parts = texts_of(values, np.append(starts.ravel(), begins[-1]))
+    order = np.empty((len(form), 6), np.int64)
+    order[:, 1::2] = ORDERS[form] + 3 * np.arange(len(form))[:, None]
+    order[:, ::2] = np.where(plain[:, None], 3, ORDERS[form]) + len(parts)
+    letters = pc.utf8_length(parts).to_numpy().reshape(-1, 3)
+    chars = [pa.array(letters[:, p], pa.int64(), mask=plain) for p in (0, 1)]
     return {"n": pa.array(lines, pa.int64()), "form": pa.array(FORMS[form].tolist(), pa.string()), "prefix_chars": chars[0],
-            "middle_chars": chars[1], "output": texts_of(output, outs).cast(pa.string())}
+            "middle_chars": chars[1], "output": moved(pa.concat_arrays([parts, PART_MARKS]), order)}
 
 
 def put_back(outputs: pa.Array, forms: pa.Array) -> pa.Array:
     """The texts that a batch of outputs was made from."""
     values, begins = text_bytes(outputs)
     form = np.select([pc.equal(forms, f).to_numpy(zero_copy_only=False) for f in FORMS[1:]], [1, 2], 0)
-    first, second, third = (np.concatenate([values[i:], np.zeros(i, np.uint8)]) for i in range(3))
-    marks = np.flatnonzero((first == MARKS[0, 0]) & (third == MARKS[0, 2]) & np.isin(second, MARKS[:, 1]))
-    marks = marks[form[np.searchsorted(begins, marks, side="right") - 1] > 0].reshape(-1, 3)
-    moved = form > 0
-    # Parts in output order: between the marks, and the whole text where there are none.
-    starts, ends = np.repeat(begins[:-1, None], 3, 1), np.repeat(begins[:-1, None], 3, 1)
-    ends[:, 0] = begins[1:]
-    starts[moved], ends[moved] = marks + 3, np.concatenate([marks[:, 1:], begins[1:][moved, None]], 1)
-    back = np.argsort(ORDERS, axis=1)[form]
-    starts, lengths = np.take_along_axis(starts, back, 1), np.take_along_axis(ends - starts, back, 1)
-    sizes = np.concatenate([[0], np.cumsum(lengths.sum(1))])
-    source = sizes[:-1, None] + np.cumsum(lengths, 1) - lengths
-    gathered = values[places(source.ravel(), lengths.ravel(), starts.ravel())]
-    return texts_of(gathered, sizes).cast(pa.string())
+    marks, text = find_marks(values, begins)
+    # Each output is a mark, a part, a mark and so on; a plain one is its first part, and the rest is empty.
+    starts = np.repeat(begins[1:, None], 6, 1)
+    starts[:, :2] = begins[:-1, None]
+    starts[form > 0] = (marks[form[text] > 0].reshape(-1, 3, 1) + [0, 3]).reshape(-1, 6)
+    order = 2 * np.argsort(ORDERS, axis=1)[form] + 1 + 6 * np.arange(len(form))[:, None]
+    return moved(texts_of(values, np.append(starts.ravel(), begins[-1])), order)
 
 
 def cut_hashes(key: str, seed: int) -> list[Column]:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from gradewise.llm import infilling, quality_rules
@@ -51,6 +54,20 @@ def test_infilling_equals_slicing_and_restores(docs, rate):
     assert infilling.fill_in_middle(docs.limit(0)).count() == 0
 
 
+def test_infilling_moves_whole_parts():
+    """Time goes with the bytes that are handled for each byte of a text; marks don't reach across texts."""
+    # Made-up texts: the second begins with what would close a mark at the end of the first.
+    texts = pa.array(["x <S", "> <P>", *["a line of text\n" * 40] * 5000])
+    hashes = np.random.default_rng(1).integers(0, 2**32, (len(texts), 4))
+    tracemalloc.start()
+    cut = infilling.rearrange(texts, hashes, 100, 50)
+    back = infilling.put_back(cut["output"], cut["form"])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert back.equals(texts)
+    assert peak < 5 * texts.nbytes
+
+
 def plain_measures(text):
     words = re.findall("[^\x20\x09-\x0d]+", text)
     windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
