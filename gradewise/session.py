@@ -22,6 +22,9 @@ DEFAULT_CONF = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# Tasks that list the folders and files of an input with very many of them.
+LISTING_TASKS = 32
+
 
 def build_session(master: str | None = None, app_name: str = "gradewise",
                   conf: dict[str, str] | None = None, checkpoint_dir: str | None = None) -> SparkSession:
@@ -40,6 +43,20 @@ def build_session(master: str | None = None, app_name: str = "gradewise",
     return builder.getOrCreate()
 
 
+def listing_session(spark: SparkSession) -> SparkSession:
+    """A session with the settings of ``spark`` for inputs of very many files.
+
+    It lists them in a few tasks. Else each path takes a task of its own, which sends the driver
+    a few KB besides what it found.
+    """
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    own.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(LISTING_TASKS))
+    return own
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, shared by all executors.
 

@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gradewise.session import listing_session
 from gradewise.sources.uploads import (
     attach_headers,
     number_lines,
@@ -36,7 +37,7 @@ FILE_ID_PATTERN = r"([0-9]+)\.csv$"
 def upload_file_stream(spark: SparkSession, landing: str, file_glob: str | None = None
                        ) -> DataFrame:
     """(path, block, value): the lines of every new file under ``landing``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    reader = listing_session(spark).readStream.option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
     return text_lines(reader, landing, file_glob)
 
 

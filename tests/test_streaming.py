@@ -12,6 +12,7 @@ from gradewise.plans import request_jobs, student_jobs
 from gradewise.operators.scoring import score_requests
 from gradewise.sources.models import StoredModel
 from gradewise.sources.uploads import attach_headers, parse_upload_lines
+from gradewise.session import LISTING_TASKS
 from gradewise.sources.tables import MODEL_TABLE, REQUEST_TABLE, STUDENT_TABLE, table_path
 from gradewise.streaming import request_stream, student_streams
 from gradewise.streaming.request_stream import start_request_scoring
@@ -171,3 +172,21 @@ def test_upload_ingest_reads_each_file_once(spark, scratch):
     batch = parse_upload_lines(attach_headers(lines))
     assert bag(got.collect()) == bag(batch.collect())
     assert got.where(F.col("UploadId") == 12).count() == 2
+
+
+def test_upload_folders_are_listed_in_few_tasks(spark, scratch):
+    """However many uploads there are, the driver doesn't hear from a task for each of them."""
+    for upload_id in range(60):
+        os.makedirs(f"{scratch}/{upload_id}")
+        with open(f"{scratch}/{upload_id}/{upload_id}.csv", "w", encoding="utf-8") as fh:
+            fh.write(HEADER + "\n")
+    context = spark.sparkContext
+    context.setJobGroup("listing of uploads", "")
+    try:
+        upload_file_stream(spark, scratch)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(stage) for job in tracker.getJobIdsForGroup("listing of uploads")
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert stages and max(stage.numTasks for stage in stages) <= LISTING_TASKS
