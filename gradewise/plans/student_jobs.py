@@ -301,7 +301,9 @@ def write_preparation(prep: Preparation, trimmed: Callable[[], DataFrame], out:
     ``reports/<name>`` are single-file CSV reports (missing values, duplicates,
     label orientation, outlier steps, removal summary, grade distribution and
     imbalance, correlation ranking, descriptive statistics); ``student_clean``
-    (T, as ``trimmed`` gives it) and ``student_clean_zscore`` (Z) are CSV folders.
+    (T, as ``trimmed`` gives it) and ``student_clean_zscore`` (Z) are folders of CSV files
+    compressed with gzip: as text, the scores alone take several times the room of the raw
+    table, and each file is read by one task in any case.
 
     The fences are fitted first, so that everything else reads their checkpoint.
     T is deduplicated and written once, and Z is computed from what was written.
@@ -328,9 +330,9 @@ def write_preparation(prep: Preparation, trimmed: Callable[[], DataFrame], out:
 
     def write_tables() -> DataFrame:
         t = trimmed()
-        csv_io.write_csv(t, f"{out}/student_clean")
+        csv_io.write_csv(t, f"{out}/student_clean", "gzip")
         z = cleaning.apply_scaler(csv_io.read_csv(spark, f"{out}/student_clean", t.schema), scaler)
-        csv_io.write_csv(z, f"{out}/student_clean_zscore")
+        csv_io.write_csv(z, f"{out}/student_clean_zscore", "gzip")
         return csv_io.read_csv(spark, f"{out}/student_clean_zscore", z.schema)
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_writes)) as pool:

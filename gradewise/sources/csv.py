@@ -63,9 +63,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None,
     return reader.csv(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as a CSV folder with a header per file, replacing earlier output."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
+    """Write ``df`` as a CSV folder with a header per file, replacing earlier output.
+
+    With ``compression`` "gzip" the files end in ``.csv.gz``; ``read_csv`` reads them alike.
+    """
+    df.write.mode("overwrite").options(**WRITE_OPTIONS).option("compression", compression).csv(path)
 
 
 def write_report(df: DataFrame, path: str, order_by: list[str] | None = None) -> None:

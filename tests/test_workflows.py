@@ -39,6 +39,15 @@ def test_preparation_writes_every_report_and_table(spark, folder, scratch):
     assert bag(z.select(t.columns).collect()) == bag(t.collect())
 
 
+def test_prepared_tables_take_less_room_than_their_text(spark, folder, scratch):
+    z = student_jobs.prepare_student_data(spark, folder, f"{scratch}/prepared")
+    csv_io.write_csv(z, f"{scratch}/text")
+    size = lambda path: sum(os.path.getsize(f"{path}/{name}") for name in os.listdir(path))
+    tables = [f"{scratch}/prepared/{name}" for name in ("student_clean", "student_clean_zscore")]
+    assert sum(map(size, tables)) < 0.8 * size(f"{scratch}/text")
+    assert bag(csv_io.read_csv(spark, f"{scratch}/text", z.schema).collect()) == bag(z.collect())
+
+
 def prepared_plainly(rows):
     """Distinct, complete, oriented, trimmed and z-scored rows of a pandas table."""
     rows = rows.drop_duplicates().dropna()
